@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quire.functions.dates import AsOf
-from quire.plans import queries, reports
-from quire.sources.tables import open_tables
+from quire.operators import integrity
+from quire.plans import analytics, queries, reports
+from quire.sources.tables import job_folder, open_tables
 
 # ---------------------------------------------------------------- reports
 
@@ -215,3 +216,85 @@ def review_by_id(spark: SparkSession, folder: str, id: int = 1) -> DataFrame:
 def scan_promotions(spark: SparkSession, folder: str) -> DataFrame:
     """The promotions table as stored."""
     return queries.scan_promotions(open_tables(spark, folder))
+
+
+# ---------------------------------------------------------------- analytics
+
+
+def top_selling_books(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k best-selling books by units, ranked."""
+    return analytics.top_selling_books(open_tables(spark, folder), k=k)
+
+
+def buyer_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, units, payments, reviews, last order and genre per buyer."""
+    return analytics.buyer_activity_summary(open_tables(spark, folder))
+
+
+def publisher_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Books, units and sales per folded publisher."""
+    return analytics.publisher_sales_summary(open_tables(spark, folder))
+
+
+def monthly_sales_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Units and sales per month and folded genre."""
+    return analytics.monthly_sales_by_genre(open_tables(spark, folder))
+
+
+def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order classified as unpaid, underpaid, paid or overpaid."""
+    return analytics.payment_reconciliation(open_tables(spark, folder))
+
+
+def order_total_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose total differs from their lines."""
+    return analytics.order_total_mismatch(open_tables(spark, folder))
+
+
+def approx_daily_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily sales with a sketched count of distinct orders."""
+    return analytics.approx_daily_sales_summary(open_tables(spark, folder))
+
+
+def approx_top_selling_books(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Estimated best-selling books from merged heavy-hitter summaries."""
+    return analytics.approx_top_selling_books(open_tables(spark, folder), k=k)
+
+
+# ---------------------------------------------------------------- integrity
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls in required columns, all tables."""
+    return integrity.check_not_null(open_tables(spark, folder))
+
+
+def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated or null primary keys, all keyed tables."""
+    return integrity.check_primary_keys(open_tables(spark, folder))
+
+
+def check_unique_titles_isbns(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated folded titles and ISBNs."""
+    return integrity.check_unique_titles_isbns(open_tables(spark, folder))
+
+
+def check_column_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Overlong text and overflowing prices."""
+    return integrity.check_column_types(open_tables(spark, folder))
+
+
+def check_rating_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings outside 0 to 10."""
+    return integrity.check_rating_range(open_tables(spark, folder))
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Broken references over the schema's thirteen foreign keys."""
+    return integrity.check_foreign_keys(open_tables(spark, folder))
+
+
+def audit_store_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """All checks in one job; writes the violation list and returns counts per table and rule."""
+    output = f"{job_folder(spark, 'audit_store_integrity')}/violations"
+    return integrity.audit_store_integrity(open_tables(spark, folder), output=output)

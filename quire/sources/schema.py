@@ -8,6 +8,7 @@ set-based Spark jobs, because Parquet tables do not enforce constraints.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 # Spark DDL of each raw table, in the column order of the exports.
@@ -104,17 +105,19 @@ class TableSpec:
     def ddl(self) -> str:
         return RAW_DDL[self.name]
 
+    @property
+    def fields(self) -> list[tuple[str, str]]:
+        """(column, type) pairs of the declared DDL."""
+        parts = re.split(r",(?![^(]*\))", self.ddl)
+        return [tuple(p.strip().split(" ", 1)) for p in parts]
+
     @property
     def columns(self) -> list[str]:
-        return [part.strip().split(" ")[0] for part in self.ddl.split(",")]
+        return [name for name, _ in self.fields]
 
     @property
     def text_columns(self) -> list[str]:
-        return [
-            part.strip().split(" ")[0]
-            for part in self.ddl.split(",")
-            if part.strip().split(" ")[1] == "string"
-        ]
+        return [name for name, kind in self.fields if kind == "string"]
 
     def width(self, column: str) -> int:
         return self.widths.get(column, DEFAULT_WIDTH)
