@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quire.functions.dates import AsOf
 from quire.operators import integrity
-from quire.plans import analytics, queries, reports
+from quire.plans import analytics, loading, queries, reports
 from quire.sources.tables import job_folder, open_tables
 
 # ---------------------------------------------------------------- reports
@@ -298,3 +298,71 @@ def audit_store_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """All checks in one job; writes the violation list and returns counts per table and rule."""
     output = f"{job_folder(spark, 'audit_store_integrity')}/violations"
     return integrity.audit_store_integrity(open_tables(spark, folder), output=output)
+
+
+# ---------------------------------------------------------------- loads
+
+
+def build_store_database(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Load all ten raw exports into validated tables and one quarantine under ``output``.
+
+    ``output`` defaults to the job's folder under the shared work folder.
+    Returns rows read, accepted and rejected per table.
+    """
+    output = output or job_folder(spark, "build_store_database")
+    return loading.build_store_database(spark, folder, output)
+
+
+def _load(spark: SparkSession, folder: str, name: str, output: str | None) -> DataFrame:
+    output = output or job_folder(spark, f"load_{name}")
+    return loading.load_one(spark, folder, output, name)
+
+
+def load_publishers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Validated publishers; the rest quarantined."""
+    return _load(spark, folder, "publishers", output)
+
+
+def load_books(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Validated books (after the publishers they name)."""
+    return _load(spark, folder, "books", output)
+
+
+def load_buyers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Validated buyers."""
+    return _load(spark, folder, "buyers", output)
+
+
+def load_buyer_profiles(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Validated buyer profiles (after the buyers)."""
+    return _load(spark, folder, "buyer_profiles", output)
+
+
+def load_book_orders(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Validated order headers (after the buyers)."""
+    return _load(spark, folder, "book_orders", output)
+
+
+def load_order_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Validated, de-duplicated order lines (after orders and books)."""
+    return _load(spark, folder, "order_lines", output)
+
+
+def load_payments(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Validated payments with the default book applied (after orders and books)."""
+    return _load(spark, folder, "payments", output)
+
+
+def load_reviews(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Validated reviews, one per buyer and book (after buyers and books)."""
+    return _load(spark, folder, "reviews", output)
+
+
+def load_editions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Validated editions (after the books)."""
+    return _load(spark, folder, "editions", output)
+
+
+def load_promotions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Validated promotions numbered with a new key (after books, publishers, buyers)."""
+    return _load(spark, folder, "promotions", output)
