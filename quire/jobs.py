@@ -10,11 +10,13 @@ wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quire.functions.dates import AsOf
-from quire.operators import integrity
+from quire.operators import changes, integrity
+from quire.operators.numbering import number_rows, verify_dense_key
 from quire.plans import analytics, loading, queries, reports
-from quire.sources.tables import job_folder, open_tables
+from quire.sources.tables import job_folder, open_tables, write_table
 
 # ---------------------------------------------------------------- reports
 
@@ -366,3 +368,78 @@ def load_editions(spark: SparkSession, folder: str, output: str | None = None) -
 def load_promotions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Validated promotions numbered with a new key (after books, publishers, buyers)."""
     return _load(spark, folder, "promotions", output)
+
+
+# ---------------------------------------------------------------- changes and rules
+
+
+def update_book_stock(
+    spark: SparkSession, folder: str, book_id: int = 1, change: int = -1
+) -> DataFrame:
+    """Change one book's stock by ``change``; writes the updated books table."""
+    books = changes.update_book_stock(open_tables(spark, folder)["books"], book_id, change)
+    written = write_table(books, f"{job_folder(spark, 'update_book_stock')}/books")
+    return written.select("id", "stock")
+
+
+def delete_sold_out_books(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove unreferenced books with zero stock and move their reviews to book 3.
+
+    Writes the remaining books, the repointed reviews and the blocked books
+    with the table that refers to each; returns the remaining books.
+    """
+    out = job_folder(spark, "delete_sold_out_books")
+    remaining, reviews, blocked = changes.delete_sold_out_books(open_tables(spark, folder))
+    write_table(blocked, f"{out}/blocked")
+    write_table(reviews, f"{out}/reviews")
+    return write_table(remaining, f"{out}/books")
+
+
+def apply_orders_to_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Subtract ordered units from stock; writes the books with the new stock."""
+    t = open_tables(spark, folder)
+    books = changes.apply_orders_to_stock(t["books"], t["order_lines"])
+    written = write_table(books, f"{job_folder(spark, 'apply_orders_to_stock')}/books")
+    return written.select("id", "stock")
+
+
+def apply_column_defaults(spark: SparkSession, folder: str) -> DataFrame:
+    """Default book 3 and rating 5 filled into omitted payment and review columns."""
+    t = open_tables(spark, folder)
+    return changes.apply_column_defaults(t["payments"], t["reviews"])
+
+
+def default_loyalty_points(spark: SparkSession, folder: str, points: int = 0) -> DataFrame:
+    """Profiles without loyalty points get ``points``; writes the profiles."""
+    profiles = changes.default_loyalty_points(open_tables(spark, folder)["buyer_profiles"], points)
+    written = write_table(profiles, f"{job_folder(spark, 'default_loyalty_points')}/buyer_profiles")
+    return written.select("buyer_id", "loyalty_points")
+
+
+def reject_duplicate_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """One review per buyer and book (lowest id); later duplicates are quarantined."""
+    out = job_folder(spark, "reject_duplicate_reviews")
+    kept, rejected = changes.split_duplicate_reviews(open_tables(spark, folder)["reviews"])
+    write_table(rejected, f"{out}/quarantine")
+    return write_table(kept, f"{out}/reviews")
+
+
+def validate_payment_methods(
+    spark: SparkSession, folder: str, allowed: list[str] | tuple[str, ...] = ()
+) -> DataFrame:
+    """Payments whose method is not in ``allowed``; they are written to a quarantine."""
+    invalid = changes.validate_payment_methods(open_tables(spark, folder)["payments"], list(allowed))
+    return write_table(invalid, f"{job_folder(spark, 'validate_payment_methods')}/quarantine")
+
+
+PROMOTION_ORDER = ("book_id", "publisher_name", "buyer_id", "promotion_date")
+
+
+def backfill_promotion_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Number every promotion 1 to N, verify the key, write the promotions with it."""
+    promotions = open_tables(spark, folder)["promotions"]
+    numbered = number_rows(promotions, [F.col(c) for c in PROMOTION_ORDER], "promotion_id")
+    numbered = numbered.select("promotion_id", *PROMOTION_ORDER)
+    written = write_table(numbered, f"{job_folder(spark, 'backfill_promotion_ids')}/promotions")
+    verify_dense_key(written, "promotion_id")
+    return written

@@ -79,7 +79,7 @@ def row_rules(name: str) -> list[tuple[str, str, Column]]:
     return rules
 
 
-def _first_failure(rules: list[tuple[str, str, Column]]) -> tuple[Column, Column]:
+def first_failure(rules: list[tuple[str, str, Column]]) -> tuple[Column, Column]:
     rule = F.coalesce(*[F.when(cond, F.lit(r)) for r, _, cond in rules], F.lit(None).cast("string"))
     column = F.coalesce(*[F.when(cond, F.lit(c)) for _, c, cond in rules], F.lit(None).cast("string"))
     return rule, column
@@ -143,7 +143,7 @@ def classify(name: str, raw: DataFrame, parents: Mapping[str, DataFrame]) -> Dat
     """
     spec = SPECS[name]
     df = apply_load_defaults(raw, name)
-    rule, column = _first_failure(row_rules(name))
+    rule, column = first_failure(row_rules(name))
     df = df.select(*spec.columns, rule.alias("_rule"), column.alias("_column"))
     failed = df.filter(F.col("_rule").isNotNull())
     passed = df.filter(F.col("_rule").isNull())

@@ -109,3 +109,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_layouts(spark: SparkSession, paths: list[str], name: str) -> DataFrame:
+    """Read files of table ``name`` written in older and newer layouts as one table.
+
+    Every file is read with the table's current declared schema; columns that
+    an older layout lacks come back as null, and the column order and types
+    are those of the current layout.
+    """
+    return spark.read.schema(RAW_DDL[name]).parquet(*paths)
