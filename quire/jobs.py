@@ -17,6 +17,7 @@ from quire.operators import changes, integrity
 from quire.operators.numbering import number_rows, verify_dense_key
 from quire.plans import analytics, loading, queries, reports
 from quire.sources.tables import job_folder, open_tables, write_table
+from quire.streaming import incremental
 
 # ---------------------------------------------------------------- reports
 
@@ -443,3 +444,41 @@ def backfill_promotion_ids(spark: SparkSession, folder: str) -> DataFrame:
     written = write_table(numbered, f"{job_folder(spark, 'backfill_promotion_ids')}/promotions")
     verify_dense_key(written, "promotion_id")
     return written
+
+
+# ---------------------------------------------------------------- streams
+#
+# The export folder doubles as the landing folder: each stream reads the files
+# of its table that have arrived there (``<table>*.parquet``). Progress is kept
+# in the job's checkpoint, so a rerun resumes and only picks up new files.
+
+
+def ingest_order_lines_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Append arriving order-line files to the lines table once per line id."""
+    out = job_folder(spark, "ingest_order_lines_incremental")
+    return incremental.ingest_order_lines(spark, folder, f"{out}/order_lines", f"{out}/_checkpoint")
+
+
+def stream_stock_from_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Book stock kept current from the order-line stream, each line applied once."""
+    out = job_folder(spark, "stream_stock_from_order_lines")
+    books = open_tables(spark, folder)["books"]
+    return incremental.stock_from_order_lines(spark, books, folder, out).select("id", "stock")
+
+
+def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily sales summary maintained from order and order-line streams."""
+    return incremental.daily_sales_stream(spark, folder, job_folder(spark, "stream_daily_sales"))
+
+
+def stream_review_intake(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews accepted from a stream: defaults, rating check, one per buyer and book."""
+    return incremental.review_intake(spark, folder, job_folder(spark, "stream_review_intake"))
+
+
+def stream_payment_validation(
+    spark: SparkSession, folder: str, allowed: list[str] | tuple[str, ...] = ()
+) -> DataFrame:
+    """Payments accepted from a stream by folded method; the others are quarantined."""
+    out = job_folder(spark, "stream_payment_validation")
+    return incremental.payment_validation(spark, folder, out, list(allowed))
