@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quire.functions.dates import AsOf
 from quire.operators import changes, integrity
 from quire.operators.numbering import number_rows, verify_dense_key
-from quire.plans import analytics, loading, queries, reports
+from quire.plans import analytics, catalog, loading, queries, reports
 from quire.sources.tables import job_folder, open_tables, write_table
 from quire.streaming import incremental
 
@@ -482,3 +482,17 @@ def stream_payment_validation(
     """Payments accepted from a stream by folded method; the others are quarantined."""
     out = job_folder(spark, "stream_payment_validation")
     return incremental.payment_validation(spark, folder, out, list(allowed))
+
+
+# ---------------------------------------------------------------- catalog
+
+
+def register_store_views(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Register the ten tables and eighteen reports as SQL views; list them."""
+    return catalog.register_store_views(spark, open_tables(spark, folder), as_of)
+
+
+def publish_store_reports(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Write the eighteen reports, each to its own folder; return their row counts."""
+    out = job_folder(spark, "publish_store_reports")
+    return catalog.publish_store_reports(spark, open_tables(spark, folder), out, as_of)
