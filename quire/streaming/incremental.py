@@ -174,7 +174,7 @@ def stock_from_order_lines(
 _ARRIVAL_DDL = (
     "kind string, id bigint, order_id bigint, order_date timestamp_ntz, subtotal int"
 )
-SUMMARY_DDL = "orders_count bigint, total_sales bigint, sale_date date"
+SUMMARY_DDL = "sale_date date, orders_count bigint, total_sales bigint, sale_month date"
 
 
 def _arrivals(spark: SparkSession, landing: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -207,10 +207,12 @@ def daily_sales_stream(
 
     A line may arrive before its order and an order long after its date; no
     row is dropped for lateness. Each batch stores its new orders and new
-    (distinct) lines, finds the days it touches (dates of new orders, and of
-    the orders of new lines), recomputes only those days from the stores and
-    replaces their partitions of ``<output>/daily_sales`` (partitioned by
-    sale_date). Lines of orders that never arrive stay out of the summary.
+    (distinct) lines, finds the months it touches (months of new orders, and
+    of the orders of new lines), recomputes the days of only those months
+    from the stores and replaces their partitions of ``<output>/daily_sales``
+    (partitioned by month: the summary has one row per day, so it stays small
+    at any volume and month folders keep its files few). Lines of orders that
+    never arrive stay out of the summary.
     """
     orders_store, lines_store = f"{output}/orders", f"{output}/lines"
     summary = f"{output}/daily_sales"
@@ -231,27 +233,35 @@ def daily_sales_stream(
             .select(F.col("order_id").alias("id"))
             .unionByName(s.read.schema(orders_ddl).parquet(f"{orders_store}/batch_id={batch_id}").select("id"))
         )
-        days = (
+        months = (
             orders.join(touched_orders, "id", "left_semi")
-            .select(F.to_date("order_date").alias("sale_date"))
+            .select(F.trunc("order_date", "month").alias("sale_month"))
             .distinct()
         )
         per_order = lines.groupBy("order_id").agg(F.sum("subtotal").alias("lines_total"))
-        dated = orders.dropDuplicates(["id"]).select(
-            F.col("id").alias("order_id"), F.to_date("order_date").alias("sale_date")
-        ).join(days, "sale_date", "left_semi")
+        dated = (
+            orders.dropDuplicates(["id"])
+            .select(
+                F.col("id").alias("order_id"),
+                F.to_date("order_date").alias("sale_date"),
+                F.trunc("order_date", "month").alias("sale_month"),
+            )
+            .join(months, "sale_month", "left_semi")
+        )
         refreshed = (
             per_order.join(dated, "order_id")
-            .groupBy("sale_date")
+            .groupBy("sale_month", "sale_date")
             .agg(
                 F.count(F.lit(1)).alias("orders_count"),
                 F.sum("lines_total").cast("bigint").alias("total_sales"),
             )
+            .select("sale_date", "orders_count", "total_sales", "sale_month")
         )
         (
-            refreshed.write.mode("overwrite")
+            refreshed.repartition("sale_month")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("sale_date")
+            .partitionBy("sale_month")
             .parquet(summary)
         )
 
