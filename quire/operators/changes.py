@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.text import fold, fold_literal
@@ -74,7 +74,7 @@ def delete_sold_out_books(
     ).select("id")
     blocked = None
     for table in BOOK_REFERENCES:
-        refs = t[table].select(F.col("book_id").alias("id"))
+        refs = t[table].select(F.col("book_id").alias("id")).distinct()
         hits = candidates.join(refs, "id", "left_semi").select(
             "id", F.lit(table).alias("referring_table")
         )
@@ -234,13 +234,13 @@ def default_loyalty_points(profiles: DataFrame, points: int = 0) -> DataFrame:
 def split_duplicate_reviews(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Keep the lowest id per (buyer_id, book_id); return ``(kept, rejected duplicates)``.
 
-    The window is partitioned by the pair, which spreads evenly even when one
-    book has many reviews.
+    The lowest id per pair is a partially aggregated ``min``, so even a pair
+    holding a large share of all reviews costs one row per task; the winners
+    are then matched back on the review id, which is evenly spread.
     """
-    pair = Window.partitionBy("buyer_id", "book_id")
-    marked = reviews.withColumn("_lowest", F.min("id").over(pair))
-    kept = marked.filter(F.col("id") == F.col("_lowest")).drop("_lowest")
-    rejected = marked.filter(F.col("id") != F.col("_lowest")).drop("_lowest")
+    winners = reviews.groupBy("buyer_id", "book_id").agg(F.min("id").alias("id")).select("id")
+    kept = reviews.join(winners, "id", "left_semi")
+    rejected = reviews.join(winners, "id", "left_anti")
     return kept, rejected
 
 

@@ -194,14 +194,18 @@ def parent_keys(t: Tables, fk: ForeignKey) -> DataFrame:
 
 
 def broken_references(child: DataFrame, parents: DataFrame, fk: ForeignKey) -> DataFrame:
-    """Rows of ``child`` whose non-null ``fk.column`` matches no value of ``parents._ref``."""
+    """Rows of ``child`` whose non-null ``fk.column`` matches no value of ``parents._ref``.
+
+    The anti join runs on the distinct reference values (a partial aggregate
+    collapses a hot value, such as a best-selling book, inside each task); the
+    child rows are then picked by a semi join with the missing values, which
+    are few, so Spark broadcasts them after its runtime size check.
+    """
     col = F.col(fk.column)
-    return (
-        child.filter(col.isNotNull())
-        .withColumn("_ref", fold(col) if fk.folded else col)
-        .join(parents, "_ref", "left_anti")
-        .drop("_ref")
-    )
+    ref = fold(col) if fk.folded else col
+    values = child.select(ref.alias("_ref")).filter(F.col("_ref").isNotNull()).distinct()
+    missing = values.join(parents, "_ref", "left_anti")
+    return child.filter(col.isNotNull()).join(missing, ref == missing["_ref"], "left_semi")
 
 
 def check_foreign_keys(t: Tables, references: tuple[ForeignKey, ...] = FOREIGN_KEYS) -> DataFrame:

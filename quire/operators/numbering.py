@@ -23,9 +23,16 @@ def number_rows(df: DataFrame, order: list[Column], name: str, start: int = 1) -
     """Add ``name`` = start, start+1, ... following ``order`` (ascending, nulls first).
 
     Rows equal in every ordering column get consecutive numbers in any order.
+    A unique row tag ends the sort key, so even a value shared by a large part
+    of the table is spread over several range partitions instead of one task.
     """
     work_root(df.sparkSession)
-    ordered = df.orderBy(*[c.asc_nulls_first() for c in order]).checkpoint(eager=True)
+    tagged = df.withColumn("_tag", F.monotonically_increasing_id())
+    ordered = (
+        tagged.orderBy(*[c.asc_nulls_first() for c in order], F.col("_tag"))
+        .drop("_tag")
+        .checkpoint(eager=True)
+    )
     placed = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_mono", F.monotonically_increasing_id()
     )

@@ -25,7 +25,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.text import fold, text_length
@@ -108,13 +108,19 @@ def _flag_repeated(df: DataFrame, key: Column, rule: str, column: str) -> DataFr
 
 
 def _flag_missing_parent(df: DataFrame, fk: ForeignKey, parent: DataFrame) -> DataFrame:
-    """Mark ``foreign_key`` on unmarked rows whose non-null reference has no accepted parent."""
+    """Mark ``foreign_key`` on unmarked rows whose non-null reference has no accepted parent.
+
+    Missing parents are found among the distinct reference values (a hot value
+    collapses in the partial aggregate); the few missing values are then
+    joined back to the rows, which Spark broadcasts after its size check.
+    """
     ref = fold(fk.column) if fk.folded else F.col(fk.column)
     pcol = F.col(fk.parent_column)
-    keys = parent.select((fold(pcol) if fk.folded else pcol).alias("_pk")).distinct()
-    keys = keys.withColumn("_found", F.lit(True))
-    joined = df.withColumn("_ref", ref).join(keys, F.col("_ref") == F.col("_pk"), "left")
-    missing = F.col("_rule").isNull() & F.col("_ref").isNotNull() & F.col("_found").isNull()
+    keys = parent.select((fold(pcol) if fk.folded else pcol).alias("_pk"))
+    values = df.select(ref.alias("_pk")).filter(F.col("_pk").isNotNull()).distinct()
+    absent = values.join(keys, "_pk", "left_anti").withColumn("_absent", F.lit(True))
+    joined = df.withColumn("_ref", ref).join(absent, F.col("_ref") == F.col("_pk"), "left")
+    missing = F.col("_rule").isNull() & F.col("_absent").isNotNull()
     return joined.select(
         *[F.col(c) for c in df.columns if c not in ("_rule", "_column")],
         F.when(missing, F.lit("foreign_key")).otherwise(F.col("_rule")).alias("_rule"),
@@ -123,11 +129,21 @@ def _flag_missing_parent(df: DataFrame, fk: ForeignKey, parent: DataFrame) -> Da
 
 
 def _flag_duplicate_reviews(df: DataFrame) -> DataFrame:
-    """Of the unmarked reviews of one (buyer, book), all but the lowest id are duplicates."""
+    """Of the unmarked reviews of one (buyer, book), all but the lowest id are duplicates.
+
+    The lowest id per pair is a partially aggregated ``min``; the winners are
+    joined back on the review id, which is evenly spread even when one pair
+    holds many reviews.
+    """
     ok = F.col("_rule").isNull()
-    pair = Window.partitionBy("buyer_id", "book_id", "_ok")
-    marked = df.withColumn("_ok", ok).withColumn("_lowest", F.min("id").over(pair))
-    dup = ok & (F.col("id") != F.col("_lowest"))
+    winners = (
+        df.filter(ok)
+        .groupBy("buyer_id", "book_id")
+        .agg(F.min("id").alias("_win"))
+        .select("_win", F.lit(True).alias("_winner"))
+    )
+    marked = df.join(winners, df["id"] == winners["_win"], "left")
+    dup = ok & F.col("_winner").isNull()
     return marked.select(
         *[F.col(c) for c in df.columns if c not in ("_rule", "_column")],
         F.when(dup, F.lit("duplicate_review")).otherwise(F.col("_rule")).alias("_rule"),

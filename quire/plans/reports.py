@@ -133,7 +133,7 @@ FROM payments GROUP BY 1
 
 def unpaid_orders(t: Tables) -> DataFrame:
     """Orders with no payment row at all; partly paid orders count as paid."""
-    paid = t["payments"].select(F.col("order_id").alias("id"))
+    paid = t["payments"].select(F.col("order_id").alias("id")).distinct()
     return (
         t["book_orders"]
         .join(paid, "id", "left_anti")
@@ -312,7 +312,7 @@ GROUP BY bk.id, bk.title
 
 def customers_with_no_orders(t: Tables) -> DataFrame:
     """Buyers who never placed an order."""
-    ordered = t["book_orders"].select(F.col("buyer_id").alias("id"))
+    ordered = t["book_orders"].select(F.col("buyer_id").alias("id")).distinct()
     return t["buyers"].join(ordered, "id", "left_anti").select("id", "name", "email")
 
 
@@ -370,7 +370,7 @@ FROM payments GROUP BY 1
 
 def books_never_reviewed(t: Tables) -> DataFrame:
     """Books that have no review."""
-    reviewed = t["reviews"].select(F.col("book_id").alias("id"))
+    reviewed = t["reviews"].select(F.col("book_id").alias("id")).distinct()
     return t["books"].join(reviewed, "id", "left_anti").select("id", "title", "author")
 
 
