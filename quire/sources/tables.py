@@ -73,24 +73,24 @@ def open_tables(spark: SparkSession, folder: str) -> ShopTables:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for job outputs and checkpoints.
 
-    Taken from the session's ``spark.checkpoint.dir``. Only a local session
-    without that setting gets a fresh folder of its own, which is then also
-    registered as the checkpoint folder.
+    Taken from the session's ``spark.checkpoint.dir`` (or the checkpoint
+    folder already registered with the context). Only a local session without
+    either gets a fresh folder of its own, registered as its checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                "set spark.checkpoint.dir to a shared folder for job outputs and checkpoints"
-            )
-        root = tempfile.mkdtemp(prefix="quire-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "checkpoints"))
-    return root.rstrip("/")
+    registered = spark.sparkContext.getCheckpointDir()
+    if root:
+        if not registered:
+            spark.sparkContext.setCheckpointDir(os.path.join(root, "checkpoints"))
+        return root.rstrip("/")
+    if registered:
+        return registered.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(
+            "set spark.checkpoint.dir to a shared folder for job outputs and checkpoints"
+        )
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quire-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def job_folder(spark: SparkSession, job: str) -> str:
