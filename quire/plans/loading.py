@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.text import fold, text_length
-from quire.operators.integrity import price_overflow, rating_out_of_range, row_key
+from quire.operators.integrity import rating_out_of_range, row_key
 from quire.operators.numbering import number_rows, verify_dense_key
 from quire.sources.schema import (
     DEFAULT_BOOK_ID,
@@ -37,6 +37,7 @@ from quire.sources.schema import (
     LOAD_ORDER,
     SPECS,
     ForeignKey,
+    TableSpec,
     references_from,
 )
 from quire.sources.tables import read_table, work_root
@@ -67,18 +68,30 @@ def apply_load_defaults(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def row_rules(name: str) -> list[tuple[str, str, Column]]:
-    """(rule, column, failing condition) for the row-local rules of a table, in order."""
-    spec = SPECS[name]
+def row_rules(table: str | TableSpec) -> list[tuple[str, str, Column]]:
+    """(rule, column, failing condition) for the row-local rules of a table, in order.
+
+    Required columns, text widths (trailing spaces not counted), decimals that
+    do not fit the stored type, and the table's named checks.
+    """
+    spec = SPECS[table] if isinstance(table, str) else table
     rules = [("not_null", c, F.col(c).isNull()) for c in spec.required]
     rules += [("too_long", c, text_length(c) > spec.width(c)) for c in spec.text_columns]
-    if name == "books":
-        rules.append(("overflow", "price", price_overflow()))
-    if name == "reviews":
+    for column, kind in spec.stored.items():
+        if kind.startswith("decimal"):
+            rules.append(("overflow", column, decimal_overflow(column, kind)))
+    if "rating_range" in spec.checks:
         rules.append(("rating_range", "rating", rating_out_of_range()))
     return rules
 
 
+def decimal_overflow(column: str, kind: str) -> Column:
+    """True where the value, rounded to the stored scale, has too many integer digits."""
+    precision, scale = (int(x) for x in kind[kind.index("(") + 1 : -1].split(","))
+    limit = F.lit(10 ** (precision - scale)).cast("decimal(38,0)")
+    return F.abs(F.round(F.col(column), scale)) >= limit
+
+
 def first_failure(rules: list[tuple[str, str, Column]]) -> tuple[Column, Column]:
     rule = F.coalesce(*[F.when(cond, F.lit(r)) for r, _, cond in rules], F.lit(None).cast("string"))
     column = F.coalesce(*[F.when(cond, F.lit(c)) for _, c, cond in rules], F.lit(None).cast("string"))

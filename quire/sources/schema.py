@@ -100,11 +100,19 @@ class TableSpec:
     required: tuple[str, ...] = ()
     widths: dict[str, int] = field(default_factory=dict)
     defaults: dict[str, object] = field(default_factory=dict)
+    # Types the database stores where they are narrower than the export's.
+    stored: dict[str, str] = field(default_factory=dict)
+    # Table checks by name: "rating_range" is the reviews' 0-to-10 rule.
+    checks: tuple[str, ...] = ()
+    unique: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
         return RAW_DDL[self.name]
 
+    def stored_type(self, column: str) -> str:
+        return self.stored.get(column, dict(self.fields)[column])
+
     @property
     def fields(self) -> list[tuple[str, str]]:
         """(column, type) pairs of the declared DDL."""
@@ -135,6 +143,8 @@ SPECS: dict[str, TableSpec] = {
         key=("id",),
         required=("id", "title", "author", "price", "publisher"),
         defaults={"stock": DEFAULT_STOCK},
+        stored={"price": "decimal(6,2)"},
+        unique=("title", "isbn"),
     ),
     "buyers": TableSpec(
         "buyers",
@@ -168,6 +178,7 @@ SPECS: dict[str, TableSpec] = {
         key=("id",),
         required=("id", "buyer_id"),
         defaults={"book_id": DEFAULT_BOOK_ID, "rating": DEFAULT_RATING},
+        checks=("rating_range",),
     ),
     "editions": TableSpec(
         "editions",
@@ -199,3 +210,29 @@ FOREIGN_KEYS: tuple[ForeignKey, ...] = (
 def references_from(child: str) -> list[ForeignKey]:
     """The references declared on ``child``."""
     return [fk for fk in FOREIGN_KEYS if fk.child == child]
+
+
+# The narrower second version of two tables that the shop's exercise script
+# defines: short text widths, whole-unit prices and a shorter review text.
+EXERCISE_SPECS: dict[str, TableSpec] = {
+    "books": TableSpec(
+        "books",
+        key=("id",),
+        required=("id", "title", "author", "price", "publisher"),
+        widths={"title": 45, "author": 35, "genre": 35, "isbn": 6, "publisher": 45},
+        defaults={"stock": DEFAULT_STOCK},
+        stored={"price": "decimal(18,0)"},
+        unique=("title", "isbn"),
+    ),
+    "reviews": TableSpec(
+        "reviews",
+        key=("id",),
+        required=("id", "buyer_id"),
+        widths={"review_text": 50},
+        defaults={"book_id": DEFAULT_BOOK_ID, "rating": DEFAULT_RATING},
+        checks=("rating_range",),
+    ),
+}
+
+# The exercise version keeps one reference: reviews to books.
+EXERCISE_FOREIGN_KEYS: tuple[ForeignKey, ...] = (ForeignKey("reviews", "book_id", "books", "id"),)
