@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quire.functions.text import fold, fold_literal
 from quire.operators.integrity import rating_out_of_range
 from quire.plans.loading import first_failure, row_rules
-from quire.sources.schema import DEFAULT_BOOK_ID, DEFAULT_RATING, RAW_DDL
+from quire.sources.schema import DEFAULT_BOOK_ID, DEFAULT_RATING
 
 Tables = Mapping[str, DataFrame]
 
@@ -269,11 +269,6 @@ def review_intake_rules(reviews: DataFrame) -> DataFrame:
     )
 
 
-def empty_like(spark, table: str) -> DataFrame:
-    """An empty DataFrame with the declared schema of ``table``."""
-    return spark.createDataFrame([], RAW_DDL[table])
-
-
 def _flag(df: DataFrame, hit: Column, rule: str, column: str) -> DataFrame:
     new = F.col("_rule").isNull() & F.coalesce(hit, F.lit(False))
     return df.withColumn("_column", F.when(new, F.lit(column)).otherwise(F.col("_column"))).withColumn(

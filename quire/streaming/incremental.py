@@ -171,9 +171,6 @@ def stock_from_order_lines(
 
 # ---------------------------------------------------------------- daily sales
 
-_ARRIVAL_DDL = (
-    "kind string, id bigint, order_id bigint, order_date timestamp_ntz, subtotal int"
-)
 SUMMARY_DDL = "sale_date date, orders_count bigint, total_sales bigint, sale_month date"
 
 
