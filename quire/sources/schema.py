@@ -212,9 +212,9 @@ def references_from(child: str) -> list[ForeignKey]:
     return [fk for fk in FOREIGN_KEYS if fk.child == child]
 
 
-# The narrower second version of two tables that the shop's exercise script
-# defines: short text widths, whole-unit prices and a shorter review text.
-EXERCISE_SPECS: dict[str, TableSpec] = {
+# A narrower variant of books and reviews: short text widths, whole-unit
+# prices and a shorter review text.
+NARROW_SPECS: dict[str, TableSpec] = {
     "books": TableSpec(
         "books",
         key=("id",),
@@ -234,5 +234,5 @@ EXERCISE_SPECS: dict[str, TableSpec] = {
     ),
 }
 
-# The exercise version keeps one reference: reviews to books.
-EXERCISE_FOREIGN_KEYS: tuple[ForeignKey, ...] = (ForeignKey("reviews", "book_id", "books", "id"),)
+# The narrow variant keeps one reference: reviews to books.
+NARROW_FOREIGN_KEYS: tuple[ForeignKey, ...] = (ForeignKey("reviews", "book_id", "books", "id"),)

@@ -1,6 +1,6 @@
-"""Generic inserts, joined updates and bulk files, on the shop script's own cases.
+"""Generic inserts, joined updates and bulk files.
 
-The cases run on the narrow exercise version of books and reviews (titles of
+The statement cases run on the narrow variant of books and reviews (titles of
 45 characters, ISBNs of 6, whole-unit prices, review text of 50).
 """
 
@@ -18,9 +18,9 @@ from quire.operators import rows as W
 from quire.operators.changes import ChangeRefused, accept_review_version, delete_rows, update_book_stock
 from quire.plans.loading import build_store
 from quire.sources.files import read_export
-from quire.sources.schema import EXERCISE_FOREIGN_KEYS, EXERCISE_SPECS, RAW_DDL, SPECS
+from quire.sources.schema import NARROW_FOREIGN_KEYS, NARROW_SPECS, RAW_DDL, SPECS
 
-BOOKS, REVIEWS = EXERCISE_SPECS["books"], EXERCISE_SPECS["reviews"]
+BOOKS, REVIEWS = NARROW_SPECS["books"], NARROW_SPECS["reviews"]
 
 
 @pytest.fixture()
@@ -48,7 +48,7 @@ def test_review_cases(spark, empty):
     books, _ = W.insert_rows(BOOKS, empty["books"], [hobbit()], by_position=True)
     reviews, violations = W.insert_rows(
         REVIEWS, empty["reviews"], [(1, 1, 1, 5, "Amazing book!", "2023-12-2")],
-        by_position=True, parents={"books": books}, references=EXERCISE_FOREIGN_KEYS,
+        by_position=True, parents={"books": books}, references=NARROW_FOREIGN_KEYS,
     )
     assert violations.isEmpty()
     assert reviews.first().review_date == dt.date(2023, 12, 2)
@@ -57,12 +57,12 @@ def test_review_cases(spark, empty):
     assert kept.first().rating == 5 and changed.count() == 1
     _, bad_rating = W.insert_rows(
         REVIEWS, reviews, [(2, 2, 1, 200, "Absolutely magnificient", "2023-12-2")],
-        by_position=True, parents={"books": books}, references=EXERCISE_FOREIGN_KEYS,
+        by_position=True, parents={"books": books}, references=NARROW_FOREIGN_KEYS,
     )
     assert [r.rule for r in bad_rating.collect()] == ["rating_range"]
     _, missing = W.insert_rows(
         REVIEWS, reviews, [(2, 2, 2, 5, "Decent book", "2023-12-2")],
-        by_position=True, parents={"books": books}, references=EXERCISE_FOREIGN_KEYS,
+        by_position=True, parents={"books": books}, references=NARROW_FOREIGN_KEYS,
     )
     assert [(r.rule, r.column_name) for r in missing.collect()] == [("foreign_key", "book_id")]
 
