@@ -171,7 +171,6 @@ def stock_from_order_lines(
 
 # ---------------------------------------------------------------- daily sales
 
-SUMMARY_DDL = "sale_date date, orders_count bigint, total_sales bigint, sale_month date"
 
 
 def _arrivals(spark: SparkSession, landing: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -194,6 +193,9 @@ def _arrivals(spark: SparkSession, landing: str, max_files_per_trigger: int | No
     )
 
 
+_ORDER_VERSION = "order_id bigint, order_date timestamp_ntz, lines_total bigint, line_count int"
+
+
 def daily_sales_stream(
     spark: SparkSession,
     landing: str,
@@ -203,71 +205,68 @@ def daily_sales_stream(
     """Maintain the daily sales summary while orders and lines arrive, in any order.
 
     A line may arrive before its order and an order long after its date; no
-    row is dropped for lateness. Each batch stores its new orders and new
-    (distinct) lines, finds the months it touches (months of new orders, and
-    of the orders of new lines), recomputes the days of only those months
-    from the stores and replaces their partitions of ``<output>/daily_sales``
-    (partitioned by month: the summary has one row per day, so it stays small
-    at any volume and month folders keep its files few). Lines of orders that
-    never arrive stay out of the summary.
+    row is dropped for lateness. Orders and lines form one stream, aggregated
+    by order id in Spark's state store: the order date and the set of
+    (line id, subtotal) pairs seen, so a re-sent copy adds nothing. Each
+    micro-batch (update mode) appends the new totals of the orders it touched
+    to ``<output>/order_totals/batch_id=<n>``, work in proportion to the batch.
+    The summary takes each order's latest totals and sums them per day; it is
+    written to ``<output>/daily_sales`` once the stream has caught up. Lines of
+    orders that never arrive stay out of it.
     """
-    orders_store, lines_store = f"{output}/orders", f"{output}/lines"
-    summary = f"{output}/daily_sales"
-    orders_ddl = "id bigint, order_date timestamp_ntz"
-    lines_ddl = "id bigint, order_id bigint, subtotal int"
+    versions = f"{output}/order_totals"
+    arrivals = _arrivals(spark, landing, max_files_per_trigger)
+    line = F.when(
+        F.col("kind") == "line",
+        F.struct(F.col("id").alias("line_id"), F.col("subtotal").alias("subtotal")),
+    )
+    per_order = arrivals.groupBy("order_id").agg(
+        F.max("order_date").alias("order_date"), F.collect_set(line).alias("lines")
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        new_orders = batch.filter(F.col("kind") == "order").select("id", "order_date")
-        new_lines = batch.filter(F.col("kind") == "line").select("id", "order_id", "subtotal")
-        write_batch(new_orders.dropDuplicates(["id"]), orders_store, batch_id)
-        earlier_lines = read_store(s, lines_store, lines_ddl, before=batch_id)
-        write_batch(unseen_ids(new_lines, earlier_lines), lines_store, batch_id)
-        orders = read_store(s, orders_store, orders_ddl)
-        lines = read_store(s, lines_store, lines_ddl)
-        touched_orders = (
-            s.read.schema(lines_ddl).parquet(f"{lines_store}/batch_id={batch_id}")
-            .select(F.col("order_id").alias("id"))
-            .unionByName(s.read.schema(orders_ddl).parquet(f"{orders_store}/batch_id={batch_id}").select("id"))
-        )
-        months = (
-            orders.join(touched_orders, "id", "left_semi")
-            .select(F.trunc("order_date", "month").alias("sale_month"))
-            .distinct()
-        )
-        per_order = lines.groupBy("order_id").agg(F.sum("subtotal").alias("lines_total"))
-        dated = (
-            orders.dropDuplicates(["id"])
-            .select(
-                F.col("id").alias("order_id"),
-                F.to_date("order_date").alias("sale_date"),
-                F.trunc("order_date", "month").alias("sale_month"),
-            )
-            .join(months, "sale_month", "left_semi")
-        )
-        refreshed = (
-            per_order.join(dated, "order_id")
-            .groupBy("sale_month", "sale_date")
-            .agg(
-                F.count(F.lit(1)).alias("orders_count"),
-                F.sum("lines_total").cast("bigint").alias("total_sales"),
-            )
-            .select("sale_date", "orders_count", "total_sales", "sale_month")
+        totals = batch.select(
+            "order_id",
+            "order_date",
+            F.aggregate(
+                "lines", F.lit(0).cast("bigint"), lambda acc, x: acc + F.coalesce(x["subtotal"], F.lit(0))
+            ).alias("lines_total"),
+            F.size("lines").alias("line_count"),
         )
-        (
-            refreshed.repartition("sale_month")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("sale_month")
-            .parquet(summary)
+        write_batch(totals, versions, batch_id)
+
+    query = (
+        per_order.writeStream.outputMode("update")
+        .foreachBatch(handle)
+        .option("checkpointLocation", f"{output}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    latest = _latest_order_totals(spark, versions)
+    summary = (
+        latest.filter(F.col("order_date").isNotNull() & (F.col("line_count") > 0))
+        .groupBy(F.to_date("order_date").alias("sale_date"))
+        .agg(
+            F.count(F.lit(1)).alias("orders_count"),
+            F.sum("lines_total").cast("bigint").alias("total_sales"),
         )
+    )
+    summary.write.mode("overwrite").parquet(f"{output}/daily_sales")
+    return spark.read.schema("sale_date date, orders_count bigint, total_sales bigint").parquet(
+        f"{output}/daily_sales"
+    )
 
-    run_available(_arrivals(spark, landing, max_files_per_trigger), handle, f"{output}/_checkpoint")
-    try:
-        result = spark.read.schema(SUMMARY_DDL).parquet(summary)
-    except AnalysisException:
-        result = spark.createDataFrame([], SUMMARY_DDL)
-    return result.select("sale_date", "orders_count", "total_sales")
+
+def _latest_order_totals(spark: SparkSession, versions: str) -> DataFrame:
+    """Each order's totals from the last batch that touched it."""
+    stored = read_store(spark, versions, _ORDER_VERSION)
+    if stored is None:
+        return spark.createDataFrame([], _ORDER_VERSION)
+    latest = stored.groupBy("order_id").agg(
+        F.max_by(F.struct("order_date", "lines_total", "line_count"), "batch_id").alias("v")
+    )
+    return latest.select("order_id", "v.order_date", "v.lines_total", "v.line_count")
 
 
 # ---------------------------------------------------------------- reviews and payments
