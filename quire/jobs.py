@@ -16,7 +16,7 @@ from quire.functions.dates import AsOf
 from quire.operators import changes, integrity
 from quire.operators.numbering import number_rows, verify_dense_key
 from quire.plans import analytics, catalog, loading, queries, reports
-from quire.sources.tables import job_folder, open_tables, write_table
+from quire.sources.tables import job_folder, open_tables, stream_folder, write_table
 from quire.streaming import incremental
 
 # ---------------------------------------------------------------- reports
@@ -455,32 +455,32 @@ def backfill_promotion_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_order_lines_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Append arriving order-line files to the lines table once per line id."""
-    out = job_folder(spark, "ingest_order_lines_incremental")
+    out = stream_folder(spark, "ingest_order_lines_incremental", folder)
     return incremental.ingest_order_lines(spark, folder, f"{out}/order_lines", f"{out}/_checkpoint")
 
 
 def stream_stock_from_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Book stock kept current from the order-line stream, each line applied once."""
-    out = job_folder(spark, "stream_stock_from_order_lines")
+    out = stream_folder(spark, "stream_stock_from_order_lines", folder)
     books = open_tables(spark, folder)["books"]
     return incremental.stock_from_order_lines(spark, books, folder, out).select("id", "stock")
 
 
 def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The daily sales summary maintained from order and order-line streams."""
-    return incremental.daily_sales_stream(spark, folder, job_folder(spark, "stream_daily_sales"))
+    return incremental.daily_sales_stream(spark, folder, stream_folder(spark, "stream_daily_sales", folder))
 
 
 def stream_review_intake(spark: SparkSession, folder: str) -> DataFrame:
     """Reviews accepted from a stream: defaults, rating check, one per buyer and book."""
-    return incremental.review_intake(spark, folder, job_folder(spark, "stream_review_intake"))
+    return incremental.review_intake(spark, folder, stream_folder(spark, "stream_review_intake", folder))
 
 
 def stream_payment_validation(
     spark: SparkSession, folder: str, allowed: list[str] | tuple[str, ...] = ()
 ) -> DataFrame:
     """Payments accepted from a stream by folded method; the others are quarantined."""
-    out = job_folder(spark, "stream_payment_validation")
+    out = stream_folder(spark, "stream_payment_validation", folder)
     return incremental.payment_validation(spark, folder, out, list(allowed))
 
 

@@ -8,6 +8,7 @@ column pruning and filter pushdown reach the Parquet scan.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 from collections.abc import Iterator, Mapping
@@ -98,6 +99,16 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}"
 
 
+def stream_folder(spark: SparkSession, job: str, landing: str) -> str:
+    """The output and checkpoint folder of a stream job reading ``landing``.
+
+    Stream progress belongs to one landing folder, so each landing folder gets
+    its own folder under the job's; a rerun on the same landing folder resumes.
+    """
+    tag = hashlib.sha1(landing.rstrip("/").encode()).hexdigest()[:12]
+    return f"{job_folder(spark, job)}/{tag}"
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path``, replacing earlier output; return it re-read.
 

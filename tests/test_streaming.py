@@ -91,3 +91,14 @@ def test_payment_validation_stream_equals_batch(spark, small):
     quarantined = spark.read.parquet(f"{out}/quarantine").drop("batch_id")
     assert quarantined.count() == bad.count()
     assert got.count() + quarantined.count() == small["payments"].count()
+
+
+def test_stream_state_is_kept_per_landing_folder(spark):
+    from quire import jobs
+    from tests.conftest import data_dir
+
+    for name in ("sf0.001", "odd", "sf0.001"):
+        folder = data_dir(name)
+        got = jobs.ingest_order_lines_incremental(spark, folder)
+        want = open_tables(spark, folder)["order_lines"].dropDuplicates(["id"])
+        assert same(got, want)
