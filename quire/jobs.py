@@ -16,7 +16,7 @@ from quire.functions.dates import AsOf
 from quire.operators import changes, integrity
 from quire.operators.numbering import number_rows, verify_dense_key
 from quire.plans import analytics, catalog, loading, queries, reports
-from quire.sources.tables import job_folder, open_tables, stream_folder, write_table
+from quire.sources.tables import job_folder_for, open_tables, write_table
 from quire.streaming import incremental
 
 # ---------------------------------------------------------------- reports
@@ -299,7 +299,7 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_store_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """All checks in one job; writes the violation list and returns counts per table and rule."""
-    output = f"{job_folder(spark, 'audit_store_integrity')}/violations"
+    output = f"{job_folder_for(spark, 'audit_store_integrity', folder)}/violations"
     return integrity.audit_store_integrity(open_tables(spark, folder), output=output)
 
 
@@ -312,12 +312,12 @@ def build_store_database(spark: SparkSession, folder: str, output: str | None =
     ``output`` defaults to the job's folder under the shared work folder.
     Returns rows read, accepted and rejected per table.
     """
-    output = output or job_folder(spark, "build_store_database")
+    output = output or job_folder_for(spark, "build_store_database", folder)
     return loading.build_store_database(spark, folder, output)
 
 
 def _load(spark: SparkSession, folder: str, name: str, output: str | None) -> DataFrame:
-    output = output or job_folder(spark, f"load_{name}")
+    output = output or job_folder_for(spark, f"load_{name}", folder)
     return loading.load_one(spark, folder, output, name)
 
 
@@ -379,7 +379,7 @@ def update_book_stock(
 ) -> DataFrame:
     """Change one book's stock by ``change``; writes the updated books table."""
     books = changes.update_book_stock(open_tables(spark, folder)["books"], book_id, change)
-    written = write_table(books, f"{job_folder(spark, 'update_book_stock')}/books")
+    written = write_table(books, f"{job_folder_for(spark, 'update_book_stock', folder)}/books")
     return written.select("id", "stock")
 
 
@@ -389,7 +389,7 @@ def delete_sold_out_books(spark: SparkSession, folder: str) -> DataFrame:
     Writes the remaining books, the repointed reviews and the blocked books
     with the table that refers to each; returns the remaining books.
     """
-    out = job_folder(spark, "delete_sold_out_books")
+    out = job_folder_for(spark, "delete_sold_out_books", folder)
     remaining, reviews, blocked = changes.delete_sold_out_books(open_tables(spark, folder))
     write_table(blocked, f"{out}/blocked")
     write_table(reviews, f"{out}/reviews")
@@ -400,7 +400,7 @@ def apply_orders_to_stock(spark: SparkSession, folder: str) -> DataFrame:
     """Subtract ordered units from stock; writes the books with the new stock."""
     t = open_tables(spark, folder)
     books = changes.apply_orders_to_stock(t["books"], t["order_lines"])
-    written = write_table(books, f"{job_folder(spark, 'apply_orders_to_stock')}/books")
+    written = write_table(books, f"{job_folder_for(spark, 'apply_orders_to_stock', folder)}/books")
     return written.select("id", "stock")
 
 
@@ -413,13 +413,13 @@ def apply_column_defaults(spark: SparkSession, folder: str) -> DataFrame:
 def default_loyalty_points(spark: SparkSession, folder: str, points: int = 0) -> DataFrame:
     """Profiles without loyalty points get ``points``; writes the profiles."""
     profiles = changes.default_loyalty_points(open_tables(spark, folder)["buyer_profiles"], points)
-    written = write_table(profiles, f"{job_folder(spark, 'default_loyalty_points')}/buyer_profiles")
+    written = write_table(profiles, f"{job_folder_for(spark, 'default_loyalty_points', folder)}/buyer_profiles")
     return written.select("buyer_id", "loyalty_points")
 
 
 def reject_duplicate_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """One review per buyer and book (lowest id); later duplicates are quarantined."""
-    out = job_folder(spark, "reject_duplicate_reviews")
+    out = job_folder_for(spark, "reject_duplicate_reviews", folder)
     kept, rejected = changes.split_duplicate_reviews(open_tables(spark, folder)["reviews"])
     write_table(rejected, f"{out}/quarantine")
     return write_table(kept, f"{out}/reviews")
@@ -430,7 +430,7 @@ def validate_payment_methods(
 ) -> DataFrame:
     """Payments whose method is not in ``allowed``; they are written to a quarantine."""
     invalid = changes.validate_payment_methods(open_tables(spark, folder)["payments"], list(allowed))
-    return write_table(invalid, f"{job_folder(spark, 'validate_payment_methods')}/quarantine")
+    return write_table(invalid, f"{job_folder_for(spark, 'validate_payment_methods', folder)}/quarantine")
 
 
 PROMOTION_ORDER = ("book_id", "publisher_name", "buyer_id", "promotion_date")
@@ -441,7 +441,7 @@ def backfill_promotion_ids(spark: SparkSession, folder: str) -> DataFrame:
     promotions = open_tables(spark, folder)["promotions"]
     numbered = number_rows(promotions, [F.col(c) for c in PROMOTION_ORDER], "promotion_id")
     numbered = numbered.select("promotion_id", *PROMOTION_ORDER)
-    written = write_table(numbered, f"{job_folder(spark, 'backfill_promotion_ids')}/promotions")
+    written = write_table(numbered, f"{job_folder_for(spark, 'backfill_promotion_ids', folder)}/promotions")
     verify_dense_key(written, "promotion_id")
     return written
 
@@ -455,32 +455,32 @@ def backfill_promotion_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_order_lines_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Append arriving order-line files to the lines table once per line id."""
-    out = stream_folder(spark, "ingest_order_lines_incremental", folder)
+    out = job_folder_for(spark, "ingest_order_lines_incremental", folder)
     return incremental.ingest_order_lines(spark, folder, f"{out}/order_lines", f"{out}/_checkpoint")
 
 
 def stream_stock_from_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Book stock kept current from the order-line stream, each line applied once."""
-    out = stream_folder(spark, "stream_stock_from_order_lines", folder)
+    out = job_folder_for(spark, "stream_stock_from_order_lines", folder)
     books = open_tables(spark, folder)["books"]
     return incremental.stock_from_order_lines(spark, books, folder, out).select("id", "stock")
 
 
 def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The daily sales summary maintained from order and order-line streams."""
-    return incremental.daily_sales_stream(spark, folder, stream_folder(spark, "stream_daily_sales", folder))
+    return incremental.daily_sales_stream(spark, folder, job_folder_for(spark, "stream_daily_sales", folder))
 
 
 def stream_review_intake(spark: SparkSession, folder: str) -> DataFrame:
     """Reviews accepted from a stream: defaults, rating check, one per buyer and book."""
-    return incremental.review_intake(spark, folder, stream_folder(spark, "stream_review_intake", folder))
+    return incremental.review_intake(spark, folder, job_folder_for(spark, "stream_review_intake", folder))
 
 
 def stream_payment_validation(
     spark: SparkSession, folder: str, allowed: list[str] | tuple[str, ...] = ()
 ) -> DataFrame:
     """Payments accepted from a stream by folded method; the others are quarantined."""
-    out = stream_folder(spark, "stream_payment_validation", folder)
+    out = job_folder_for(spark, "stream_payment_validation", folder)
     return incremental.payment_validation(spark, folder, out, list(allowed))
 
 
@@ -494,5 +494,5 @@ def register_store_views(spark: SparkSession, folder: str, as_of: AsOf = None) -
 
 def publish_store_reports(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
     """Write the eighteen reports, each to its own folder; return their row counts."""
-    out = job_folder(spark, "publish_store_reports")
+    out = job_folder_for(spark, "publish_store_reports", folder)
     return catalog.publish_store_reports(spark, open_tables(spark, folder), out, as_of)

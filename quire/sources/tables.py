@@ -99,13 +99,14 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}"
 
 
-def stream_folder(spark: SparkSession, job: str, landing: str) -> str:
-    """The output and checkpoint folder of a stream job reading ``landing``.
+def job_folder_for(spark: SparkSession, job: str, source: str) -> str:
+    """The output folder of ``job`` run on input folder ``source``.
 
-    Stream progress belongs to one landing folder, so each landing folder gets
-    its own folder under the job's; a rerun on the same landing folder resumes.
+    Each input folder gets its own folder under the job's, so runs on two
+    exports never overwrite each other; a rerun on the same input replaces
+    its earlier output, and a stream job resumes its own progress.
     """
-    tag = hashlib.sha1(landing.rstrip("/").encode()).hexdigest()[:12]
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
     return f"{job_folder(spark, job)}/{tag}"
 
 
