@@ -264,6 +264,25 @@ def approx_top_selling_books(spark: SparkSession, folder: str, k: int = 10) -> D
     return analytics.approx_top_selling_books(open_tables(spark, folder), k=k)
 
 
+def reviews_by_month_and_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Review count and truncated mean rating per month and folded genre."""
+    return analytics.reviews_by_month_and_genre(open_tables(spark, folder))
+
+
+def unpaid_orders_by_age(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Unpaid orders per folded status and age bucket at ``as_of`` (default: now)."""
+    return analytics.unpaid_orders_by_age(open_tables(spark, folder), as_of=as_of)
+
+
+def stock_reorder_list(
+    spark: SparkSession, folder: str, threshold: int = 10, days: int = 30, as_of: AsOf = None
+) -> DataFrame:
+    """Books whose stock after ordered units falls below ``threshold``, with recent units."""
+    return analytics.stock_reorder_list(
+        open_tables(spark, folder), threshold=threshold, days=days, as_of=as_of
+    )
+
+
 # ---------------------------------------------------------------- integrity
 
 

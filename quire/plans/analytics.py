@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quire.functions.dates import AsOf, as_of_column, days_before
+from quire.functions.numeric import truncated_int_mean
 from quire.functions.text import fold
 from quire.plans.common import (
     distinct_lines,
@@ -345,3 +347,141 @@ def approx_top_selling_books(t: Tables, k: int = 10, counters: int = 1000) -> Da
         .limit(k)
         .select(F.col("book_id").alias("id"), "title", "est_total_sold")
     )
+
+
+def reviews_by_month_and_genre(t: Tables) -> DataFrame:
+    """Reviews per calendar month of review_date and folded book genre, with their mean rating.
+
+    Reviews without a date, or of books not in the catalogue, are left out;
+    ratings are used as given. The mean is the truncated integer mean of the
+    non-null ratings. Reviews are summed per (book, month) before the book
+    join, so a much-reviewed book is one row per month.
+    """
+    per_book_month = (
+        t["reviews"]
+        .filter(F.col("review_date").isNotNull())
+        .groupBy("book_id", F.trunc("review_date", "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("rating").alias("rating_sum"),
+            F.count("rating").alias("rating_n"),
+        )
+    )
+    books = t["books"].select(F.col("id").alias("book_id"), fold("genre").alias("genre"))
+    return (
+        per_book_month.join(books, "book_id")
+        .groupBy("month", "genre")
+        .agg(
+            F.sum("n").alias("review_count"),
+            F.sum("rating_sum").alias("rating_sum"),
+            F.sum("rating_n").alias("rating_n"),
+        )
+        .select(
+            "month",
+            "genre",
+            F.col("review_count").cast("bigint").alias("review_count"),
+            truncated_int_mean("rating_sum", "rating_n").alias("average_rating"),
+        )
+    )
+
+
+REVIEWS_BY_MONTH_AND_GENRE_SQL = """
+SELECT CAST(date_trunc('month', r.review_date) AS DATE) AS month,
+       lower(rtrim(b.genre, ' ')) AS genre,
+       COUNT(*) AS review_count,
+       CAST(trunc(SUM(r.rating)::DOUBLE / NULLIF(COUNT(r.rating), 0)) AS INTEGER) AS average_rating
+FROM reviews r JOIN books b ON b.id = r.book_id
+WHERE r.review_date IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+# Age buckets of unpaid orders, in days since the order date: (label, lowest, highest).
+AGE_BUCKETS = (("future", None, -1), ("0-30", 0, 30), ("31-90", 31, 90), ("91-365", 91, 365), ("over 365", 366, None))
+
+
+def unpaid_orders_by_age(t: Tables, as_of: AsOf = None) -> DataFrame:
+    """Unpaid orders (no payment row) per folded status and age at ``as_of``.
+
+    Age is whole days from the order's date to ``as_of``'s date; orders dated
+    after ``as_of`` fall in ``future``. Returns the count and total amount.
+    """
+    age = F.datediff(F.to_date(as_of_column(as_of)), F.to_date("order_date"))
+    bucket = F.lit(None).cast("string")
+    for label, lo, hi in reversed(AGE_BUCKETS):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (age >= lo)
+        if hi is not None:
+            cond = cond & (age <= hi)
+        bucket = F.when(cond, F.lit(label)).otherwise(bucket)
+    paid = t["payments"].select(F.col("order_id").alias("id")).distinct()
+    return (
+        t["book_orders"]
+        .join(paid, "id", "left_anti")
+        .groupBy(fold("status").alias("status"), bucket.alias("age_bucket"))
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("total_amount").cast("decimal(38,0)").alias("amount"),
+        )
+    )
+
+
+UNPAID_ORDERS_BY_AGE_SQL = """
+WITH unpaid AS (
+    SELECT o.*, date_diff('day', CAST(o.order_date AS DATE), DATE '$as_of_date') AS age
+    FROM book_orders o WHERE NOT EXISTS (SELECT 1 FROM payments p WHERE p.order_id = o.id)
+)
+SELECT lower(rtrim(status, ' ')) AS status,
+       CASE WHEN age < 0 THEN 'future' WHEN age <= 30 THEN '0-30' WHEN age <= 90 THEN '31-90'
+            WHEN age <= 365 THEN '91-365' ELSE 'over 365' END AS age_bucket,
+       COUNT(*) AS orders, CAST(SUM(total_amount) AS DECIMAL(38,0)) AS amount
+FROM unpaid GROUP BY 1, 2
+"""
+
+
+def stock_reorder_list(
+    t: Tables, threshold: int = 10, days: int = 30, as_of: AsOf = None
+) -> DataFrame:
+    """Books whose stock after all ordered units is below ``threshold``, with recent demand.
+
+    ``stock_after`` is the stock minus the units of all distinct order lines
+    (as ordering does); books with unknown stock are left out. ``recent_units``
+    sums the units of lines whose order is dated within ``days`` days before
+    ``as_of`` (or later), 0 if none.
+    """
+    lines = distinct_lines(t["order_lines"])
+    orders = t["book_orders"].select(F.col("id").alias("order_id"), "order_date")
+    recent = F.col("order_date") >= days_before(as_of, days)
+    per_book = lines.join(orders, "order_id", "left").groupBy("book_id").agg(
+        F.sum("quantity").alias("units"),
+        F.sum(F.when(recent, F.col("quantity"))).alias("recent_units"),
+    )
+    return (
+        t["books"]
+        .filter(F.col("stock").isNotNull())
+        .join(per_book.withColumnRenamed("book_id", "id"), "id", "left")
+        .select(
+            "id",
+            "title",
+            (F.col("stock") - F.coalesce("units", F.lit(0))).cast("bigint").alias("stock_after"),
+            F.coalesce("recent_units", F.lit(0)).cast("bigint").alias("recent_units"),
+        )
+        .filter(F.col("stock_after") < threshold)
+    )
+
+
+STOCK_REORDER_LIST_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM order_lines),
+per_book AS (
+    SELECT l.book_id, SUM(l.quantity) AS units,
+           SUM(CASE WHEN o.order_date >= TIMESTAMP '$as_of' - INTERVAL 30 DAY THEN l.quantity END)
+             AS recent_units
+    FROM lines l LEFT JOIN book_orders o ON o.id = l.order_id
+    GROUP BY l.book_id
+)
+SELECT b.id, b.title, CAST(b.stock - COALESCE(p.units, 0) AS BIGINT) AS stock_after,
+       CAST(COALESCE(p.recent_units, 0) AS BIGINT) AS recent_units
+FROM books b LEFT JOIN per_book p ON p.book_id = b.id
+WHERE b.stock IS NOT NULL AND b.stock - COALESCE(p.units, 0) < 10
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from quire.plans import analytics as A
-from tests.conftest import assert_same_rows, duck, rows_of_spark
+from tests.conftest import AS_OF, assert_same_rows, duck, rows_of_spark
 
 CASES = [
     ("top_selling_books", A.top_selling_books, A.TOP_SELLING_BOOKS_SQL),
@@ -14,9 +14,20 @@ CASES = [
     ("monthly_sales_by_genre", A.monthly_sales_by_genre, A.MONTHLY_SALES_BY_GENRE_SQL),
     ("payment_reconciliation", A.payment_reconciliation, A.PAYMENT_RECONCILIATION_SQL),
     ("order_total_mismatch", A.order_total_mismatch, A.ORDER_TOTAL_MISMATCH_SQL),
+    ("reviews_by_month_and_genre", A.reviews_by_month_and_genre, A.REVIEWS_BY_MONTH_AND_GENRE_SQL),
 ]
 
 
+def test_unpaid_orders_by_age_matches_sql(tables, folder):
+    got = A.unpaid_orders_by_age(tables, as_of=AS_OF)
+    assert_same_rows(got, folder, A.UNPAID_ORDERS_BY_AGE_SQL, as_of_date=AS_OF[:10])
+
+
+def test_stock_reorder_list_matches_sql(tables, folder):
+    got = A.stock_reorder_list(tables, as_of=AS_OF)
+    assert_same_rows(got, folder, A.STOCK_REORDER_LIST_SQL, as_of=AS_OF)
+
+
 @pytest.mark.parametrize("name,fn,sql", CASES, ids=[c[0] for c in CASES])
 def test_analytics_match_sql(tables, folder, name, fn, sql):
     assert_same_rows(fn(tables), folder, sql)
