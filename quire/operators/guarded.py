@@ -21,6 +21,7 @@ neither re-validated nor rejected.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -207,8 +208,13 @@ def apply_guarded_changes(
     violations = spark.read.schema(VIOLATION_DDL).parquet(f"{output}/violations")
     applied = violations.isEmpty()
     if applied:
-        for name, df in list(outcome.tables.items()):
+
+        def write(item: tuple[str, DataFrame]) -> tuple[str, DataFrame]:
+            name, df = item
             df.write.mode("overwrite").parquet(f"{output}/{name}")
-            outcome.tables[name] = spark.read.schema(df.schema).parquet(f"{output}/{name}")
+            return name, spark.read.schema(df.schema).parquet(f"{output}/{name}")
+
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            outcome.tables = dict(pool.map(write, list(outcome.tables.items())))
     outcome.violations = violations
     return change_summary(t, outcome, applied)

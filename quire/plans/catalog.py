@@ -10,6 +10,7 @@ report to its own folder.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from string import Template
 
@@ -47,23 +48,30 @@ REGISTER_STORE_VIEWS_SQL = "SELECT * FROM (VALUES " + ", ".join(
 
 
 def publish_store_reports(
-    spark: SparkSession, t: Mapping[str, DataFrame], output: str, as_of: AsOf = None
+    spark: SparkSession,
+    t: Mapping[str, DataFrame],
+    output: str,
+    as_of: AsOf = None,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Write each report to ``<output>/<report>``, replacing earlier output.
 
-    Returns ``report_name, row_count``, counted from the written files.
+    Reports are independent, so up to ``parallelism`` of them are written at a
+    time (their jobs share the cluster). Returns ``report_name, row_count``,
+    counted from the written files.
     """
-    counts = []
-    for name in reports.REPORTS:
+
+    def publish(name: str) -> DataFrame:
         path = f"{output}/{name}"
         report = reports.build_report(name, t, as_of)
         report.write.mode("overwrite").parquet(path)
         written = spark.read.schema(report.schema).parquet(path)
-        counts.append(
-            written.agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(name).alias("report_name"), "row_count"
-            )
+        return written.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("report_name"), "row_count"
         )
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        counts = list(pool.map(publish, list(reports.REPORTS)))
     return reduce(lambda a, b: a.unionByName(b), counts)
 
 

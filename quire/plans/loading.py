@@ -22,6 +22,7 @@ and the quarantine (table, rule, row key, column), so the plan runs once.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -225,8 +226,9 @@ def load_table(
     """Validate one raw table, write its accepted rows and its quarantine rows.
 
     Accepted rows go to ``<output>/<name>``; rejected rows to the partition
-    ``table_name=<name>`` of ``<output>/quarantine``, replacing only that
-    partition. Returns the written tables, read back.
+    folder ``<output>/quarantine/table_name=<name>``, replacing only that
+    table's part of the quarantine (tables can be loaded concurrently).
+    Returns the written tables, read back.
     """
     work_root(spark)
     classified = classify(name, raw, parents).checkpoint(eager=True)
@@ -245,10 +247,9 @@ def load_table(
     quarantine_path = f"{output}/quarantine"
     (
         rejected_rows(name, classified)
+        .drop("table_name")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("table_name")
-        .parquet(quarantine_path)
+        .parquet(f"{quarantine_path}/table_name={name}")
     )
     rejected = (
         spark.read.schema(QUARANTINE_DDL)
@@ -278,17 +279,38 @@ def build_store(
     output: str,
     tables: tuple[str, ...] | list[str] = LOAD_ORDER,
 ) -> dict[str, LoadResult]:
-    """Load ``tables`` (and the tables they depend on) in dependency order."""
+    """Load ``tables`` in dependency order; tables of one level are loaded concurrently.
+
+    A level holds the tables whose parents are all in earlier levels (for
+    example order lines, payments, reviews, editions and promotions once
+    books and orders are in), so their Spark jobs share the cluster.
+    """
+    work_root(spark)
     results: dict[str, LoadResult] = {}
     accepted: dict[str, DataFrame] = {}
+    for level in dependency_levels([t for t in LOAD_ORDER if t in tables]):
+
+        def load(name: str) -> LoadResult:
+            raw = read_table(spark, input_folder, name)
+            return load_table(spark, name, raw, accepted, output)
+
+        with ThreadPoolExecutor(max_workers=len(level)) as pool:
+            for name, result in zip(level, pool.map(load, level)):
+                results[name] = result
+        for name in level:
+            accepted[name] = results[name].accepted
+    return {name: results[name] for name in LOAD_ORDER if name in results}
+
+
+def dependency_levels(tables: list[str]) -> list[list[str]]:
+    """``tables`` grouped so that every table comes after all tables it refers to."""
+    level: dict[str, int] = {}
     for name in LOAD_ORDER:
-        if name not in tables:
-            continue
-        raw = read_table(spark, input_folder, name)
-        result = load_table(spark, name, raw, accepted, output)
-        results[name] = result
-        accepted[name] = result.accepted
-    return results
+        if name in tables:
+            parents = [fk.parent for fk in references_from(name) if fk.parent in tables]
+            level[name] = 1 + max((level[p] for p in parents), default=-1)
+    depth = max(level.values(), default=-1) + 1
+    return [[t for t in LOAD_ORDER if level.get(t) == d] for d in range(depth)]
 
 
 def load_counts(results: Mapping[str, LoadResult]) -> DataFrame:
