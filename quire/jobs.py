@@ -264,6 +264,11 @@ def approx_top_selling_books(spark: SparkSession, folder: str, k: int = 10) -> D
     return analytics.approx_top_selling_books(open_tables(spark, folder), k=k)
 
 
+def buyer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers by month of first order and the share ordering in each later month."""
+    return analytics.buyer_cohort_retention(open_tables(spark, folder))
+
+
 def reviews_by_month_and_genre(spark: SparkSession, folder: str) -> DataFrame:
     """Review count and truncated mean rating per month and folded genre."""
     return analytics.reviews_by_month_and_genre(open_tables(spark, folder))

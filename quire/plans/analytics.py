@@ -485,3 +485,51 @@ SELECT b.id, b.title, CAST(b.stock - COALESCE(p.units, 0) AS BIGINT) AS stock_af
 FROM books b LEFT JOIN per_book p ON p.book_id = b.id
 WHERE b.stock IS NOT NULL AND b.stock - COALESCE(p.units, 0) < 10
 """
+
+
+def buyer_cohort_retention(t: Tables) -> DataFrame:
+    """Buyers grouped by the month of their first order, and how many order again later.
+
+    One row per cohort month and calendar month (the cohort's own month
+    included) in which at least one of its buyers ordered: ``months_since``
+    counts months from the cohort month, ``active_buyers`` the cohort's
+    buyers ordering that month, ``share`` their fraction of the cohort. Only
+    orders of listed buyers count. Orders are first reduced to one row per
+    buyer and month, so a reseller's many orders are one row per month.
+    """
+    orders = t["book_orders"].join(
+        t["buyers"].select(F.col("id").alias("buyer_id")).distinct(), "buyer_id", "left_semi"
+    )
+    active = orders.select("buyer_id", F.trunc("order_date", "month").alias("month")).distinct()
+    cohorts = active.groupBy("buyer_id").agg(F.min("month").alias("cohort_month"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return (
+        active.join(cohorts, "buyer_id")
+        .groupBy("cohort_month", "month")
+        .agg(F.count(F.lit(1)).alias("active_buyers"))
+        .join(sizes, "cohort_month")
+        .select(
+            "cohort_month",
+            "month",
+            F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+            F.col("active_buyers").cast("bigint").alias("active_buyers"),
+            F.col("cohort_size").cast("bigint").alias("cohort_size"),
+            (F.col("active_buyers") / F.col("cohort_size")).alias("share"),
+        )
+    )
+
+
+BUYER_COHORT_RETENTION_SQL = """
+WITH active AS (
+    SELECT DISTINCT o.buyer_id, CAST(date_trunc('month', o.order_date) AS DATE) AS month
+    FROM book_orders o WHERE o.buyer_id IN (SELECT id FROM buyers)
+),
+cohorts AS (SELECT buyer_id, MIN(month) AS cohort_month FROM active GROUP BY buyer_id),
+sizes AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM cohorts GROUP BY cohort_month)
+SELECT c.cohort_month, a.month,
+       CAST(date_diff('month', c.cohort_month, a.month) AS INTEGER) AS months_since,
+       COUNT(*) AS active_buyers, s.cohort_size,
+       COUNT(*)::DOUBLE / s.cohort_size AS share
+FROM active a JOIN cohorts c ON c.buyer_id = a.buyer_id JOIN sizes s ON s.cohort_month = c.cohort_month
+GROUP BY c.cohort_month, a.month, s.cohort_size
+"""

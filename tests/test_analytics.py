@@ -15,6 +15,7 @@ CASES = [
     ("payment_reconciliation", A.payment_reconciliation, A.PAYMENT_RECONCILIATION_SQL),
     ("order_total_mismatch", A.order_total_mismatch, A.ORDER_TOTAL_MISMATCH_SQL),
     ("reviews_by_month_and_genre", A.reviews_by_month_and_genre, A.REVIEWS_BY_MONTH_AND_GENRE_SQL),
+    ("buyer_cohort_retention", A.buyer_cohort_retention, A.BUYER_COHORT_RETENTION_SQL),
 ]
 
 
