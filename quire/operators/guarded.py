@@ -178,9 +178,10 @@ def change_summary(t: Mapping[str, DataFrame], outcome: ChangeOutcome, applied:
     frames = []
     counts = outcome.violations.groupBy("table_name").agg(F.count(F.lit(1)).alias("violations"))
     for name, df in sorted(outcome.tables.items()):
-        before = t[name].agg(F.count(F.lit(1)).alias("rows_before"))
-        after = (df if applied else t[name]).agg(F.count(F.lit(1)).alias("rows_after"))
-        frames.append(before.crossJoin(after).select(F.lit(name).alias("table_name"), "*"))
+        before = t[name].select(F.count(F.lit(1))).scalar().alias("rows_before")
+        after = (df if applied else t[name]).select(F.count(F.lit(1))).scalar().alias("rows_after")
+        one_row = t[name].sparkSession.range(1)
+        frames.append(one_row.select(F.lit(name).alias("table_name"), before, after))
     summary = reduce(lambda a, b: a.unionByName(b), frames)
     return summary.join(counts, "table_name", "left").select(
         "table_name",

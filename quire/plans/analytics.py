@@ -336,11 +336,11 @@ def approx_top_selling_books(t: Tables, k: int = 10, counters: int = 1000) -> Da
         .agg(
             F.when(F.count(F.lit(1)) > counters, F.min("units")).otherwise(F.lit(0.0)).alias("floor")
         )
+        .scalar()
     )
     books = t["books"].select(F.col("id").alias("book_id"), "title")
     return (
-        merged.crossJoin(F.broadcast(floor))
-        .select("book_id", (F.col("units") - F.col("floor")).alias("est_total_sold"))
+        merged.select("book_id", (F.col("units") - floor).alias("est_total_sold"))
         .filter(F.col("est_total_sold") > 0)
         .join(books, "book_id")
         .orderBy(F.col("est_total_sold").desc(), F.col("book_id"))

@@ -317,12 +317,16 @@ def load_counts(results: Mapping[str, LoadResult]) -> DataFrame:
     """``table_name, rows_read, rows_accepted, rows_rejected`` per loaded table."""
     frames = []
     for name, r in results.items():
-        read = r.raw.agg(F.count(F.lit(1)).alias("rows_read"))
-        acc = r.accepted.agg(F.count(F.lit(1)).alias("rows_accepted"))
-        rej = r.rejected.agg(F.count(F.lit(1)).alias("rows_rejected"))
-        frames.append(
-            read.crossJoin(acc).crossJoin(rej).select(F.lit(name).alias("table_name"), "*")
-        )
+        counts = {
+            alias: df.select(F.count(F.lit(1))).scalar().alias(alias)
+            for alias, df in (
+                ("rows_read", r.raw),
+                ("rows_accepted", r.accepted),
+                ("rows_rejected", r.rejected),
+            )
+        }
+        one_row = r.raw.sparkSession.range(1)
+        frames.append(one_row.select(F.lit(name).alias("table_name"), *counts.values()))
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
