@@ -269,6 +269,11 @@ def buyer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.buyer_cohort_retention(open_tables(spark, folder))
 
 
+def publisher_promotion_effect(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
+    """Per publisher: units of promoted books sold in the days before and after each promotion."""
+    return analytics.publisher_promotion_effect(open_tables(spark, folder), days=days)
+
+
 def reviews_by_month_and_genre(spark: SparkSession, folder: str) -> DataFrame:
     """Review count and truncated mean rating per month and folded genre."""
     return analytics.reviews_by_month_and_genre(open_tables(spark, folder))

@@ -533,3 +533,105 @@ SELECT c.cohort_month, a.month,
 FROM active a JOIN cohorts c ON c.buyer_id = a.buyer_id JOIN sizes s ON s.cohort_month = c.cohort_month
 GROUP BY c.cohort_month, a.month, s.cohort_size
 """
+
+
+def publisher_promotion_effect(t: Tables, days: int = 30) -> DataFrame:
+    """Per folded publisher: units of its promoted books sold before and after each promotion.
+
+    A promotion event is a distinct (book, folded publisher, promotion day);
+    promotion rows without a book, publisher or date are left out, and one
+    publisher promoting a book to several buyers on one day is one event. For
+    an event on day d, ``units_before`` sums the book's units ordered on days
+    d-``days`` to d-1 and ``units_after`` those on days d to d+``days``-1,
+    over distinct order lines by the day of their order (orders without a
+    date are left out). ``units_change`` is after minus before.
+
+    Lines are summed per (book, day) and events reduced to (book, day) before
+    the two meet, so both sides are bounded by books times calendar days
+    however many lines or promotions one book has. Promotion days join the
+    per-book calendar as rows without units, and two range-frame window sums
+    over the day number give each one its before and after totals: no range
+    join and no pairs of promotions with lines.
+    """
+    orders = t["book_orders"].filter(F.col("order_date").isNotNull()).select(
+        F.col("id").alias("order_id"), F.unix_date(F.to_date("order_date")).alias("day")
+    )
+    sold = (
+        distinct_lines(t["order_lines"])
+        .filter(F.col("book_id").isNotNull())
+        .join(orders, "order_id")
+        .groupBy("book_id", "day")
+        .agg(F.sum("quantity").alias("units"))
+    )
+    events = (
+        t["promotions"]
+        .filter(
+            F.col("book_id").isNotNull()
+            & F.col("publisher_name").isNotNull()
+            & F.col("promotion_date").isNotNull()
+        )
+        .select(
+            "book_id",
+            fold("publisher_name").alias("publisher"),
+            F.unix_date(F.to_date("promotion_date")).alias("day"),
+        )
+        .distinct()
+    )
+    promoted_days = events.select("book_id", "day").distinct()
+    calendar = sold.withColumn("promoted", F.lit(False)).unionByName(
+        promoted_days.select(
+            "book_id", "day", F.lit(None).cast("bigint").alias("units"), F.lit(True).alias("promoted")
+        )
+    )
+    per_book = Window.partitionBy("book_id").orderBy("day")
+    effect = calendar.select(
+        "book_id",
+        "day",
+        "promoted",
+        F.coalesce(F.sum("units").over(per_book.rangeBetween(-days, -1)), F.lit(0)).alias("before"),
+        F.coalesce(F.sum("units").over(per_book.rangeBetween(0, days - 1)), F.lit(0)).alias("after"),
+    ).filter("promoted")
+    return (
+        events.join(effect, ["book_id", "day"])
+        .groupBy("publisher")
+        .agg(
+            F.count(F.lit(1)).alias("promotion_events"),
+            F.sum("before").alias("units_before"),
+            F.sum("after").alias("units_after"),
+        )
+        .select(
+            "publisher",
+            F.col("promotion_events").cast("bigint").alias("promotion_events"),
+            F.col("units_before").cast("bigint").alias("units_before"),
+            F.col("units_after").cast("bigint").alias("units_after"),
+            (F.col("units_after") - F.col("units_before")).cast("bigint").alias("units_change"),
+        )
+    )
+
+
+PUBLISHER_PROMOTION_EFFECT_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM order_lines),
+sold AS (
+    SELECT l.book_id, CAST(o.order_date AS DATE) AS day, l.quantity
+    FROM lines l JOIN book_orders o ON o.id = l.order_id
+    WHERE o.order_date IS NOT NULL AND l.book_id IS NOT NULL
+),
+events AS (
+    SELECT DISTINCT book_id, lower(rtrim(publisher_name, ' ')) AS publisher,
+           CAST(promotion_date AS DATE) AS day
+    FROM promotions
+    WHERE book_id IS NOT NULL AND publisher_name IS NOT NULL AND promotion_date IS NOT NULL
+),
+effect AS (
+    SELECT e.publisher,
+           (SELECT COALESCE(SUM(s.quantity), 0) FROM sold s
+             WHERE s.book_id = e.book_id AND s.day >= e.day - 30 AND s.day < e.day) AS before,
+           (SELECT COALESCE(SUM(s.quantity), 0) FROM sold s
+             WHERE s.book_id = e.book_id AND s.day >= e.day AND s.day < e.day + 30) AS after
+    FROM events e
+)
+SELECT publisher, CAST(COUNT(*) AS BIGINT) AS promotion_events,
+       CAST(SUM(before) AS BIGINT) AS units_before, CAST(SUM(after) AS BIGINT) AS units_after,
+       CAST(SUM(after) - SUM(before) AS BIGINT) AS units_change
+FROM effect GROUP BY publisher
+"""

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+from decimal import Decimal
+
 import pytest
 
 from quire.plans import analytics as A
+from quire.sources.schema import RAW_DDL
 from tests.conftest import AS_OF, assert_same_rows, duck, rows_of_spark
 
 CASES = [
@@ -16,6 +20,7 @@ CASES = [
     ("order_total_mismatch", A.order_total_mismatch, A.ORDER_TOTAL_MISMATCH_SQL),
     ("reviews_by_month_and_genre", A.reviews_by_month_and_genre, A.REVIEWS_BY_MONTH_AND_GENRE_SQL),
     ("buyer_cohort_retention", A.buyer_cohort_retention, A.BUYER_COHORT_RETENTION_SQL),
+    ("publisher_promotion_effect", A.publisher_promotion_effect, A.PUBLISHER_PROMOTION_EFFECT_SQL),
 ]
 
 
@@ -89,3 +94,31 @@ def test_approx_top_selling_books_with_few_counters_stays_in_bound(tables, folde
     counters = 50
     for book_id, _title, est in A.approx_top_selling_books(tables, k=5, counters=counters).collect():
         assert exact[book_id] - u / (counters + 1) - 1e-6 <= est <= exact[book_id] + 1e-6
+
+
+def test_promotion_effect_window_edges(spark):
+    """Units on day d-30 and d+29 count; d-31 and d+30 do not; copies and nulls are skipped."""
+    def at(day: int) -> datetime:
+        return datetime(2024, 3, 1) + timedelta(days=day)
+
+    ten = Decimal(10)
+    orders = [(i, 1, at(day), ten, "Delivered") for i, day in enumerate((-31, -30, -1, 0, 29, 30), 1)]
+    orders.append((7, 1, None, ten, "Delivered"))
+    quantities = {1: 1, 2: 2, 3: 4, 4: 8, 5: 16, 6: 32, 7: 64}
+    lines = [(o * 100 + 1, o, 5, q, q) for o, q in quantities.items()]
+    lines.append(lines[0])  # a re-sent copy of a line
+    lines.append((901, 3, 6, 1000, 1000))  # another book
+    promotions = [
+        (5, "Acme Press ", 1, datetime(2024, 3, 1, 15, 30)),
+        (5, "acme press", 2, datetime(2024, 3, 1)),  # same event, another buyer
+        (5, None, 3, datetime(2024, 3, 1)),
+        (None, "Acme Press", 3, datetime(2024, 3, 1)),
+        (5, "Other", 4, None),
+    ]
+    t = {
+        "book_orders": spark.createDataFrame(orders, RAW_DDL["book_orders"]),
+        "order_lines": spark.createDataFrame(lines, RAW_DDL["order_lines"]),
+        "promotions": spark.createDataFrame(promotions, RAW_DDL["promotions"]),
+    }
+    got = [tuple(r) for r in A.publisher_promotion_effect(t).collect()]
+    assert got == [("acme press", 1, 2 + 4, 8 + 16, 8 + 16 - 6)]

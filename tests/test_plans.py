@@ -27,7 +27,8 @@ PLANS = {
         for n in (
             "top_selling_books buyer_activity_summary publisher_sales_summary "
             "monthly_sales_by_genre payment_reconciliation order_total_mismatch "
-            "approx_daily_sales_summary approx_top_selling_books reviews_by_month_and_genre buyer_cohort_retention"
+            "approx_daily_sales_summary approx_top_selling_books reviews_by_month_and_genre buyer_cohort_retention "
+            "publisher_promotion_effect"
         ).split()
     },
     **{

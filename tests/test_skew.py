@@ -73,6 +73,7 @@ CASES = [
     ("publisher_sales_summary", A.publisher_sales_summary, A.PUBLISHER_SALES_SUMMARY_SQL),
     ("buyer_activity_summary", A.buyer_activity_summary, A.BUYER_ACTIVITY_SUMMARY_SQL),
     ("top_selling_books", A.top_selling_books, A.TOP_SELLING_BOOKS_SQL),
+    ("publisher_promotion_effect", A.publisher_promotion_effect, A.PUBLISHER_PROMOTION_EFFECT_SQL),
     ("check_foreign_keys", I.check_foreign_keys, I.CHECK_FOREIGN_KEYS_SQL),
     ("reject_duplicate_reviews", lambda t: C.split_duplicate_reviews(t["reviews"])[0], C.REJECT_DUPLICATE_REVIEWS_SQL),
     (
