@@ -41,7 +41,7 @@ PLANS = {
 }
 
 # Operators that run Python per row or per batch, or pair every row with every row.
-FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct")
+FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
 def physical_plan(df) -> str:
