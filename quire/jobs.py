@@ -346,6 +346,7 @@ def build_store_database(spark: SparkSession, folder: str, output: str | None =
 
 
 def _load(spark: SparkSession, folder: str, name: str, output: str | None) -> DataFrame:
+    """Validate the tables ``name`` refers to for their keys, then load and write ``name`` alone."""
     output = output or job_folder_for(spark, f"load_{name}", folder)
     return loading.load_one(spark, folder, output, name)
 

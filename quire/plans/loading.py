@@ -11,8 +11,9 @@ Every table goes through the same plan:
    rejected: the repeated keys are found with a partially aggregated
    ``groupBy`` and flagged by a join, which Spark broadcasts at run time when,
    as usual, the repeated keys are few;
-5. references are checked against the parents' *accepted* rows, already
-   written, by left joins on the key;
+5. references are checked against the parents' *accepted* keys (the
+   written parent tables in a full build, checkpointed key columns when one
+   table is loaded alone), by left joins on the key;
 6. reviews keep the lowest id per (buyer, book); promotions are numbered.
 
 The classified rows are checkpointed once, then split into the accepted table
@@ -35,6 +36,7 @@ from quire.operators.numbering import number_rows, verify_dense_key
 from quire.sources.schema import (
     DEFAULT_BOOK_ID,
     DEFAULT_RATING,
+    FOREIGN_KEYS,
     LOAD_ORDER,
     SPECS,
     ForeignKey,
@@ -339,10 +341,44 @@ def build_store_database(spark: SparkSession, input_folder: str, output: str) ->
     return load_counts(build_store(spark, input_folder, output))
 
 
+def referenced_column(parent: str) -> str:
+    """The column of ``parent`` that other tables refer to (its key)."""
+    return next(fk.parent_column for fk in FOREIGN_KEYS if fk.parent == parent)
+
+
+def accepted_keys(
+    spark: SparkSession, input_folder: str, tables: list[str]
+) -> dict[str, DataFrame]:
+    """The accepted key column of each of ``tables``, classified in dependency order.
+
+    A table's references are checked against its parents' keys from earlier
+    levels. Only the referenced key column of each table is kept, checkpointed
+    to the shared checkpoint folder, so ancestors of a single loaded table are
+    validated without writing their whole rows.
+    """
+    work_root(spark)
+    keys: dict[str, DataFrame] = {}
+    for level in dependency_levels(tables):
+
+        def classify_keys(name: str) -> DataFrame:
+            classified = classify(name, read_table(spark, input_folder, name), keys)
+            return accepted_rows(name, classified).select(referenced_column(name)).checkpoint()
+
+        with ThreadPoolExecutor(max_workers=len(level)) as pool:
+            keys.update(zip(level, pool.map(classify_keys, level)))
+    return keys
+
+
 def load_one(spark: SparkSession, input_folder: str, output: str, name: str) -> DataFrame:
-    """Load table ``name`` after the tables it refers to; return its accepted rows."""
-    results = build_store(spark, input_folder, output, tables=required_tables(name))
-    return results[name].accepted
+    """Load table ``name`` against the accepted keys of the tables it refers to.
+
+    The parents are validated with the same rules as in a full build, but only
+    ``name`` is written (with its part of the quarantine). Returns its
+    accepted rows.
+    """
+    parents = accepted_keys(spark, input_folder, [t for t in required_tables(name) if t != name])
+    raw = read_table(spark, input_folder, name)
+    return load_table(spark, name, raw, parents, output).accepted
 
 
 # ---------------------------------------------------------------- DuckDB statements

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
@@ -48,3 +49,15 @@ def test_rerun_replaces_output(spark, loaded, folder):
 
 def test_required_tables_in_dependency_order():
     assert L.required_tables("order_lines") == ["publishers", "buyers", "books", "book_orders", "order_lines"]
+
+
+@pytest.mark.parametrize("name", ["promotions", "order_lines"])
+def test_single_load_matches_full_build_and_writes_one_table(spark, loaded, folder, name):
+    _, results = loaded
+    out = tempfile.mkdtemp(prefix="run-")
+    alone = L.load_one(spark, folder, out, name)
+    assert sorted(alone.collect()) == sorted(results[name].accepted.collect())
+    assert sorted(os.listdir(out)) == sorted([name, "quarantine"])
+    assert [p for p in os.listdir(f"{out}/quarantine") if not p.startswith((".", "_"))] == [
+        f"table_name={name}"
+    ]
