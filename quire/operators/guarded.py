@@ -149,7 +149,19 @@ def apply_change_set(
         )
         keys = _key_cols(name)
         if keys and (assigned is None or set(keys) & assigned):
-            repeated = tables[name].groupBy(*keys).count().filter(F.col("count") > 1).select(*keys)
+            # Only the changed keys can clash: the candidate table is narrowed
+            # to them (a semi join, broadcast when the change is small) before
+            # counting, instead of grouping the whole table.
+            touched = rows.select(*keys).distinct()
+            repeated = (
+                tables[name]
+                .select(*keys)
+                .join(touched, keys, "left_semi")
+                .groupBy(*keys)
+                .count()
+                .filter(F.col("count") > 1)
+                .select(*keys)
+            )
             clash = rows.join(repeated, keys, "left_semi")
             violations.append(_violation(clash, name, "primary_key", F.lit(",".join(keys))))
         for fk in FOREIGN_KEYS:
