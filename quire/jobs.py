@@ -239,6 +239,11 @@ def publisher_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.publisher_sales_summary(open_tables(spark, folder))
 
 
+def author_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per folded author: books, units sold, sales, review count and truncated mean rating."""
+    return analytics.author_sales_summary(open_tables(spark, folder))
+
+
 def monthly_sales_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     """Units and sales per month and folded genre."""
     return analytics.monthly_sales_by_genre(open_tables(spark, folder))

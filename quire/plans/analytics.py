@@ -150,6 +150,77 @@ def publisher_sales_summary(t: Tables) -> DataFrame:
     )
 
 
+def author_sales_summary(t: Tables) -> DataFrame:
+    """Per folded author: their books, units sold, sales, reviews and mean rating.
+
+    A book counts for an author once per distinct (id, folded author) pair,
+    so a re-sent book row is not counted twice; books without an id or an
+    author are left out. Units and sales come from distinct order lines,
+    reviews are counted as given and the mean is the truncated integer mean of
+    their non-null ratings. Lines and reviews are aggregated per book first,
+    so a prolific author or a best seller is one row per book at the join.
+    """
+    per_book = units_and_sales_per_book(t["order_lines"])
+    reviews = t["reviews"].groupBy("book_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("rating").alias("rating_sum"),
+        F.count("rating").alias("rating_n"),
+    )
+    authors = (
+        t["books"]
+        .select(F.col("id").alias("book_id"), fold("author").alias("author"))
+        .filter(F.col("book_id").isNotNull() & F.col("author").isNotNull())
+        .distinct()
+    )
+    return (
+        authors.join(per_book, "book_id", "left")
+        .join(reviews, "book_id", "left")
+        .groupBy("author")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("book_count"),
+            F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units_sold"),
+            F.coalesce(F.sum("sales"), F.lit(0)).cast("bigint").alias("total_sales"),
+            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("review_count"),
+            F.sum("rating_sum").alias("rating_sum"),
+            F.sum("rating_n").alias("rating_n"),
+        )
+        .select(
+            "author",
+            "book_count",
+            "units_sold",
+            "total_sales",
+            "review_count",
+            truncated_int_mean("rating_sum", "rating_n").alias("average_rating"),
+        )
+    )
+
+
+AUTHOR_SALES_SUMMARY_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM order_lines),
+per_book AS (
+    SELECT book_id, SUM(quantity) AS units, SUM(subtotal) AS sales FROM lines GROUP BY book_id
+),
+rev AS (
+    SELECT book_id, COUNT(*) AS n, SUM(rating) AS rs, COUNT(rating) AS rn
+    FROM reviews GROUP BY book_id
+),
+authors AS (
+    SELECT DISTINCT id AS book_id, lower(rtrim(author, ' ')) AS author
+    FROM books WHERE id IS NOT NULL AND author IS NOT NULL
+)
+SELECT a.author,
+       CAST(COUNT(*) AS BIGINT) AS book_count,
+       CAST(COALESCE(SUM(pb.units), 0) AS BIGINT) AS units_sold,
+       CAST(COALESCE(SUM(pb.sales), 0) AS BIGINT) AS total_sales,
+       CAST(COALESCE(SUM(r.n), 0) AS BIGINT) AS review_count,
+       CAST(trunc(SUM(r.rs)::DOUBLE / NULLIF(SUM(r.rn), 0)) AS INTEGER) AS average_rating
+FROM authors a
+LEFT JOIN per_book pb ON pb.book_id = a.book_id
+LEFT JOIN rev r ON r.book_id = a.book_id
+GROUP BY a.author
+"""
+
+
 def units_and_sales_per_book(order_lines: DataFrame) -> DataFrame:
     """``book_id, units, sales`` over distinct lines (units: non-null quantities)."""
     return distinct_lines(order_lines).groupBy("book_id").agg(

@@ -15,6 +15,7 @@ CASES = [
     ("top_selling_books", A.top_selling_books, A.TOP_SELLING_BOOKS_SQL),
     ("buyer_activity_summary", A.buyer_activity_summary, A.BUYER_ACTIVITY_SUMMARY_SQL),
     ("publisher_sales_summary", A.publisher_sales_summary, A.PUBLISHER_SALES_SUMMARY_SQL),
+    ("author_sales_summary", A.author_sales_summary, A.AUTHOR_SALES_SUMMARY_SQL),
     ("monthly_sales_by_genre", A.monthly_sales_by_genre, A.MONTHLY_SALES_BY_GENRE_SQL),
     ("payment_reconciliation", A.payment_reconciliation, A.PAYMENT_RECONCILIATION_SQL),
     ("order_total_mismatch", A.order_total_mismatch, A.ORDER_TOTAL_MISMATCH_SQL),
@@ -122,3 +123,30 @@ def test_promotion_effect_window_edges(spark):
     }
     got = [tuple(r) for r in A.publisher_promotion_effect(t).collect()]
     assert got == [("acme press", 1, 2 + 4, 8 + 16, 8 + 16 - 6)]
+
+
+def test_author_summary_odd_rows(spark):
+    """Folded authors merge, a re-sent book row counts once, unsold books count with zeros."""
+    price = Decimal("9.99")
+    books = [
+        (1, "A", "Ann Lee ", "x", price, 1, "i1", "p"),
+        (1, "A", "Ann Lee ", "x", price, 1, "i1", "p"),  # a re-sent copy of a book row
+        (2, "B", "ann lee", "x", price, 1, "i2", "p"),
+        (3, "C", "Bo", "x", price, 1, "i3", "p"),
+        (4, "D", None, "x", price, 1, "i4", "p"),
+        (None, "E", "Bo", "x", price, 1, "i5", "p"),
+    ]
+    lines = [(10, 1, 1, 2, 20), (10, 1, 1, 2, 20), (11, 1, 2, None, 5), (12, 1, 4, 7, 70)]
+    reviews = [
+        (1, 1, 1, 5, "t", None),
+        (2, 2, 2, -4, "t", None),
+        (3, 3, 2, None, "t", None),
+        (4, 1, 3, None, "t", None),
+    ]
+    t = {
+        "books": spark.createDataFrame(books, RAW_DDL["books"]),
+        "order_lines": spark.createDataFrame(lines, RAW_DDL["order_lines"]),
+        "reviews": spark.createDataFrame(reviews, RAW_DDL["reviews"]),
+    }
+    got = sorted(tuple(r) for r in A.author_sales_summary(t).collect())
+    assert got == [("ann lee", 2, 2, 25, 3, 0), ("bo", 1, 0, 0, 1, None)]
