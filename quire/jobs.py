@@ -244,6 +244,11 @@ def author_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.author_sales_summary(open_tables(spark, folder))
 
 
+def preferred_genre_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per preferred genre of the profiles: those buyers' units, and the share in that genre."""
+    return analytics.preferred_genre_share(open_tables(spark, folder))
+
+
 def monthly_sales_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     """Units and sales per month and folded genre."""
     return analytics.monthly_sales_by_genre(open_tables(spark, folder))

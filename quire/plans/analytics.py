@@ -221,6 +221,117 @@ GROUP BY a.author
 """
 
 
+def preferred_genre_share(t: Tables) -> DataFrame:
+    """Per folded preferred genre of the buyer profiles: how much of what those buyers buy is in it.
+
+    A buyer counts once per distinct (buyer, folded preferred genre) pair.
+    Units are non-null quantities of distinct order lines, credited to the
+    buyer of each distinct (order id, buyer) pair; a line counts in a genre
+    when its book's folded genre is that genre. Returns the buyers, those with
+    any counted unit, their units, their units in the preferred genre and the
+    share (null when they bought no units in total).
+
+    Lines are summed per (order, book) and then per (buyer, book) before the
+    book join, so a huge order or a reseller buyer is one row per book.
+    """
+    orders = (
+        t["book_orders"]
+        .select(F.col("id").alias("order_id"), "buyer_id")
+        .filter(F.col("order_id").isNotNull() & F.col("buyer_id").isNotNull())
+        .distinct()
+    )
+    per_order_book = (
+        distinct_lines(t["order_lines"])
+        .filter(F.col("quantity").isNotNull())
+        .groupBy("order_id", "book_id")
+        .agg(F.sum("quantity").alias("units"))
+    )
+    per_buyer_book = (
+        per_order_book.join(orders, "order_id")
+        .groupBy("buyer_id", "book_id")
+        .agg(F.sum("units").alias("units"))
+    )
+    totals = per_buyer_book.groupBy("buyer_id").agg(F.sum("units").alias("units_total"))
+    genres = (
+        t["books"]
+        .select(F.col("id").alias("book_id"), fold("genre").alias("genre"))
+        .filter(F.col("book_id").isNotNull() & F.col("genre").isNotNull())
+        .distinct()
+    )
+    per_buyer_genre = (
+        per_buyer_book.join(genres, "book_id")
+        .groupBy("buyer_id", "genre")
+        .agg(F.sum("units").alias("units_in_genre"))
+    )
+    preferences = (
+        t["buyer_profiles"]
+        .select("buyer_id", fold("preferred_genre").alias("genre"))
+        .filter(F.col("buyer_id").isNotNull() & F.col("genre").isNotNull())
+        .distinct()
+    )
+    return (
+        preferences.join(totals, "buyer_id", "left")
+        .join(per_buyer_genre, ["buyer_id", "genre"], "left")
+        .groupBy(F.col("genre").alias("preferred_genre"))
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("buyers"),
+            F.count("units_total").cast("bigint").alias("buyers_ordering"),
+            F.coalesce(F.sum("units_total"), F.lit(0)).cast("bigint").alias("units_bought"),
+            F.coalesce(F.sum("units_in_genre"), F.lit(0)).cast("bigint").alias("units_in_preferred_genre"),
+        )
+        .withColumn(
+            "preferred_share",
+            F.when(
+                F.col("units_bought") != 0,
+                F.col("units_in_preferred_genre").cast("double") / F.col("units_bought").cast("double"),
+            ),
+        )
+    )
+
+
+PREFERRED_GENRE_SHARE_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM order_lines),
+ord AS (
+    SELECT DISTINCT id, buyer_id FROM book_orders WHERE id IS NOT NULL AND buyer_id IS NOT NULL
+),
+bb AS (
+    SELECT o.buyer_id, l.book_id, SUM(l.quantity) AS units
+    FROM lines l JOIN ord o ON l.order_id = o.id
+    WHERE l.quantity IS NOT NULL
+    GROUP BY o.buyer_id, l.book_id
+),
+tot AS (SELECT buyer_id, SUM(units) AS units FROM bb GROUP BY buyer_id),
+bg AS (
+    SELECT DISTINCT id, lower(rtrim(genre, ' ')) AS genre
+    FROM books WHERE id IS NOT NULL AND genre IS NOT NULL
+),
+gu AS (
+    SELECT bb.buyer_id, bg.genre, SUM(bb.units) AS units
+    FROM bb JOIN bg ON bg.id = bb.book_id GROUP BY bb.buyer_id, bg.genre
+),
+pref AS (
+    SELECT DISTINCT buyer_id, lower(rtrim(preferred_genre, ' ')) AS genre
+    FROM buyer_profiles WHERE buyer_id IS NOT NULL AND preferred_genre IS NOT NULL
+),
+agg AS (
+    SELECT p.genre AS preferred_genre,
+           CAST(COUNT(*) AS BIGINT) AS buyers,
+           CAST(COUNT(t.units) AS BIGINT) AS buyers_ordering,
+           CAST(COALESCE(SUM(t.units), 0) AS BIGINT) AS units_bought,
+           CAST(COALESCE(SUM(g.units), 0) AS BIGINT) AS units_in_preferred_genre
+    FROM pref p
+    LEFT JOIN tot t ON t.buyer_id = p.buyer_id
+    LEFT JOIN gu g ON g.buyer_id = p.buyer_id AND g.genre = p.genre
+    GROUP BY p.genre
+)
+SELECT *,
+       CASE WHEN units_bought <> 0
+            THEN CAST(units_in_preferred_genre AS DOUBLE) / CAST(units_bought AS DOUBLE) END
+           AS preferred_share
+FROM agg
+"""
+
+
 def units_and_sales_per_book(order_lines: DataFrame) -> DataFrame:
     """``book_id, units, sales`` over distinct lines (units: non-null quantities)."""
     return distinct_lines(order_lines).groupBy("book_id").agg(

@@ -16,6 +16,7 @@ CASES = [
     ("buyer_activity_summary", A.buyer_activity_summary, A.BUYER_ACTIVITY_SUMMARY_SQL),
     ("publisher_sales_summary", A.publisher_sales_summary, A.PUBLISHER_SALES_SUMMARY_SQL),
     ("author_sales_summary", A.author_sales_summary, A.AUTHOR_SALES_SUMMARY_SQL),
+    ("preferred_genre_share", A.preferred_genre_share, A.PREFERRED_GENRE_SHARE_SQL),
     ("monthly_sales_by_genre", A.monthly_sales_by_genre, A.MONTHLY_SALES_BY_GENRE_SQL),
     ("payment_reconciliation", A.payment_reconciliation, A.PAYMENT_RECONCILIATION_SQL),
     ("order_total_mismatch", A.order_total_mismatch, A.ORDER_TOTAL_MISMATCH_SQL),
@@ -150,3 +151,41 @@ def test_author_summary_odd_rows(spark):
     }
     got = sorted(tuple(r) for r in A.author_sales_summary(t).collect())
     assert got == [("ann lee", 2, 2, 25, 3, 0), ("bo", 1, 0, 0, 1, None)]
+
+
+def test_preferred_genre_share_odd_rows(spark):
+    """Repeated profiles and orders count once; folded genres match; unknown books count in totals only."""
+    price = Decimal("9.99")
+    books = [
+        (1, "A", "a", "Fantasy ", price, 1, "i1", "p"),
+        (2, "B", "b", "crime", price, 1, "i2", "p"),
+    ]
+    when = datetime(2024, 1, 1)
+    orders = [
+        (10, 7, when, Decimal(1), "Delivered"),
+        (10, 7, when, Decimal(1), "Delivered"),  # a re-sent copy of an order
+        (11, 8, when, Decimal(1), "Delivered"),
+    ]
+    lines = [
+        (1, 10, 1, 3, 3),
+        (2, 10, 1, 2, 2),
+        (3, 10, 2, 5, 5),
+        (4, 10, 99, 10, 10),  # a book not in the catalogue
+        (5, 11, 2, None, 1),
+        (5, 11, 2, None, 1),
+    ]
+    profiles = [
+        (7, None, "F", "fantasy", 0),
+        (7, None, "F", "Fantasy ", 0),  # the same preference, spelled differently
+        (8, None, "M", "Crime", 0),
+        (9, None, "M", "crime", 0),
+        (None, None, "M", "crime", 0),
+    ]
+    t = {
+        "books": spark.createDataFrame(books, RAW_DDL["books"]),
+        "book_orders": spark.createDataFrame(orders, RAW_DDL["book_orders"]),
+        "order_lines": spark.createDataFrame(lines, RAW_DDL["order_lines"]),
+        "buyer_profiles": spark.createDataFrame(profiles, RAW_DDL["buyer_profiles"]),
+    }
+    got = sorted(tuple(r) for r in A.preferred_genre_share(t).collect())
+    assert got == [("crime", 2, 0, 0, 0, None), ("fantasy", 1, 1, 20, 5, 0.25)]
