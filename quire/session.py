@@ -26,8 +26,27 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
+def shuffle_partitions_for(
+    shuffle_bytes: int, cores: int, partition_bytes: int = 256 * 1024**2
+) -> int:
+    """A shuffle partition count for a job that shuffles about ``shuffle_bytes``.
+
+    Each partition should hold about ``partition_bytes`` of shuffled data (it
+    then sorts and aggregates in executor memory without spilling), and every
+    core needs work: ``max(2 * cores, ceil(shuffle_bytes / partition_bytes))``.
+    AQE only coalesces partitions (and splits skewed ones), so the count set
+    is the upper bound it starts from. For example a job that shuffles 20 TB
+    of pruned columns on 8,000 cores starts from about 80,000 partitions.
+    """
+    return max(2 * cores, -(-shuffle_bytes // partition_bytes))
+
+
 def apply_recommended(spark: SparkSession, shuffle_partitions: int | None = None) -> SparkSession:
-    """Apply :data:`RECOMMENDED_CONF` (and optionally the shuffle partition count)."""
+    """Apply :data:`RECOMMENDED_CONF` (and optionally the shuffle partition count).
+
+    Without ``shuffle_partitions`` the session's own setting stays (see
+    :func:`shuffle_partitions_for` for choosing one).
+    """
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
     if shuffle_partitions:

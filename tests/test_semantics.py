@@ -1,4 +1,4 @@
-"""Column helpers against exact Python arithmetic and string handling."""
+"""Column helpers against exact Python arithmetic and string handling; session sizing."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quire.functions.numeric import truncated_decimal_mean, truncated_int_mean
 from quire.functions.text import fold, fold_literal, text_length
+from quire.session import shuffle_partitions_for
 
 
 def exact_truncated(total: int, count: int, scale: int = 6) -> decimal.Decimal:
@@ -57,3 +58,11 @@ def test_fold_and_length_match_python(spark, values):
     for v, row in zip(values, got):
         assert row.f == fold_literal(v)
         assert row.n == len(v.rstrip(" "))
+
+
+def test_shuffle_partitions_grow_with_the_shuffle_and_cover_the_cores():
+    mib = 1024**2
+    assert shuffle_partitions_for(0, cores=8) == 16
+    assert shuffle_partitions_for(256 * mib * 1000, cores=8) == 1000
+    assert shuffle_partitions_for(256 * mib * 1000 + 1, cores=8) == 1001
+    assert shuffle_partitions_for(20 * 1024**4, cores=8000) == 81920
