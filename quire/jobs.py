@@ -249,6 +249,11 @@ def preferred_genre_share(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.preferred_genre_share(open_tables(spark, folder))
 
 
+def payment_methods_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments, amount and distinct orders paid per month and folded payment method."""
+    return analytics.payment_methods_by_month(open_tables(spark, folder))
+
+
 def monthly_sales_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     """Units and sales per month and folded genre."""
     return analytics.monthly_sales_by_genre(open_tables(spark, folder))

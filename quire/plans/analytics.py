@@ -332,6 +332,42 @@ FROM agg
 """
 
 
+def payment_methods_by_month(t: Tables) -> DataFrame:
+    """Payments per calendar month of payment_date and folded payment method.
+
+    Payments are counted as given (as in the payment method report); those
+    without a date are left out and a missing method is its own group.
+    Returns the number of payments, the amount paid and the distinct orders
+    paid. The distinct count runs as a second aggregation level on (month,
+    method, order), so one order with many payments collapses map-side.
+    """
+    return (
+        t["payments"]
+        .filter(F.col("payment_date").isNotNull())
+        .groupBy(
+            F.trunc("payment_date", "month").alias("month"),
+            fold("payment_method").alias("payment_method"),
+        )
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("payment_count"),
+            F.sum("payment_amount").cast("bigint").alias("amount_paid"),
+            F.count_distinct("order_id").cast("bigint").alias("orders_paid"),
+        )
+    )
+
+
+PAYMENT_METHODS_BY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', payment_date) AS DATE) AS month,
+       lower(rtrim(payment_method, ' ')) AS payment_method,
+       CAST(COUNT(*) AS BIGINT) AS payment_count,
+       CAST(SUM(payment_amount) AS BIGINT) AS amount_paid,
+       CAST(COUNT(DISTINCT order_id) AS BIGINT) AS orders_paid
+FROM payments
+WHERE payment_date IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
 def units_and_sales_per_book(order_lines: DataFrame) -> DataFrame:
     """``book_id, units, sales`` over distinct lines (units: non-null quantities)."""
     return distinct_lines(order_lines).groupBy("book_id").agg(

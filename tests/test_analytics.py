@@ -17,6 +17,7 @@ CASES = [
     ("publisher_sales_summary", A.publisher_sales_summary, A.PUBLISHER_SALES_SUMMARY_SQL),
     ("author_sales_summary", A.author_sales_summary, A.AUTHOR_SALES_SUMMARY_SQL),
     ("preferred_genre_share", A.preferred_genre_share, A.PREFERRED_GENRE_SHARE_SQL),
+    ("payment_methods_by_month", A.payment_methods_by_month, A.PAYMENT_METHODS_BY_MONTH_SQL),
     ("monthly_sales_by_genre", A.monthly_sales_by_genre, A.MONTHLY_SALES_BY_GENRE_SQL),
     ("payment_reconciliation", A.payment_reconciliation, A.PAYMENT_RECONCILIATION_SQL),
     ("order_total_mismatch", A.order_total_mismatch, A.ORDER_TOTAL_MISMATCH_SQL),

@@ -28,7 +28,8 @@ PLANS = {
             "top_selling_books buyer_activity_summary publisher_sales_summary "
             "monthly_sales_by_genre payment_reconciliation order_total_mismatch "
             "approx_daily_sales_summary approx_top_selling_books reviews_by_month_and_genre buyer_cohort_retention "
-            "publisher_promotion_effect author_sales_summary preferred_genre_share"
+            "publisher_promotion_effect author_sales_summary preferred_genre_share "
+            "payment_methods_by_month"
         ).split()
     },
     **{
