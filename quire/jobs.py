@@ -249,6 +249,11 @@ def preferred_genre_share(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.preferred_genre_share(open_tables(spark, folder))
 
 
+def buyer_genre_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per buyer: the genre with most of their units, its units, all units, and if it is preferred."""
+    return analytics.buyer_genre_affinity(open_tables(spark, folder))
+
+
 def payment_methods_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Payments, amount and distinct orders paid per month and folded payment method."""
     return analytics.payment_methods_by_month(open_tables(spark, folder))

@@ -221,18 +221,12 @@ GROUP BY a.author
 """
 
 
-def preferred_genre_share(t: Tables) -> DataFrame:
-    """Per folded preferred genre of the buyer profiles: how much of what those buyers buy is in it.
-
-    A buyer counts once per distinct (buyer, folded preferred genre) pair.
-    Units are non-null quantities of distinct order lines, credited to the
-    buyer of each distinct (order id, buyer) pair; a line counts in a genre
-    when its book's folded genre is that genre. Returns the buyers, those with
-    any counted unit, their units, their units in the preferred genre and the
-    share (null when they bought no units in total).
+def units_per_buyer_book(t: Tables) -> DataFrame:
+    """``buyer_id, book_id, units``: non-null quantities of distinct lines per buyer and book.
 
-    Lines are summed per (order, book) and then per (buyer, book) before the
-    book join, so a huge order or a reseller buyer is one row per book.
+    Each distinct (order id, buyer) pair credits the order's lines to that
+    buyer. Lines are summed per (order, book) before the order join, so a
+    huge order is one row per book, and then per (buyer, book).
     """
     orders = (
         t["book_orders"]
@@ -246,31 +240,53 @@ def preferred_genre_share(t: Tables) -> DataFrame:
         .groupBy("order_id", "book_id")
         .agg(F.sum("quantity").alias("units"))
     )
-    per_buyer_book = (
+    return (
         per_order_book.join(orders, "order_id")
         .groupBy("buyer_id", "book_id")
         .agg(F.sum("units").alias("units"))
     )
-    totals = per_buyer_book.groupBy("buyer_id").agg(F.sum("units").alias("units_total"))
-    genres = (
+
+
+def book_genres(t: Tables) -> DataFrame:
+    """Distinct ``book_id, genre`` (folded) pairs of the books with an id and a genre."""
+    return (
         t["books"]
         .select(F.col("id").alias("book_id"), fold("genre").alias("genre"))
         .filter(F.col("book_id").isNotNull() & F.col("genre").isNotNull())
         .distinct()
     )
-    per_buyer_genre = (
-        per_buyer_book.join(genres, "book_id")
-        .groupBy("buyer_id", "genre")
-        .agg(F.sum("units").alias("units_in_genre"))
-    )
-    preferences = (
+
+
+def preferred_genres(t: Tables) -> DataFrame:
+    """Distinct ``buyer_id, genre`` (folded preferred genre) pairs of the buyer profiles."""
+    return (
         t["buyer_profiles"]
         .select("buyer_id", fold("preferred_genre").alias("genre"))
         .filter(F.col("buyer_id").isNotNull() & F.col("genre").isNotNull())
         .distinct()
     )
+
+
+def preferred_genre_share(t: Tables) -> DataFrame:
+    """Per folded preferred genre of the buyer profiles: how much of what those buyers buy is in it.
+
+    A buyer counts once per distinct (buyer, folded preferred genre) pair.
+    Units are those of :func:`units_per_buyer_book`; a line counts in a genre
+    when its book's folded genre is that genre. Returns the buyers, those with
+    any counted unit, their units, their units in the preferred genre and the
+    share (null when they bought no units in total). Units are summed per
+    (buyer, book) before the book join, so a reseller buyer is one row per book.
+    """
+    per_buyer_book = units_per_buyer_book(t)
+    totals = per_buyer_book.groupBy("buyer_id").agg(F.sum("units").alias("units_total"))
+    per_buyer_genre = (
+        per_buyer_book.join(book_genres(t), "book_id")
+        .groupBy("buyer_id", "genre")
+        .agg(F.sum("units").alias("units_in_genre"))
+    )
     return (
-        preferences.join(totals, "buyer_id", "left")
+        preferred_genres(t)
+        .join(totals, "buyer_id", "left")
         .join(per_buyer_genre, ["buyer_id", "genre"], "left")
         .groupBy(F.col("genre").alias("preferred_genre"))
         .agg(
@@ -332,6 +348,95 @@ FROM agg
 """
 
 
+def buyer_genre_affinity(t: Tables) -> DataFrame:
+    """Per buyer: the folded genre holding most of their units, against their stated preference.
+
+    Units are those of :func:`units_per_buyer_book`, on books with a known
+    genre; the top genre is the one with the most units, ties going to the
+    first genre name. Returns the top genre and its units, all the buyer's
+    units (any book) and whether a profile of the buyer prefers the top genre
+    (null when the buyer has no profile with a genre). Buyers with no unit in
+    a known genre are left out.
+
+    The top genre is a ``min`` over (negated units, genre) per buyer, an
+    aggregate that Spark partially aggregates, rather than a ranking window.
+    """
+    per_buyer_book = units_per_buyer_book(t)
+    totals = per_buyer_book.groupBy("buyer_id").agg(F.sum("units").alias("units_bought"))
+    top = (
+        per_buyer_book.join(book_genres(t), "book_id")
+        .groupBy("buyer_id", "genre")
+        .agg(F.sum("units").alias("units"))
+        .groupBy("buyer_id")
+        .agg(F.min(F.struct((-F.col("units")).alias("neg"), F.col("genre"))).alias("_top"))
+        .select(
+            "buyer_id",
+            F.col("_top.genre").alias("top_genre"),
+            (-F.col("_top.neg")).alias("top_genre_units"),
+        )
+    )
+    preferences = preferred_genres(t)
+    profiled = preferences.select("buyer_id").distinct().withColumn("_profiled", F.lit(True))
+    matched = preferences.select(
+        "buyer_id", F.col("genre").alias("top_genre"), F.lit(True).alias("_matched")
+    )
+    return (
+        top.join(totals, "buyer_id")
+        .join(profiled, "buyer_id", "left")
+        .join(matched, ["buyer_id", "top_genre"], "left")
+        .select(
+            "buyer_id",
+            "top_genre",
+            F.col("top_genre_units").cast("bigint").alias("top_genre_units"),
+            F.col("units_bought").cast("bigint").alias("units_bought"),
+            F.when(F.col("_profiled").isNotNull(), F.col("_matched").isNotNull()).alias(
+                "prefers_top_genre"
+            ),
+        )
+    )
+
+
+BUYER_GENRE_AFFINITY_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM order_lines),
+ord AS (
+    SELECT DISTINCT id, buyer_id FROM book_orders WHERE id IS NOT NULL AND buyer_id IS NOT NULL
+),
+bb AS (
+    SELECT o.buyer_id, l.book_id, SUM(l.quantity) AS units
+    FROM lines l JOIN ord o ON l.order_id = o.id
+    WHERE l.quantity IS NOT NULL
+    GROUP BY o.buyer_id, l.book_id
+),
+tot AS (SELECT buyer_id, SUM(units) AS units FROM bb GROUP BY buyer_id),
+bg AS (
+    SELECT DISTINCT id, lower(rtrim(genre, ' ')) AS genre
+    FROM books WHERE id IS NOT NULL AND genre IS NOT NULL
+),
+gu AS (
+    SELECT bb.buyer_id, bg.genre, SUM(bb.units) AS units
+    FROM bb JOIN bg ON bg.id = bb.book_id GROUP BY bb.buyer_id, bg.genre
+),
+ranked AS (
+    SELECT buyer_id, genre, units,
+           row_number() OVER (PARTITION BY buyer_id ORDER BY units DESC, genre) AS rn
+    FROM gu
+),
+pref AS (
+    SELECT DISTINCT buyer_id, lower(rtrim(preferred_genre, ' ')) AS genre
+    FROM buyer_profiles WHERE buyer_id IS NOT NULL AND preferred_genre IS NOT NULL
+)
+SELECT r.buyer_id,
+       r.genre AS top_genre,
+       CAST(r.units AS BIGINT) AS top_genre_units,
+       CAST(t.units AS BIGINT) AS units_bought,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM pref p0 WHERE p0.buyer_id = r.buyer_id) THEN NULL
+            ELSE EXISTS (SELECT 1 FROM pref p WHERE p.buyer_id = r.buyer_id AND p.genre = r.genre)
+       END AS prefers_top_genre
+FROM ranked r JOIN tot t ON t.buyer_id = r.buyer_id
+WHERE r.rn = 1
+"""
+
+
 def payment_methods_by_month(t: Tables) -> DataFrame:
     """Payments per calendar month of payment_date and folded payment method.
 

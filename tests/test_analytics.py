@@ -18,6 +18,7 @@ CASES = [
     ("author_sales_summary", A.author_sales_summary, A.AUTHOR_SALES_SUMMARY_SQL),
     ("preferred_genre_share", A.preferred_genre_share, A.PREFERRED_GENRE_SHARE_SQL),
     ("payment_methods_by_month", A.payment_methods_by_month, A.PAYMENT_METHODS_BY_MONTH_SQL),
+    ("buyer_genre_affinity", A.buyer_genre_affinity, A.BUYER_GENRE_AFFINITY_SQL),
     ("monthly_sales_by_genre", A.monthly_sales_by_genre, A.MONTHLY_SALES_BY_GENRE_SQL),
     ("payment_reconciliation", A.payment_reconciliation, A.PAYMENT_RECONCILIATION_SQL),
     ("order_total_mismatch", A.order_total_mismatch, A.ORDER_TOTAL_MISMATCH_SQL),
@@ -190,3 +191,33 @@ def test_preferred_genre_share_odd_rows(spark):
     }
     got = sorted(tuple(r) for r in A.preferred_genre_share(t).collect())
     assert got == [("crime", 2, 0, 0, 0, None), ("fantasy", 1, 1, 20, 5, 0.25)]
+
+
+def test_buyer_genre_affinity_ties_and_missing_profiles(spark):
+    """Ties go to the first genre name; no profile gives null; unknown books count only in the total."""
+    price = Decimal("9.99")
+    books = [
+        (1, "A", "a", "Mystery", price, 1, "i1", "p"),
+        (2, "B", "b", "crime ", price, 1, "i2", "p"),
+        (3, "C", "c", "Crime", price, 1, "i3", "p"),
+    ]
+    when = datetime(2024, 1, 1)
+    orders = [(10, 7, when, Decimal(1), "Delivered"), (11, 8, when, Decimal(1), "Delivered"),
+              (12, 9, when, Decimal(1), "Delivered")]
+    lines = [
+        (1, 10, 1, 4, 4),
+        (2, 10, 2, 1, 1),
+        (3, 10, 3, 3, 3),  # crime: 1 + 3 ties with mystery: 4
+        (4, 10, 99, 6, 6),  # a book not in the catalogue
+        (5, 11, 1, 2, 2),
+        (6, 12, 99, 1, 1),
+    ]
+    profiles = [(7, None, "F", "Mystery", 0), (7, None, "F", "Crime", 0), (9, None, "M", "Crime", 0)]
+    t = {
+        "books": spark.createDataFrame(books, RAW_DDL["books"]),
+        "book_orders": spark.createDataFrame(orders, RAW_DDL["book_orders"]),
+        "order_lines": spark.createDataFrame(lines, RAW_DDL["order_lines"]),
+        "buyer_profiles": spark.createDataFrame(profiles, RAW_DDL["buyer_profiles"]),
+    }
+    got = sorted(tuple(r) for r in A.buyer_genre_affinity(t).collect())
+    assert got == [(7, "crime", 4, 14, True), (8, "mystery", 2, 2, None)]
