@@ -254,6 +254,11 @@ def buyer_genre_affinity(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.buyer_genre_affinity(open_tables(spark, folder))
 
 
+def review_sales_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per book: days from first order to first review, and units sold before the first review."""
+    return analytics.review_sales_lag(open_tables(spark, folder))
+
+
 def payment_methods_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Payments, amount and distinct orders paid per month and folded payment method."""
     return analytics.payment_methods_by_month(open_tables(spark, folder))

@@ -437,6 +437,80 @@ WHERE r.rn = 1
 """
 
 
+def review_sales_lag(t: Tables) -> DataFrame:
+    """Per book: days from its first order to its first review, and the units sold before it.
+
+    Orders count by the day of their order_date (distinct (order id, date)
+    pairs with a date); lines are distinct lines. The first order day is the
+    earliest day of any line of the book; the first review day the earliest
+    review_date. Units before the first review are the non-null quantities of
+    lines ordered on earlier days. Only books with both a dated order line and
+    a dated review are listed; the lag is negative when a review came first.
+
+    Lines are summed per (book, order day) before anything else, so a best
+    seller is one row per day when it meets its first review date.
+    """
+    orders = (
+        t["book_orders"]
+        .select(F.col("id").alias("order_id"), F.to_date("order_date").alias("day"))
+        .filter(F.col("order_id").isNotNull() & F.col("day").isNotNull())
+        .distinct()
+    )
+    per_book_day = (
+        distinct_lines(t["order_lines"])
+        .join(orders, "order_id")
+        .groupBy("book_id", "day")
+        .agg(F.sum("quantity").alias("units"))
+    )
+    first_review = (
+        t["reviews"]
+        .filter(F.col("review_date").isNotNull())
+        .groupBy("book_id")
+        .agg(F.min("review_date").alias("first_review_date"))
+    )
+    return (
+        per_book_day.join(first_review, "book_id")
+        .groupBy("book_id", "first_review_date")
+        .agg(
+            F.min("day").alias("first_order_date"),
+            F.sum(F.when(F.col("day") < F.col("first_review_date"), F.col("units"))).alias("before"),
+        )
+        .select(
+            "book_id",
+            "first_order_date",
+            "first_review_date",
+            F.datediff("first_review_date", "first_order_date").alias("lag_days"),
+            F.coalesce(F.col("before"), F.lit(0)).cast("bigint").alias("units_before_first_review"),
+        )
+    )
+
+
+REVIEW_SALES_LAG_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM order_lines),
+ord AS (
+    SELECT DISTINCT id, CAST(order_date AS DATE) AS day
+    FROM book_orders WHERE id IS NOT NULL AND order_date IS NOT NULL
+),
+bd AS (
+    SELECT l.book_id, o.day, SUM(l.quantity) AS units
+    FROM lines l JOIN ord o ON l.order_id = o.id
+    GROUP BY l.book_id, o.day
+),
+fr AS (
+    SELECT book_id, MIN(review_date) AS first_review_date
+    FROM reviews WHERE review_date IS NOT NULL GROUP BY book_id
+)
+SELECT bd.book_id,
+       MIN(bd.day) AS first_order_date,
+       fr.first_review_date,
+       CAST(date_diff('day', MIN(bd.day), fr.first_review_date) AS INTEGER) AS lag_days,
+       CAST(COALESCE(SUM(CASE WHEN bd.day < fr.first_review_date THEN bd.units END), 0) AS BIGINT)
+           AS units_before_first_review
+FROM bd JOIN fr ON fr.book_id = bd.book_id
+GROUP BY bd.book_id, fr.first_review_date
+"""
+
+
 def payment_methods_by_month(t: Tables) -> DataFrame:
     """Payments per calendar month of payment_date and folded payment method.
 

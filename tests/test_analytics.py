@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -19,6 +19,7 @@ CASES = [
     ("preferred_genre_share", A.preferred_genre_share, A.PREFERRED_GENRE_SHARE_SQL),
     ("payment_methods_by_month", A.payment_methods_by_month, A.PAYMENT_METHODS_BY_MONTH_SQL),
     ("buyer_genre_affinity", A.buyer_genre_affinity, A.BUYER_GENRE_AFFINITY_SQL),
+    ("review_sales_lag", A.review_sales_lag, A.REVIEW_SALES_LAG_SQL),
     ("monthly_sales_by_genre", A.monthly_sales_by_genre, A.MONTHLY_SALES_BY_GENRE_SQL),
     ("payment_reconciliation", A.payment_reconciliation, A.PAYMENT_RECONCILIATION_SQL),
     ("order_total_mismatch", A.order_total_mismatch, A.ORDER_TOTAL_MISMATCH_SQL),
@@ -221,3 +222,35 @@ def test_buyer_genre_affinity_ties_and_missing_profiles(spark):
     }
     got = sorted(tuple(r) for r in A.buyer_genre_affinity(t).collect())
     assert got == [(7, "crime", 4, 14, True), (8, "mystery", 2, 2, None)]
+
+
+def test_review_sales_lag_edges(spark):
+    """Units on the review's own day are not before it; a review before any order gives a negative lag."""
+    def order(i: int, day: int) -> tuple:
+        return (i, 1, datetime(2024, 1, 1, 18) + timedelta(days=day), Decimal(1), "Delivered")
+
+    orders = [order(1, 0), order(2, 5), order(3, 9), (4, 1, None, Decimal(1), "Delivered")]
+    lines = [
+        (1, 1, 5, 2, 2),
+        (1, 1, 5, 2, 2),  # a re-sent copy of a line
+        (2, 2, 5, None, 1),
+        (3, 3, 5, 7, 7),
+        (4, 4, 5, 100, 100),
+        (5, 2, 6, 1, 1),
+    ]
+    reviews = [
+        (1, 1, 5, 3, "t", date(2024, 1, 10)),
+        (2, 1, 5, 3, "t", None),
+        (3, 1, 6, 3, "t", date(2024, 1, 2)),
+        (4, 1, 7, 3, "t", date(2024, 1, 2)),  # a book never ordered
+    ]
+    t = {
+        "book_orders": spark.createDataFrame(orders, RAW_DDL["book_orders"]),
+        "order_lines": spark.createDataFrame(lines, RAW_DDL["order_lines"]),
+        "reviews": spark.createDataFrame(reviews, RAW_DDL["reviews"]),
+    }
+    got = sorted(tuple(r) for r in A.review_sales_lag(t).collect())
+    assert got == [
+        (5, date(2024, 1, 1), date(2024, 1, 10), 9, 2),
+        (6, date(2024, 1, 6), date(2024, 1, 2), -4, 0),
+    ]

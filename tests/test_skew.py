@@ -74,6 +74,7 @@ CASES = [
     ("author_sales_summary", A.author_sales_summary, A.AUTHOR_SALES_SUMMARY_SQL),
     ("preferred_genre_share", A.preferred_genre_share, A.PREFERRED_GENRE_SHARE_SQL),
     ("buyer_genre_affinity", A.buyer_genre_affinity, A.BUYER_GENRE_AFFINITY_SQL),
+    ("review_sales_lag", A.review_sales_lag, A.REVIEW_SALES_LAG_SQL),
     ("buyer_activity_summary", A.buyer_activity_summary, A.BUYER_ACTIVITY_SUMMARY_SQL),
     ("top_selling_books", A.top_selling_books, A.TOP_SELLING_BOOKS_SQL),
     ("publisher_promotion_effect", A.publisher_promotion_effect, A.PUBLISHER_PROMOTION_EFFECT_SQL),
