@@ -259,6 +259,11 @@ def review_sales_lag(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.review_sales_lag(open_tables(spark, folder))
 
 
+def sales_by_edition_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Units, sales, lines and books by the age of the book's latest edition at the order's year."""
+    return analytics.sales_by_edition_age(open_tables(spark, folder))
+
+
 def payment_methods_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Payments, amount and distinct orders paid per month and folded payment method."""
     return analytics.payment_methods_by_month(open_tables(spark, folder))

@@ -511,6 +511,93 @@ GROUP BY bd.book_id, fr.first_review_date
 """
 
 
+def sales_by_edition_age(t: Tables) -> DataFrame:
+    """Units and sales by the age, in years, of the book's latest edition at the order's year.
+
+    Each distinct line is dated by its order's year (distinct (order id,
+    year) pairs with a date). The edition in force is the book's latest
+    published_year not after that year; the age is the difference. Lines of
+    books with no edition by then fall in the null age. Returns units, sales,
+    lines and distinct books per age.
+
+    This is an as-of match. Lines are summed per (book, order year) and
+    editions collapsed to distinct (book, year) pairs first, so the
+    non-equi join pairs at most (order years x edition years) rows per book,
+    however many lines or editions a single book has.
+    """
+    orders = (
+        t["book_orders"]
+        .select(F.col("id").alias("order_id"), F.year("order_date").alias("year"))
+        .filter(F.col("order_id").isNotNull() & F.col("year").isNotNull())
+        .distinct()
+    )
+    per_book_year = (
+        distinct_lines(t["order_lines"])
+        .join(orders, "order_id")
+        .groupBy("book_id", "year")
+        .agg(
+            F.sum("quantity").alias("units"),
+            F.sum("subtotal").alias("sales"),
+            F.count(F.lit(1)).alias("lines"),
+        )
+    )
+    edition_years = (
+        t["editions"]
+        .select(F.col("book_id").alias("e_book"), "published_year")
+        .filter(F.col("e_book").isNotNull() & F.col("published_year").isNotNull())
+        .distinct()
+    )
+    keys = per_book_year.select("book_id", "year")
+    latest = (
+        keys.join(
+            edition_years,
+            (F.col("book_id") == F.col("e_book")) & (F.col("published_year") <= F.col("year")),
+        )
+        .groupBy("book_id", "year")
+        .agg(F.max("published_year").alias("latest"))
+    )
+    return (
+        per_book_year.join(latest, ["book_id", "year"], "left")
+        .groupBy((F.col("year") - F.col("latest")).cast("int").alias("edition_age_years"))
+        .agg(
+            F.sum("units").cast("bigint").alias("units"),
+            F.sum("sales").cast("bigint").alias("sales"),
+            F.sum("lines").cast("bigint").alias("line_count"),
+            F.count_distinct("book_id").cast("bigint").alias("books"),
+        )
+    )
+
+
+SALES_BY_EDITION_AGE_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM order_lines),
+ord AS (
+    SELECT DISTINCT id, year(order_date) AS yr
+    FROM book_orders WHERE id IS NOT NULL AND order_date IS NOT NULL
+),
+book_year AS (
+    SELECT l.book_id, o.yr, SUM(l.quantity) AS units, SUM(l.subtotal) AS sales, COUNT(*) AS n
+    FROM lines l JOIN ord o ON l.order_id = o.id
+    GROUP BY l.book_id, o.yr
+),
+ey AS (
+    SELECT DISTINCT book_id, published_year FROM editions
+    WHERE book_id IS NOT NULL AND published_year IS NOT NULL
+),
+lt AS (
+    SELECT b.book_id, b.yr, MAX(e.published_year) AS latest
+    FROM book_year b JOIN ey e ON e.book_id = b.book_id AND e.published_year <= b.yr
+    GROUP BY b.book_id, b.yr
+)
+SELECT CAST(b.yr - lt.latest AS INTEGER) AS edition_age_years,
+       CAST(SUM(b.units) AS BIGINT) AS units,
+       CAST(SUM(b.sales) AS BIGINT) AS sales,
+       CAST(SUM(b.n) AS BIGINT) AS line_count,
+       CAST(COUNT(DISTINCT b.book_id) AS BIGINT) AS books
+FROM book_year b LEFT JOIN lt ON lt.book_id = b.book_id AND lt.yr = b.yr
+GROUP BY 1
+"""
+
+
 def payment_methods_by_month(t: Tables) -> DataFrame:
     """Payments per calendar month of payment_date and folded payment method.
 

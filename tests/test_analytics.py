@@ -20,6 +20,7 @@ CASES = [
     ("payment_methods_by_month", A.payment_methods_by_month, A.PAYMENT_METHODS_BY_MONTH_SQL),
     ("buyer_genre_affinity", A.buyer_genre_affinity, A.BUYER_GENRE_AFFINITY_SQL),
     ("review_sales_lag", A.review_sales_lag, A.REVIEW_SALES_LAG_SQL),
+    ("sales_by_edition_age", A.sales_by_edition_age, A.SALES_BY_EDITION_AGE_SQL),
     ("monthly_sales_by_genre", A.monthly_sales_by_genre, A.MONTHLY_SALES_BY_GENRE_SQL),
     ("payment_reconciliation", A.payment_reconciliation, A.PAYMENT_RECONCILIATION_SQL),
     ("order_total_mismatch", A.order_total_mismatch, A.ORDER_TOTAL_MISMATCH_SQL),
@@ -254,3 +255,20 @@ def test_review_sales_lag_edges(spark):
         (5, date(2024, 1, 1), date(2024, 1, 10), 9, 2),
         (6, date(2024, 1, 6), date(2024, 1, 2), -4, 0),
     ]
+
+
+def test_sales_by_edition_age_takes_the_latest_edition_by_the_order_year(spark):
+    """An edition of the order's own year is in force (age 0); later editions are not; no edition gives null."""
+    def order(i: int, year: int) -> tuple:
+        return (i, 1, datetime(year, 6, 1), Decimal(1), "Delivered")
+
+    orders = [order(1, 2010), order(2, 2015), order(3, 2015), order(4, 2001)]
+    lines = [(1, 1, 5, 1, 10), (2, 2, 5, 2, 20), (2, 2, 5, 2, 20), (3, 3, 5, 4, 40), (4, 4, 5, 8, 80), (5, 2, 6, 16, 160)]
+    editions = [(1, 5, 2005, "2nd"), (2, 5, 2005, "2nd again"), (3, 5, 2015, "3rd"), (4, 5, 2020, "4th")]
+    t = {
+        "book_orders": spark.createDataFrame(orders, RAW_DDL["book_orders"]),
+        "order_lines": spark.createDataFrame(lines, RAW_DDL["order_lines"]),
+        "editions": spark.createDataFrame(editions, RAW_DDL["editions"]),
+    }
+    got = sorted((tuple(r) for r in A.sales_by_edition_age(t).collect()), key=lambda r: (r[0] is None, r[0] or 0))
+    assert got == [(0, 6, 60, 2, 1), (5, 1, 10, 1, 1), (None, 24, 240, 2, 2)]

@@ -29,7 +29,7 @@ PLANS = {
             "monthly_sales_by_genre payment_reconciliation order_total_mismatch "
             "approx_daily_sales_summary approx_top_selling_books reviews_by_month_and_genre buyer_cohort_retention "
             "publisher_promotion_effect author_sales_summary preferred_genre_share "
-            "payment_methods_by_month buyer_genre_affinity review_sales_lag"
+            "payment_methods_by_month buyer_genre_affinity review_sales_lag sales_by_edition_age"
         ).split()
     },
     **{

@@ -75,6 +75,7 @@ CASES = [
     ("preferred_genre_share", A.preferred_genre_share, A.PREFERRED_GENRE_SHARE_SQL),
     ("buyer_genre_affinity", A.buyer_genre_affinity, A.BUYER_GENRE_AFFINITY_SQL),
     ("review_sales_lag", A.review_sales_lag, A.REVIEW_SALES_LAG_SQL),
+    ("sales_by_edition_age", A.sales_by_edition_age, A.SALES_BY_EDITION_AGE_SQL),
     ("buyer_activity_summary", A.buyer_activity_summary, A.BUYER_ACTIVITY_SUMMARY_SQL),
     ("top_selling_books", A.top_selling_books, A.TOP_SELLING_BOOKS_SQL),
     ("publisher_promotion_effect", A.publisher_promotion_effect, A.PUBLISHER_PROMOTION_EFFECT_SQL),
