@@ -2,10 +2,11 @@
 
 Arriving files of a table are read as a file stream with the declared schema.
 Each micro-batch is handled in ``foreachBatch`` and written to stores laid out
-as ``<store>/batch_id=<n>``: a replayed batch (after a stop between the write
-and the checkpoint commit) overwrites its own folder, and every rule that
-looks at earlier data reads only ``batch_id < n``, so a replay sees exactly
-what the first attempt saw. Together with the stream checkpoint this makes
+as ``<store>/batch_id=<n>`` (stores checked for repeated ids add a level per
+block of ids: ``<store>/id_block=<k>/batch_id=<n>``): a replayed batch (after
+a stop between the write and the checkpoint commit) overwrites its own
+folders, and every rule that looks at earlier data reads only
+``batch_id < n``, so a replay sees exactly what the first attempt saw. Together with the stream checkpoint this makes
 each job resumable without loss or duplication.
 
 Jobs run with ``trigger(availableNow=True)``: they process everything that
@@ -16,8 +17,9 @@ files.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -80,20 +82,90 @@ def store_rows(spark: SparkSession, store: str, ddl: str) -> DataFrame:
     return df.drop("batch_id")
 
 
-def unseen_ids(batch: DataFrame, earlier: DataFrame | None, key: str = "id") -> DataFrame:
-    """Rows of ``batch`` whose ``key`` is new: one row per key, none seen in ``earlier``.
+# Ids per block of the id stores: one folder level per 2^24 consecutive ids.
+ID_BLOCK = 1 << 24
 
-    The earlier keys are limited to the batch's key range first, a literal
-    filter that Parquet statistics use to skip row groups when keys rise with
-    arrival.
+
+def id_block(key: str = "id", block: int = ID_BLOCK) -> Column:
+    """The block of ``key`` in an id store (integral division)."""
+    return F.expr(f"{key} div {block}")
+
+
+def write_id_batch(
+    df: DataFrame, store: str, batch_id: int, key: str = "id", block: int = ID_BLOCK
+) -> None:
+    """Write one micro-batch's rows to ``<store>/id_block=<k>/batch_id=<batch_id>``.
+
+    Only the folders of this batch are replaced (dynamic partition
+    overwrite), so a replayed batch overwrites exactly what its first
+    attempt wrote.
+    """
+    (
+        df.withColumn("id_block", id_block(key, block))
+        .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("id_block", "batch_id")
+        .parquet(store)
+    )
+
+
+def read_id_blocks(
+    spark: SparkSession, store: str, ddl: str, blocks: list[int], before: int
+) -> DataFrame | None:
+    """Rows of ``store`` in the given id blocks, from batches before ``before``; None if none.
+
+    Only the folders of those blocks are listed, so the cost follows the
+    blocks a batch touches, not the number of batches stored so far.
+    """
+    frames = []
+    for b in sorted(blocks):
+        try:
+            frames.append(
+                spark.read.schema(f"{ddl}, batch_id bigint")
+                .option("basePath", store)
+                .parquet(f"{store}/id_block={b}")
+                .filter(F.col("batch_id") < before)
+                .drop("id_block")
+            )
+        except AnalysisException:
+            continue
+    if not frames:
+        return None
+    return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def id_store_rows(spark: SparkSession, store: str, ddl: str) -> DataFrame:
+    """All rows of an id store in ``ddl``'s columns (empty if nothing was written)."""
+    empty = spark.createDataFrame([], ddl)
+    try:
+        rows = spark.read.schema(ddl).option("basePath", store).parquet(f"{store}/id_block=*")
+    except AnalysisException:
+        return empty
+    return rows.select(*empty.columns)
+
+
+def unseen_ids(
+    batch: DataFrame, spark: SparkSession, store: str, ddl: str, batch_id: int, key: str = "id"
+) -> DataFrame:
+    """Rows of ``batch`` whose ``key`` is new: one row per key, none stored by earlier batches.
+
+    One small aggregate gives the batch's key range and id blocks; the stored
+    keys are read from those blocks only and limited to the range, a literal
+    filter that Parquet statistics use to skip row groups.
     """
     fresh = batch.dropDuplicates([key])
-    if earlier is None:
+    summary = fresh.agg(
+        F.min(key).alias("lo"),
+        F.max(key).alias("hi"),
+        F.collect_set(id_block(key)).alias("blocks"),
+    ).first()
+    if summary["lo"] is None:
         return fresh
-    bounds = fresh.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
-    if bounds["lo"] is None:
+    earlier = read_id_blocks(spark, store, ddl, list(summary["blocks"]), before=batch_id)
+    if earlier is None:
         return fresh
-    seen = earlier.select(key).filter(F.col(key).between(bounds["lo"], bounds["hi"]))
+    seen = earlier.select(key).filter(F.col(key).between(summary["lo"], summary["hi"]))
     return fresh.join(seen, key, "left_anti")
 
 
@@ -115,15 +187,15 @@ def ingest_order_lines(
     ddl = RAW_DDL["order_lines"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_store(batch.sparkSession, target, ddl, before=batch_id)
-        write_batch(unseen_ids(batch, earlier), target, batch_id)
+        fresh = unseen_ids(batch, batch.sparkSession, target, ddl, batch_id)
+        write_id_batch(fresh, target, batch_id)
 
     run_available(
         arriving(spark, landing, "order_lines", max_files_per_trigger=max_files_per_trigger),
         handle,
         checkpoint,
     )
-    return store_rows(spark, target, ddl)
+    return id_store_rows(spark, target, ddl)
 
 
 def stock_from_order_lines(
@@ -145,10 +217,12 @@ def stock_from_order_lines(
     delta_ddl = "book_id bigint, units bigint"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_store(batch.sparkSession, applied, lines_ddl, before=batch_id)
-        fresh = unseen_ids(batch, earlier)
-        write_batch(fresh, applied, batch_id)
-        stored = batch.sparkSession.read.schema(lines_ddl).parquet(f"{applied}/batch_id={batch_id}")
+        spark = batch.sparkSession
+        write_id_batch(unseen_ids(batch, spark, applied, lines_ddl, batch_id), applied, batch_id)
+        try:
+            stored = spark.read.schema(lines_ddl).parquet(f"{applied}/id_block=*/batch_id={batch_id}")
+        except AnalysisException:
+            stored = spark.createDataFrame([], lines_ddl)
         units = stored.groupBy("book_id").agg(F.sum("quantity").cast("bigint").alias("units"))
         write_batch(units, deltas, batch_id)
 

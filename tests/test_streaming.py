@@ -102,3 +102,21 @@ def test_stream_state_is_kept_per_landing_folder(spark):
         got = jobs.ingest_order_lines_incremental(spark, folder)
         want = open_tables(spark, folder)["order_lines"].dropDuplicates(["id"])
         assert same(got, want)
+
+
+def test_id_store_replay_and_blocks(spark):
+    """A replayed batch replaces its own folders; re-sent ids are found in any block they fall in."""
+    store = os.path.join(tempfile.mkdtemp(prefix="run-"), "ids")
+    ddl = "id bigint, note string"
+    first = spark.createDataFrame([(1, "a"), (5, "b"), (40, "c"), (None, "n")], ddl)
+    for _ in range(2):  # the second write is a replay of batch 0
+        S.write_id_batch(first, store, 0, block=16)
+    assert sorted(S.id_store_rows(spark, store, ddl).collect(), key=str) == sorted(first.collect(), key=str)
+    later = spark.createDataFrame([(5, "b"), (40, "c"), (41, "d"), (3, "e"), (3, "e")], ddl)
+    blocks = sorted(r[0] for r in later.select(S.id_block("id", 16)).distinct().collect())
+    assert blocks == [0, 2]
+    earlier = S.read_id_blocks(spark, store, ddl, blocks, before=1)
+    fresh = later.dropDuplicates(["id"]).join(earlier.select("id"), "id", "left_anti")
+    assert sorted(r["id"] for r in fresh.collect()) == [3, 41]
+    assert S.read_id_blocks(spark, store, ddl, [7], before=1) is None
+    assert S.read_id_blocks(spark, store, ddl, [0], before=0).count() == 0
