@@ -51,12 +51,17 @@ class ChangeSet:
 
 @dataclass
 class ChangeOutcome:
-    """Candidate tables, the rows they changed, and the violations found."""
+    """Candidate tables, the rows they changed, and the violations found.
+
+    ``tables`` also holds the children checked for references to deleted
+    rows; ``modified`` names the tables whose rows the change alters.
+    """
 
     tables: dict[str, DataFrame]
     changed: dict[str, tuple[DataFrame, set[str] | None]]
     deleted: dict[str, DataFrame]
     violations: DataFrame
+    modified: set[str] = field(default_factory=set)
 
 
 def _key_cols(table: str) -> list[str]:
@@ -109,6 +114,7 @@ def apply_change_set(
             df = df.unionByName(rows)
         tables[name] = df
     # Reference actions for deleted parents.
+    repointed = False
     for fk in FOREIGN_KEYS:
         if fk.parent not in deleted:
             continue
@@ -116,6 +122,7 @@ def apply_change_set(
         child = tables.get(fk.child, t[fk.child])
         if fk.child == "reviews" and fk.column == "book_id" and allow_fk_actions:
             tables["reviews"] = repoint_reviews(child, gone, DEFAULT_BOOK_ID)
+            repointed = True
             default_gone = gone.filter(F.col("id") == DEFAULT_BOOK_ID)
             violations.append(
                 default_gone.select(
@@ -178,7 +185,8 @@ def apply_change_set(
             violations.append(_violation(orphan, name, "foreign_key", F.col(fk.column)))
     empty = t["books"].sparkSession.createDataFrame([], VIOLATION_DDL)
     all_violations = reduce(lambda a, b: a.unionByName(b), violations, empty)
-    return ChangeOutcome(tables, changed, deleted, all_violations)
+    modified = change.tables() | ({"reviews"} if repointed else set())
+    return ChangeOutcome(tables, changed, deleted, all_violations, modified)
 
 
 def _is_child_of(name: str, change: ChangeSet) -> bool:
@@ -210,10 +218,11 @@ def apply_guarded_changes(
     output: str,
     allow_fk_actions: bool = True,
 ) -> DataFrame:
-    """Apply ``change`` as one unit: write every touched table under ``output`` if valid.
+    """Apply ``change`` as one unit: write every modified table under ``output`` if valid.
 
     The violations are written to ``<output>/violations`` either way; when
-    there are any, no table is written. Returns the per-table summary.
+    there are any, no table is written. Child tables that were only checked
+    for references are not rewritten. Returns the per-table summary.
     """
     outcome = apply_change_set(t, change, allow_fk_actions)
     spark = t["books"].sparkSession
@@ -227,7 +236,8 @@ def apply_guarded_changes(
             df.write.mode("overwrite").parquet(f"{output}/{name}")
             return name, spark.read.schema(df.schema).parquet(f"{output}/{name}")
 
+        changed = [(n, df) for n, df in outcome.tables.items() if n in outcome.modified]
         with ThreadPoolExecutor(max_workers=4) as pool:
-            outcome.tables = dict(pool.map(write, list(outcome.tables.items())))
+            outcome.tables.update(pool.map(write, changed))
     outcome.violations = violations
     return change_summary(t, outcome, applied)

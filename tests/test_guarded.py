@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import decimal
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -74,3 +75,13 @@ def test_review_updates_and_bad_inserts_are_violations(spark):
         ("books", "primary_key", "3"),
         ("books", "foreign_key", "4"),
     }
+
+
+def test_only_modified_tables_are_written(spark):
+    t = shop(spark)
+    change = ChangeSet(deletes={"books": F.col("id") == 1})
+    out = tempfile.mkdtemp(prefix="run-")
+    summary = {r.table_name: r for r in apply_guarded_changes(t, change, out).collect()}
+    assert summary["order_lines"].applied and summary["order_lines"].rows_after == 1
+    written = sorted(p for p in os.listdir(out) if not p.startswith((".", "_")))
+    assert written == ["books", "reviews", "violations"]
