@@ -6,8 +6,9 @@ as ``<store>/batch_id=<n>`` (stores checked for repeated ids add a level per
 block of ids: ``<store>/id_block=<k>/batch_id=<n>``): a replayed batch (after
 a stop between the write and the checkpoint commit) overwrites its own
 folders, and every rule that looks at earlier data reads only
-``batch_id < n``, so a replay sees exactly what the first attempt saw. Together with the stream checkpoint this makes
-each job resumable without loss or duplication.
+``batch_id < n``, so a replay sees exactly what the first attempt saw.
+Together with the stream checkpoint this makes each job resumable without
+loss or duplication.
 
 Jobs run with ``trigger(availableNow=True)``: they process everything that
 has arrived, in bounded micro-batches, and stop; run again to pick up new
@@ -119,12 +120,12 @@ def read_id_blocks(
     blocks a batch touches, not the number of batches stored so far.
     """
     frames = []
-    for b in sorted(blocks):
+    for block in sorted(blocks):
         try:
             frames.append(
                 spark.read.schema(f"{ddl}, batch_id bigint")
                 .option("basePath", store)
-                .parquet(f"{store}/id_block={b}")
+                .parquet(f"{store}/id_block={block}")
                 .filter(F.col("batch_id") < before)
                 .drop("id_block")
             )
