@@ -547,18 +547,24 @@ def sales_by_edition_age(t: Tables) -> DataFrame:
         .filter(F.col("e_book").isNotNull() & F.col("published_year").isNotNull())
         .distinct()
     )
-    keys = per_book_year.select("book_id", "year")
-    latest = (
-        keys.join(
+    # (book, year) is unique in per_book_year, so its measures repeat unchanged
+    # over the matched editions and max() returns them; lines are scanned once.
+    matched = (
+        per_book_year.join(
             edition_years,
             (F.col("book_id") == F.col("e_book")) & (F.col("published_year") <= F.col("year")),
+            "left",
         )
         .groupBy("book_id", "year")
-        .agg(F.max("published_year").alias("latest"))
+        .agg(
+            F.max("units").alias("units"),
+            F.max("sales").alias("sales"),
+            F.max("lines").alias("lines"),
+            F.max("published_year").alias("latest"),
+        )
     )
     return (
-        per_book_year.join(latest, ["book_id", "year"], "left")
-        .groupBy((F.col("year") - F.col("latest")).cast("int").alias("edition_age_years"))
+        matched.groupBy((F.col("year") - F.col("latest")).cast("int").alias("edition_age_years"))
         .agg(
             F.sum("units").cast("bigint").alias("units"),
             F.sum("sales").cast("bigint").alias("sales"),
