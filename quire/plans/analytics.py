@@ -224,9 +224,11 @@ GROUP BY a.author
 def units_per_buyer_book(t: Tables) -> DataFrame:
     """``buyer_id, book_id, units``: non-null quantities of distinct lines per buyer and book.
 
-    Each distinct (order id, buyer) pair credits the order's lines to that
-    buyer. Lines are summed per (order, book) before the order join, so a
-    huge order is one row per book, and then per (buyer, book).
+    Lines without a book are left out. Each distinct (order id, buyer) pair
+    credits the order's lines to that buyer. Lines are summed per (order,
+    book) before the order join, so a huge order is one row per book, and
+    then per (buyer, book). Both the per-buyer totals and the per-genre sums
+    read this same plan, so Spark shuffles the lines once and reuses it.
     """
     orders = (
         t["book_orders"]
@@ -236,7 +238,7 @@ def units_per_buyer_book(t: Tables) -> DataFrame:
     )
     per_order_book = (
         distinct_lines(t["order_lines"])
-        .filter(F.col("quantity").isNotNull())
+        .filter(F.col("quantity").isNotNull() & F.col("book_id").isNotNull())
         .groupBy("order_id", "book_id")
         .agg(F.sum("quantity").alias("units"))
     )
@@ -271,7 +273,7 @@ def preferred_genre_share(t: Tables) -> DataFrame:
     """Per folded preferred genre of the buyer profiles: how much of what those buyers buy is in it.
 
     A buyer counts once per distinct (buyer, folded preferred genre) pair.
-    Units are those of :func:`units_per_buyer_book`; a line counts in a genre
+    Units are those of :func:`units_per_buyer_book` (lines naming a book); a line counts in a genre
     when its book's folded genre is that genre. Returns the buyers, those with
     any counted unit, their units, their units in the preferred genre and the
     share (null when they bought no units in total). Units are summed per
@@ -313,7 +315,7 @@ ord AS (
 bb AS (
     SELECT o.buyer_id, l.book_id, SUM(l.quantity) AS units
     FROM lines l JOIN ord o ON l.order_id = o.id
-    WHERE l.quantity IS NOT NULL
+    WHERE l.quantity IS NOT NULL AND l.book_id IS NOT NULL
     GROUP BY o.buyer_id, l.book_id
 ),
 tot AS (SELECT buyer_id, SUM(units) AS units FROM bb GROUP BY buyer_id),
@@ -404,7 +406,7 @@ ord AS (
 bb AS (
     SELECT o.buyer_id, l.book_id, SUM(l.quantity) AS units
     FROM lines l JOIN ord o ON l.order_id = o.id
-    WHERE l.quantity IS NOT NULL
+    WHERE l.quantity IS NOT NULL AND l.book_id IS NOT NULL
     GROUP BY o.buyer_id, l.book_id
 ),
 tot AS (SELECT buyer_id, SUM(units) AS units FROM bb GROUP BY buyer_id),
