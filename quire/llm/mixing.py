@@ -15,9 +15,6 @@ from quire.llm.store import sized, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-#: Documents in one range of the order keys of a source, on average.
-RANGE_ROWS = 20_000
-
 
 def word_count(text: str) -> Column:
     """Words of a text column; a null text has none."""
@@ -70,8 +67,9 @@ def mix_plan(sizes: DataFrame, passes: int = 3) -> DataFrame:
     size is taken in whole ``epochs`` first; ``cut_key`` and ``cut_id`` name
     the document in which the rest of the budget ends and ``cut_words`` the
     words taken from it. Keys are spread evenly, so equal ranges of keys hold
-    about equally many documents however large the source is; range totals
-    give each range its offset, and only rows within a range are sorted.
+    about equally many documents however large the source is. A source of n
+    documents has the square root of n ranges: their totals give each range its
+    offset, and only the rows of the range in which the budget ends are sorted.
     """
     totals = sizes.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("documents")
@@ -91,7 +89,7 @@ def mix_plan(sizes: DataFrame, passes: int = 3) -> DataFrame:
             .cast("long"),
         )
         .withColumn("rest", F.col("budget") - F.col("epochs") * F.col("source_size"))
-        .withColumn("ranges", F.ceil(F.col("documents") / F.lit(RANGE_ROWS)).cast("long"))
+        .withColumn("ranges", F.ceil(F.sqrt("documents")).cast("long"))
     )
     budgets = stored(budgets, "mix-budgets")
 
