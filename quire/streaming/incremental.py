@@ -11,16 +11,16 @@ Together with the stream checkpoint this makes each job resumable without
 loss or duplication.
 
 Jobs run with ``trigger(availableNow=True)``: they process everything that
-has arrived, in bounded micro-batches, and stop; run again to pick up new
-files.
+has arrived and stop; run again to pick up new files. All files that have
+arrived form one micro-batch unless the caller sets a limit per batch in files
+or bytes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -34,6 +34,7 @@ def arriving(
     name: str,
     pattern: str | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """A stream of the files of table ``name`` arriving in ``folder`` (``<name>*.parquet``)."""
     reader = spark.readStream.schema(RAW_DDL[name]).option(
@@ -41,6 +42,8 @@ def arriving(
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(folder)
 
 
@@ -62,15 +65,22 @@ def write_batch(df: DataFrame, store: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
 
 
+def read_if_stored(reader: DataFrameReader, path: str) -> DataFrame | None:
+    """What is stored at ``path``; None if nothing has been written there. Other errors are raised."""
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_store(
     spark: SparkSession, store: str, ddl: str, before: int | None = None
 ) -> DataFrame | None:
     """Rows of ``store`` (with ``batch_id``), only batches before ``before`` if given; None if empty."""
-    try:
-        df = spark.read.schema(f"{ddl}, batch_id bigint").parquet(store)
-    except AnalysisException:
-        return None
-    if before is not None:
+    df = read_if_stored(spark.read.schema(f"{ddl}, batch_id bigint"), store)
+    if df is not None and before is not None:
         df = df.filter(F.col("batch_id") < before)
     return df
 
@@ -88,8 +98,8 @@ ID_BLOCK = 1 << 24
 
 
 def id_block(key: str = "id", block: int = ID_BLOCK) -> Column:
-    """The block of ``key`` in an id store (integral division)."""
-    return F.expr(f"{key} div {block}")
+    """The block of ``key`` in an id store (rounded down, negative ids too)."""
+    return F.floor(F.col(key) / F.lit(block)).cast("bigint")
 
 
 def write_id_batch(
@@ -97,12 +107,14 @@ def write_id_batch(
 ) -> None:
     """Write one micro-batch's rows to ``<store>/id_block=<k>/batch_id=<batch_id>``.
 
-    Only the folders of this batch are replaced (dynamic partition
+    Rows are spread over tasks by ranges of ``key``, so each task writes to few
+    blocks. Only the folders of this batch are replaced (dynamic partition
     overwrite), so a replayed batch overwrites exactly what its first
     attempt wrote.
     """
     (
-        df.withColumn("id_block", id_block(key, block))
+        df.repartitionByRange(key)
+        .withColumn("id_block", id_block(key, block))
         .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -111,39 +123,11 @@ def write_id_batch(
     )
 
 
-def read_id_blocks(
-    spark: SparkSession, store: str, ddl: str, blocks: list[int], before: int
-) -> DataFrame | None:
-    """Rows of ``store`` in the given id blocks, from batches before ``before``; None if none.
-
-    Only the folders of those blocks are listed, so the cost follows the
-    blocks a batch touches, not the number of batches stored so far.
-    """
-    frames = []
-    for block in sorted(blocks):
-        try:
-            frames.append(
-                spark.read.schema(f"{ddl}, batch_id bigint")
-                .option("basePath", store)
-                .parquet(f"{store}/id_block={block}")
-                .filter(F.col("batch_id") < before)
-                .drop("id_block")
-            )
-        except AnalysisException:
-            continue
-    if not frames:
-        return None
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 def id_store_rows(spark: SparkSession, store: str, ddl: str) -> DataFrame:
     """All rows of an id store in ``ddl``'s columns (empty if nothing was written)."""
     empty = spark.createDataFrame([], ddl)
-    try:
-        rows = spark.read.schema(ddl).option("basePath", store).parquet(f"{store}/id_block=*")
-    except AnalysisException:
-        return empty
-    return rows.select(*empty.columns)
+    rows = read_if_stored(spark.read.schema(ddl).option("basePath", store), f"{store}/id_block=*")
+    return empty if rows is None else rows.select(*empty.columns)
 
 
 def unseen_ids(
@@ -151,23 +135,23 @@ def unseen_ids(
 ) -> DataFrame:
     """Rows of ``batch`` whose ``key`` is new: one row per key, none stored by earlier batches.
 
-    One small aggregate gives the batch's key range and id blocks; the stored
-    keys are read from those blocks only and limited to the range, a literal
-    filter that Parquet statistics use to skip row groups.
+    One small aggregate gives the batch's key range. The store is read once,
+    limited to the id blocks and ids of that range: Spark prunes the other
+    blocks' folders, and Parquet statistics skip row groups within them.
     """
     fresh = batch.dropDuplicates([key])
-    summary = fresh.agg(
-        F.min(key).alias("lo"),
-        F.max(key).alias("hi"),
-        F.collect_set(id_block(key)).alias("blocks"),
-    ).first()
-    if summary["lo"] is None:
+    least, most = fresh.agg(F.min(key), F.max(key)).first()
+    if least is None:
         return fresh
-    earlier = read_id_blocks(spark, store, ddl, list(summary["blocks"]), before=batch_id)
-    if earlier is None:
+    stored = read_if_stored(spark.read.schema(f"{ddl}, id_block bigint, batch_id bigint"), store)
+    if stored is None:
         return fresh
-    seen = earlier.select(key).filter(F.col(key).between(summary["lo"], summary["hi"]))
-    return fresh.join(seen, key, "left_anti")
+    seen = stored.filter(
+        F.col("id_block").between(least // ID_BLOCK, most // ID_BLOCK)
+        & (F.col("batch_id") < batch_id)
+        & F.col(key).between(least, most)
+    )
+    return fresh.join(seen.select(key), key, "left_anti")
 
 
 # ---------------------------------------------------------------- order lines
@@ -178,7 +162,8 @@ def ingest_order_lines(
     landing: str,
     target: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Append arriving order-line files to ``target`` once per line id.
 
@@ -192,7 +177,13 @@ def ingest_order_lines(
         write_id_batch(fresh, target, batch_id)
 
     run_available(
-        arriving(spark, landing, "order_lines", max_files_per_trigger=max_files_per_trigger),
+        arriving(
+            spark,
+            landing,
+            "order_lines",
+            max_files_per_trigger=max_files_per_trigger,
+            max_bytes_per_trigger=max_bytes_per_trigger,
+        ),
         handle,
         checkpoint,
     )
@@ -204,7 +195,8 @@ def stock_from_order_lines(
     books: DataFrame,
     landing: str,
     output: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep book stock current as order lines arrive, each line id applied once.
 
@@ -220,15 +212,20 @@ def stock_from_order_lines(
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         write_id_batch(unseen_ids(batch, spark, applied, lines_ddl, batch_id), applied, batch_id)
-        try:
-            stored = spark.read.schema(lines_ddl).parquet(f"{applied}/id_block=*/batch_id={batch_id}")
-        except AnalysisException:
+        stored = read_if_stored(spark.read.schema(lines_ddl), f"{applied}/id_block=*/batch_id={batch_id}")
+        if stored is None:
             stored = spark.createDataFrame([], lines_ddl)
         units = stored.groupBy("book_id").agg(F.sum("quantity").cast("bigint").alias("units"))
         write_batch(units, deltas, batch_id)
 
     run_available(
-        arriving(spark, landing, "order_lines", max_files_per_trigger=max_files_per_trigger),
+        arriving(
+            spark,
+            landing,
+            "order_lines",
+            max_files_per_trigger=max_files_per_trigger,
+            max_bytes_per_trigger=max_bytes_per_trigger,
+        ),
         handle,
         f"{output}/_checkpoint",
     )
@@ -248,9 +245,10 @@ def stock_from_order_lines(
 
 
 
-def _arrivals(spark: SparkSession, landing: str, max_files_per_trigger: int | None) -> DataFrame:
-    orders = arriving(spark, landing, "book_orders", max_files_per_trigger=max_files_per_trigger)
-    lines = arriving(spark, landing, "order_lines", max_files_per_trigger=max_files_per_trigger)
+def _arrivals(spark: SparkSession, landing: str, files: int | None, size: int | None) -> DataFrame:
+    limits = {"max_files_per_trigger": files, "max_bytes_per_trigger": size}
+    orders = arriving(spark, landing, "book_orders", **limits)
+    lines = arriving(spark, landing, "order_lines", **limits)
     return orders.select(
         F.lit("order").alias("kind"),
         "id",
@@ -275,7 +273,8 @@ def daily_sales_stream(
     spark: SparkSession,
     landing: str,
     output: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Maintain the daily sales summary while orders and lines arrive, in any order.
 
@@ -290,7 +289,7 @@ def daily_sales_stream(
     orders that never arrive stay out of it.
     """
     versions = f"{output}/order_totals"
-    arrivals = _arrivals(spark, landing, max_files_per_trigger)
+    arrivals = _arrivals(spark, landing, max_files_per_trigger, max_bytes_per_trigger)
     line = F.when(
         F.col("kind") == "line",
         F.struct(F.col("id").alias("line_id"), F.col("subtotal").alias("subtotal")),
@@ -351,7 +350,8 @@ def review_intake(
     spark: SparkSession,
     landing: str,
     output: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Accept arriving reviews: defaults, the rating check, one review per buyer and book.
 
@@ -377,7 +377,13 @@ def review_intake(
         )
 
     run_available(
-        arriving(spark, landing, "reviews", max_files_per_trigger=max_files_per_trigger),
+        arriving(
+            spark,
+            landing,
+            "reviews",
+            max_files_per_trigger=max_files_per_trigger,
+            max_bytes_per_trigger=max_bytes_per_trigger,
+        ),
         handle,
         f"{output}/_checkpoint",
     )
@@ -397,7 +403,8 @@ def payment_validation(
     landing: str,
     output: str,
     allowed: list[str],
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Split arriving payments into accepted and quarantined by folded payment method."""
     ddl = RAW_DDL["payments"]
@@ -409,7 +416,13 @@ def payment_validation(
         write_batch(bad, quarantine, batch_id)
 
     run_available(
-        arriving(spark, landing, "payments", max_files_per_trigger=max_files_per_trigger),
+        arriving(
+            spark,
+            landing,
+            "payments",
+            max_files_per_trigger=max_files_per_trigger,
+            max_bytes_per_trigger=max_bytes_per_trigger,
+        ),
         handle,
         f"{output}/_checkpoint",
     )

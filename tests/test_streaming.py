@@ -104,19 +104,33 @@ def test_stream_state_is_kept_per_landing_folder(spark):
         assert same(got, want)
 
 
-def test_id_store_replay_and_blocks(spark):
-    """A replayed batch replaces its own folders; re-sent ids are found in any block they fall in."""
-    store = os.path.join(tempfile.mkdtemp(prefix="run-"), "ids")
-    ddl = "id bigint, note string"
-    first = spark.createDataFrame([(1, "a"), (5, "b"), (40, "c"), (None, "n")], ddl)
-    for _ in range(2):  # the second write is a replay of batch 0
-        S.write_id_batch(first, store, 0, block=16)
-    assert sorted(S.id_store_rows(spark, store, ddl).collect(), key=str) == sorted(first.collect(), key=str)
-    later = spark.createDataFrame([(5, "b"), (40, "c"), (41, "d"), (3, "e"), (3, "e")], ddl)
-    blocks = sorted(r[0] for r in later.select(S.id_block("id", 16)).distinct().collect())
-    assert blocks == [0, 2]
-    earlier = S.read_id_blocks(spark, store, ddl, blocks, before=1)
-    fresh = later.dropDuplicates(["id"]).join(earlier.select("id"), "id", "left_anti")
-    assert sorted(r["id"] for r in fresh.collect()) == [3, 41]
-    assert S.read_id_blocks(spark, store, ddl, [7], before=1) is None
-    assert S.read_id_blocks(spark, store, ddl, [0], before=0).count() == 0
+def test_unseen_ids_look_only_at_earlier_batches(spark):
+    """Ids in many blocks; a replayed batch finds the same new rows, and a damaged store is an error."""
+    store, ddl = f"{tempfile.mkdtemp(prefix='run-')}/lines", "id bigint, v int"
+    ids = [i * S.ID_BLOCK + 5 for i in range(-2, 40)]
+    first = spark.createDataFrame([(i, 1) for i in [*ids, None]], ddl)
+    second = spark.createDataFrame([(i, 2) for i in [*ids[::2], 7, 7, 8]], ddl)
+    assert S.unseen_ids(first, spark, store, ddl, 0).count() == len(ids) + 1
+    for _ in range(2):  # the second write is a replay
+        S.write_id_batch(first, store, 0)
+    for _ in range(2):
+        fresh = S.unseen_ids(second, spark, store, ddl, 1)
+        assert sorted(r.id for r in fresh.collect()) == [7, 8]
+        S.write_id_batch(fresh, store, 1)
+    assert S.id_store_rows(spark, store, ddl).count() == len(ids) + 3
+    broken = f"{tempfile.mkdtemp(prefix='run-')}/lines"
+    os.makedirs(f"{broken}/id_block=0/batch_id=0")
+    with open(f"{broken}/id_block=0/batch_id=0/part-0.parquet", "wb") as file:
+        file.write(b"not a parquet file")  # made up for the test
+    with pytest.raises(Exception, match="parquet"):
+        S.unseen_ids(spark.createDataFrame([(5, 1)], ddl), spark, broken, ddl, 1).collect()
+
+
+def test_backlog_of_files_is_one_batch(spark, small):
+    landing, out = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    split_into_files(small["payments"], landing, "payments", 20)
+    S.payment_validation(spark, landing, out, ["Card"])
+    assert len([d for d in os.listdir(f"{out}/accepted") if d.startswith("batch_id=")]) == 1
+    limited = tempfile.mkdtemp(prefix="run-")
+    S.payment_validation(spark, landing, limited, ["Card"], max_files_per_trigger=7)
+    assert len([d for d in os.listdir(f"{limited}/accepted") if d.startswith("batch_id=")]) == 3
