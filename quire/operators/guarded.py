@@ -6,10 +6,10 @@ applied as one unit, like a database transaction:
 
 1. every candidate table is built as a plan over the old table;
 2. reference actions run: reviews of deleted books move to the default book
-   (ON DELETE SET DEFAULT); any other row still naming a deleted book, order
-   or buyer blocks the change (no action);
-3. the changed rows are validated: row rules, keys unique in the candidate
-   table, references resolving in the candidate parents; reviews may be
+   (ON DELETE SET DEFAULT) and follow a book whose id changes; any other row
+   still naming a deleted or re-keyed row blocks the change (no action);
+3. the changed rows are validated: row rules, keys, titles and ISBNs unique in
+   the candidate table, references resolving in the candidate parents; reviews may be
    inserted or deleted but never updated;
 4. if nothing is violated the caller writes every changed table; otherwise
    the old tables stay and the violations say why.
@@ -93,6 +93,7 @@ def apply_change_set(
     changed: dict[str, tuple[DataFrame, set[str] | None]] = {}
     deleted: dict[str, DataFrame] = {}
     violations: list[DataFrame] = []
+    moved: dict[str, DataFrame] = {}
     for name in sorted(change.tables()):
         df = t[name]
         if name in change.deletes:
@@ -107,6 +108,9 @@ def apply_change_set(
                 hit_flag = F.coalesce(where, F.lit(False))
                 updated = update_rows(df.filter(hit_flag), F.lit(True), assignments)
                 changed[f"{name}:update"] = (updated, set(assignments))
+                for column in {fk.parent_column for fk in FOREIGN_KEYS if fk.parent == name} & set(assignments):
+                    keys = df.filter(hit_flag).select(F.col(column).alias("_old"), assignments[column].alias("_new"))
+                    moved[name] = keys.filter(~F.col("_old").eqNullSafe(F.col("_new")))
                 df = update_rows(df, where, assignments)
         if name in change.inserts:
             rows = with_defaults(name, change.inserts[name].select(*df.columns))
@@ -137,6 +141,21 @@ def apply_change_set(
         keys = gone.select((fold("id") if fk.folded else F.col("id")).alias("_gone"))
         still = child.join(keys, ref == F.col("_gone"), "left_semi")
         violations.append(_violation(still, fk.child, "foreign_key", F.col(fk.column)))
+    # Changed parent keys: reviews follow their book, other rows block the change.
+    for fk in FOREIGN_KEYS:
+        if fk.parent not in moved:
+            continue
+        child = tables.get(fk.child, t[fk.child])
+        if fk.child == "reviews" and fk.column == "book_id" and allow_fk_actions:
+            follow = child.join(moved[fk.parent], F.col("book_id") == F.col("_old"), "left")
+            tables["reviews"] = follow.withColumn("book_id", F.coalesce("_new", "book_id")).select(*child.columns)
+            repointed = True
+            continue
+        key = (lambda c: fold(c)) if fk.folded else F.col
+        present = tables[fk.parent].select(key(fk.parent_column).alias("_gone"))
+        lost = moved[fk.parent].select(key("_old").alias("_gone")).distinct().join(present, "_gone", "left_anti")
+        still = child.join(lost, key(fk.column) == F.col("_gone"), "left_semi")
+        violations.append(_violation(still, fk.child, "foreign_key", F.col(fk.column)))
     # Validate the changed rows against the candidate tables: inserted rows on
     # every rule, updated rows on the rules of the columns they assign.
     for label, (rows, assigned) in changed.items():
@@ -171,6 +190,21 @@ def apply_change_set(
             )
             clash = rows.join(repeated, keys, "left_semi")
             violations.append(_violation(clash, name, "primary_key", F.lit(",".join(keys))))
+        for column in SPECS[name].unique:
+            if assigned is not None and column not in assigned:
+                continue
+            # folded; all nulls are one value
+            value = F.coalesce(F.concat(F.lit("="), fold(column)), F.lit("")).alias("_value")
+            repeated = (
+                tables[name]
+                .select(value)
+                .join(rows.select(value).distinct(), "_value", "left_semi")
+                .groupBy("_value")
+                .count()
+                .filter(F.col("count") > 1)
+            )
+            clash = rows.select("*", value).join(repeated, "_value", "left_semi")
+            violations.append(_violation(clash, name, f"unique_{column}", F.col(column)))
         for fk in FOREIGN_KEYS:
             if fk.child != name or (assigned is not None and fk.column not in assigned):
                 continue

@@ -85,3 +85,23 @@ def test_only_modified_tables_are_written(spark):
     assert summary["order_lines"].applied and summary["order_lines"].rows_after == 1
     written = sorted(p for p in os.listdir(out) if not p.startswith((".", "_")))
     assert written == ["books", "reviews", "violations"]
+
+
+def test_taken_titles_and_isbns_are_violations(spark):
+    t = shop(spark)
+    rows = [(4, "a  ", "x", None, D("5"), 1, "i4", "Pub"), (5, "E", "x", None, D("5"), 1, "I2 ", "Pub")]
+    rows += [(6, "F", "x", None, D("5"), 1, None, "Pub"), (7, "G", "x", None, D("5"), 1, None, "Pub")]
+    change = ChangeSet(inserts={"books": spark.createDataFrame(rows, RAW_DDL["books"])})
+    got = {(r.rule, r.row_key) for r in apply_change_set(t, change).violations.collect()}
+    assert got == {("unique_title", "4"), ("unique_isbn", "5"), ("unique_isbn", "6"), ("unique_isbn", "7")}
+
+
+def test_changed_book_id_is_carried_into_reviews_or_refused(spark):
+    t = shop(spark)
+    change = ChangeSet(updates={"books": (F.col("id") == 1, {"id": F.col("id") + 100})})
+    out = tempfile.mkdtemp(prefix="run-")
+    assert {r.applied for r in apply_guarded_changes(t, change, out).collect()} == {True}
+    assert {r.id: r.book_id for r in spark.read.parquet(f"{out}/reviews").collect()} == {10: 101, 11: 2}
+    named = ChangeSet(updates={"books": (F.col("id") == 2, {"id": F.col("id") + 100})})
+    got = {(r.table_name, r.rule, r.row_key) for r in apply_change_set(t, named).violations.collect()}
+    assert got == {("order_lines", "foreign_key", "100")}
