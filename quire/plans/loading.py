@@ -45,7 +45,9 @@ from quire.sources.schema import (
 )
 from quire.sources.tables import read_table, work_root
 
-QUARANTINE_DDL = "table_name string, rule string, row_key string, column_name string"
+QUARANTINE_DDL = (
+    "table_name string, rule string, row_key string, column_name string, row_values string"
+)
 
 # Columns whose null means "omitted" and takes the schema default during a load.
 LOAD_DEFAULTS: dict[str, dict[str, object]] = {
@@ -209,12 +211,14 @@ def accepted_rows(name: str, classified: DataFrame) -> DataFrame:
 
 
 def rejected_rows(name: str, classified: DataFrame) -> DataFrame:
-    """The quarantine rows: table, rule, row key and failing column."""
+    """The quarantine rows: table, rule, row key, failing column and the row's values as JSON."""
+    values = F.struct(*SPECS[name].columns)
     return classified.filter(F.col("_rule").isNotNull()).select(
         F.lit(name).alias("table_name"),
         F.col("_rule").alias("rule"),
         row_key(name).alias("row_key"),
         F.col("_column").alias("column_name"),
+        F.to_json(values, {"ignoreNullFields": "false"}).alias("row_values"),
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quire.functions.text import fold
 from quire.plans import loading as L
-from quire.sources.schema import LOAD_ORDER
+from quire.sources.schema import LOAD_ORDER, RAW_DDL
 from tests.conftest import assert_same_rows
 
 
@@ -61,3 +62,18 @@ def test_single_load_matches_full_build_and_writes_one_table(spark, loaded, fold
     assert [p for p in os.listdir(f"{out}/quarantine") if not p.startswith((".", "_"))] == [
         f"table_name={name}"
     ]
+
+
+def test_rejected_promotions_can_be_found_again(spark):
+    """Made-up promotions: the quarantine keeps the values of rows without a key."""
+    rows = [(99, "Nobody", None, None), (None, None, 7, None), (1, None, None, None)]
+    frames = {
+        "books": spark.createDataFrame([(1,)], "id bigint"),
+        "publishers": spark.createDataFrame([("Pub",)], "name string"),
+        "buyers": spark.createDataFrame([(1,)], "id bigint"),
+    }
+    raw = spark.createDataFrame(rows, RAW_DDL["promotions"])
+    result = L.load_table(spark, "promotions", raw, frames, tempfile.mkdtemp(prefix="run-"))
+    kept = [json.loads(r.row_values) for r in result.rejected.collect()]
+    assert sorted((v["book_id"] or 0, v["buyer_id"] or 0) for v in kept) == [(0, 7), (99, 0)]
+    assert result.accepted.count() == 1
