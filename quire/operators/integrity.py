@@ -229,6 +229,21 @@ def check_foreign_keys(t: Tables, references: tuple[ForeignKey, ...] = FOREIGN_K
     return union_all(frames)
 
 
+def books_sharing(t: Tables, column: str) -> DataFrame:
+    """A violation row for each book whose folded ``column`` another book has too; null is one value."""
+    repeated = check_unique_titles_isbns(t).filter(F.col("column_name") == column).select("value")
+    return (
+        t["books"]
+        .join(repeated, fold(column).eqNullSafe(F.col("value")), "left_semi")
+        .select(
+            F.lit("books").alias("table_name"),
+            F.lit(f"unique_{column}").alias("rule"),
+            F.col("id").cast("string").alias("row_key"),
+            F.lit(1).cast("bigint").alias("weight"),
+        )
+    )
+
+
 def integrity_violations(t: Tables) -> DataFrame:
     """Every violation of every check: ``table_name, rule, row_key, weight``.
 
@@ -241,12 +256,7 @@ def integrity_violations(t: Tables) -> DataFrame:
         check_primary_keys(t).select(
             "table_name", F.lit("primary_key").alias("rule"), "row_key", F.col("row_count").alias("weight")
         ),
-        check_unique_titles_isbns(t).select(
-            F.lit("books").alias("table_name"),
-            F.concat(F.lit("unique_"), F.col("column_name")).alias("rule"),
-            F.col("value").alias("row_key"),
-            F.col("row_count").alias("weight"),
-        ),
+        *[books_sharing(t, column) for column in ("title", "isbn")],
         check_column_types(t).select("table_name", "rule", "row_key", one.alias("weight")),
         check_rating_range(t).select(
             F.lit("reviews").alias("table_name"),
