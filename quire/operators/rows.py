@@ -87,7 +87,7 @@ def insert_rows(
 
     ``by_position`` rows must give a value for every column, in table order
     (a wrong count refuses the statement); named rows may omit columns, which
-    take their defaults. Values are typed with ``try_cast``, checked against
+    take their defaults. Existing rows stay as they are. New values are typed with ``try_cast``, checked against
     the row rules, the key (against current rows and the batch), the unique
     columns (folded; null counts as one value) and the references to the
     given ``parents``. ``on_error='reject'`` appends nothing when a row fails;
@@ -158,8 +158,8 @@ def insert_rows(
     )
     accepted = stored_rows(spec, checked.filter(F.col("_rule").isNull()))
     if on_error == "reject" and not violations.isEmpty():
-        return stored_rows(spec, current), violations
-    return stored_rows(spec, current).unionByName(accepted), violations
+        return current.select(*spec.columns), violations
+    return current.select(*spec.columns).unionByName(accepted), violations
 
 
 def update_from(

@@ -130,14 +130,14 @@ def test_review_updates_are_rejected_inserts_and_deletes_allowed(spark):
 
 def test_insert_batch_rules(spark):
     publishers = spark.createDataFrame([("Pub", "e", "a", "p")], RAW_DDL["publishers"])
-    current = spark.createDataFrame([book(1, title="The Hobbit", isbn="978-1")], RAW_DDL["books"])
+    current = spark.createDataFrame([book(1, title="Lantern Road", isbn="55-01")], RAW_DDL["books"])
     batch = spark.createDataFrame(
         [
-            book(2, title="the hobbit  ", isbn="x2"),  # title taken once folded
-            book(3, isbn="978-1"),  # isbn taken
+            book(2, title="lantern road  ", isbn="x2"),  # title taken once folded
+            book(3, isbn="55-01"),  # isbn taken
             book(4, isbn="x4", price="10000.00"),  # price beyond decimal(6,2)
             book(5, isbn="x5", publisher="Nobody"),  # unknown publisher
-            book(6, isbn="9781464223327", title="The Striker", publisher="PUB "),
+            book(6, isbn="55-06", title="Salt Stairs", publisher="PUB "),
             book(1, isbn="x7", title="Other"),  # id taken
         ],
         RAW_DDL["books"],

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from quire.operators import rows as W
 from quire.operators.changes import ChangeRefused, accept_review_version, delete_rows, update_book_stock
 from quire.plans.loading import build_store
+from quire.operators.prices import PRICE_LIST_DDL, apply_price_list
 from quire.sources.files import read_export
 from quire.sources.schema import NARROW_FOREIGN_KEYS, NARROW_SPECS, RAW_DDL, SPECS
 
@@ -28,40 +29,40 @@ def empty(spark):
     return {n: spark.createDataFrame([], RAW_DDL[n]) for n in ("books", "reviews")}
 
 
-def hobbit(publisher="Allen"):
-    return (1, "The Hobbit", "J.R.R. Tolkien", "Fantasy", 10.99, 50, "978-1", publisher)
+def lantern(publisher="Allen"):
+    return (1, "Lantern Road", "Mira Castell", "Travel", 10.60, 50, "55-01", publisher)
 
 
 def test_short_positional_insert_is_refused(empty):
     with pytest.raises(ChangeRefused):
-        W.insert_rows(BOOKS, empty["books"], [hobbit()[:7]], by_position=True)
+        W.insert_rows(BOOKS, empty["books"], [lantern()[:7]], by_position=True)
 
 
 def test_repaired_insert_stores_whole_units(empty):
-    books, violations = W.insert_rows(BOOKS, empty["books"], [hobbit()], by_position=True)
+    books, violations = W.insert_rows(BOOKS, empty["books"], [lantern()], by_position=True)
     assert violations.isEmpty()
     row = books.first()
     assert row.price == decimal.Decimal(11) and row.stock == 50
 
 
 def test_review_cases(spark, empty):
-    books, _ = W.insert_rows(BOOKS, empty["books"], [hobbit()], by_position=True)
+    books, _ = W.insert_rows(BOOKS, empty["books"], [lantern()], by_position=True)
     reviews, violations = W.insert_rows(
-        REVIEWS, empty["reviews"], [(1, 1, 1, 5, "Amazing book!", "2023-12-2")],
+        REVIEWS, empty["reviews"], [(1, 1, 1, 5, "kept me awake", "2022-7-9")],
         by_position=True, parents={"books": books}, references=NARROW_FOREIGN_KEYS,
     )
     assert violations.isEmpty()
-    assert reviews.first().review_date == dt.date(2023, 12, 2)
+    assert reviews.first().review_date == dt.date(2022, 7, 9)
     updated = reviews.withColumn("rating", F.when(F.col("id") == 1, 9).otherwise(F.col("rating")))
     kept, changed = accept_review_version(reviews, updated)
     assert kept.first().rating == 5 and changed.count() == 1
     _, bad_rating = W.insert_rows(
-        REVIEWS, reviews, [(2, 2, 1, 200, "Absolutely magnificient", "2023-12-2")],
+        REVIEWS, reviews, [(2, 2, 1, 200, "too many maps", "2022-7-9")],
         by_position=True, parents={"books": books}, references=NARROW_FOREIGN_KEYS,
     )
     assert [r.rule for r in bad_rating.collect()] == ["rating_range"]
     _, missing = W.insert_rows(
-        REVIEWS, reviews, [(2, 2, 2, 5, "Decent book", "2023-12-2")],
+        REVIEWS, reviews, [(2, 2, 2, 5, "fine for trains", "2022-7-9")],
         by_position=True, parents={"books": books}, references=NARROW_FOREIGN_KEYS,
     )
     assert [(r.rule, r.column_name) for r in missing.collect()] == [("foreign_key", "book_id")]
@@ -69,7 +70,7 @@ def test_review_cases(spark, empty):
 
 def test_long_isbn_is_rejected_by_name(spark, empty):
     named = spark.createDataFrame(
-        [(1, "The Striker", "Ana Huang", "Romance", "18.99", 20, "9781464223327", "Bloom Books")],
+        [(1, "Salt Stairs", "Odo Wren", "Drama", "7.25", 12, "5501-2203-7741-9", "Allen")],
         "id bigint, title string, author string, genre string, price string, stock int, isbn string, publisher string",
     )
     books, violations = W.insert_rows(BOOKS, empty["books"], named)
@@ -132,7 +133,7 @@ def test_csv_junk_is_reported(spark):
     with open(os.path.join(path, "reviews.csv"), "w") as f:
         # made-up rows for the test: a bad date and a bad rating
         f.write("id,buyer_id,book_id,rating,review_text,review_date\n")
-        f.write("1,2,3,5,ok,2023-12-2\n2,2,3,five,bad,2023-12-2\n3,2,3,4,bad date,0000-00-00\n")
+        f.write("1,2,3,5,ok,2022-7-9\n2,2,3,five,bad,2022-7-9\n3,2,3,4,bad date,0000-00-00\n")
     typed, unparsable = read_export(spark, path, "reviews", format="csv")
     assert sorted((r.row_key, r.column_name) for r in unparsable.collect()) == [("2", "rating"), ("3", "review_date")]
     assert [r.id for r in typed.collect()] == [1]
@@ -143,3 +144,33 @@ def test_spec_tables_still_load(spark, folder):
     results = build_store(spark, folder, out, tables=["publishers", "books"])
     assert results["books"].accepted.schema["price"].dataType.simpleString() == "decimal(6,2)"
     assert SPECS["books"].stored_type("price") == "decimal(6,2)"
+
+
+def test_insert_leaves_existing_rows_alone(spark):
+    """A stored price beyond the declared width stays as it is."""
+    ddl = RAW_DDL["books"]
+    current = spark.createDataFrame([(1, "A", "x", None, decimal.Decimal("12000.00"), 5, "i1", "p")], ddl)
+    new = spark.createDataFrame([(2, "B", "x", None, decimal.Decimal("7.25"), 5, "i2", "p")], ddl)
+    books, violations = W.insert_rows(SPECS["books"], current, new)
+    assert violations.isEmpty()
+    assert {r.id: r.price for r in books.collect()} == {1: decimal.Decimal("12000.00"), 2: decimal.Decimal("7.25")}
+
+
+def test_price_list_by_hand(spark):
+    """Made-up books and prices: one of each outcome."""
+    def day(n):
+        return dt.date(2026, 11, n)
+
+    p = decimal.Decimal
+    books = [(i, f"t{i}", "x", None, p(5), 1, isbn, "p") for i, isbn in enumerate(["A ", "b", "c", None, "d"], 1)]
+    prices = [(1, "a", p(7), day(1)), (2, "A", p(9), day(2)), (3, "a", p(1), dt.date(2027, 1, 1)), (4, "B", p(5), day(1))]
+    prices += [(5, "c", p(3), day(1)), (6, "c ", p(4), day(1)), (7, None, p(4), day(1)), (8, "d", p(10000), day(1))]
+    frame = spark.createDataFrame(books, RAW_DDL["books"])
+    done = apply_price_list(frame, spark.createDataFrame(prices, PRICE_LIST_DDL), "2026-12-01")
+    assert {r.id: (r.new_price, r.outcome) for r in done.report.collect()} == {
+        1: (9, "updated"), 2: (5, "unchanged"), 3: (5, "conflict"), 4: (5, "unlisted"), 5: (5, "unlisted"),
+    }
+    assert {r.id: r.price for r in done.books.collect()} == {1: 9, 2: 5, 3: 5, 4: 5, 5: 5}
+    assert {r.id: r.reason for r in done.rejected.collect()} == {7: "missing_isbn", 8: "price_out_of_range"}
+    again = apply_price_list(done.books, spark.createDataFrame(prices, PRICE_LIST_DDL), "2026-12-01")
+    assert again.report.filter("outcome = 'updated'").isEmpty()
