@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.dates import AsOf
-from quire.operators import changes, integrity
+from quire.operators import changes, integrity, prices
 from quire.operators.numbering import number_rows, verify_dense_key
 from quire.plans import analytics, catalog, loading, queries, reports
-from quire.sources.tables import job_folder_for, open_tables, write_table
+from quire.sources.tables import job_folder_for, open_tables, table_path, write_table
 from quire.streaming import incremental
 
 # ---------------------------------------------------------------- reports
@@ -511,37 +511,65 @@ def backfill_promotion_ids(spark: SparkSession, folder: str) -> DataFrame:
 # The export folder doubles as the landing folder: each stream reads the files
 # of its table that have arrived there (``<table>*.parquet``). Progress is kept
 # in the job's checkpoint, so a rerun resumes and only picks up new files.
+# ``max_files_per_trigger`` or ``max_bytes_per_trigger`` limit a micro-batch.
 
 
-def ingest_order_lines_incremental(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_order_lines_incremental(spark: SparkSession, folder: str, **limits: int) -> DataFrame:
     """Append arriving order-line files to the lines table once per line id."""
     out = job_folder_for(spark, "ingest_order_lines_incremental", folder)
-    return incremental.ingest_order_lines(spark, folder, f"{out}/order_lines", f"{out}/_checkpoint")
+    return incremental.ingest_order_lines(spark, folder, f"{out}/order_lines", f"{out}/_checkpoint", **limits)
 
 
-def stream_stock_from_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+def stream_stock_from_order_lines(spark: SparkSession, folder: str, **limits: int) -> DataFrame:
     """Book stock kept current from the order-line stream, each line applied once."""
     out = job_folder_for(spark, "stream_stock_from_order_lines", folder)
     books = open_tables(spark, folder)["books"]
-    return incremental.stock_from_order_lines(spark, books, folder, out).select("id", "stock")
+    return incremental.stock_from_order_lines(spark, books, folder, out, **limits).select("id", "stock")
 
 
-def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_sales(spark: SparkSession, folder: str, **limits: int) -> DataFrame:
     """The daily sales summary maintained from order and order-line streams."""
-    return incremental.daily_sales_stream(spark, folder, job_folder_for(spark, "stream_daily_sales", folder))
+    out = job_folder_for(spark, "stream_daily_sales", folder)
+    return incremental.daily_sales_stream(spark, folder, out, **limits)
 
 
-def stream_review_intake(spark: SparkSession, folder: str) -> DataFrame:
+def stream_review_intake(spark: SparkSession, folder: str, **limits: int) -> DataFrame:
     """Reviews accepted from a stream: defaults, rating check, one per buyer and book."""
-    return incremental.review_intake(spark, folder, job_folder_for(spark, "stream_review_intake", folder))
+    out = job_folder_for(spark, "stream_review_intake", folder)
+    return incremental.review_intake(spark, folder, out, **limits)
 
 
 def stream_payment_validation(
-    spark: SparkSession, folder: str, allowed: list[str] | tuple[str, ...] = ()
+    spark: SparkSession, folder: str, allowed: list[str] | tuple[str, ...] = (), **limits: int
 ) -> DataFrame:
     """Payments accepted from a stream by folded method; the others are quarantined."""
     out = job_folder_for(spark, "stream_payment_validation", folder)
-    return incremental.payment_validation(spark, folder, out, list(allowed))
+    return incremental.payment_validation(spark, folder, out, list(allowed), **limits)
+
+
+def apply_supplier_price_list(spark: SparkSession, folder: str, as_of: str = "2026-12-01") -> DataFrame:
+    """Update book prices from the supplier's price list in force on ``as_of``; one row per book.
+
+    Writes the updated books, the rejected prices with their reason and the
+    ISBNs with conflicting prices.
+    """
+    out = job_folder_for(spark, "apply_supplier_price_list", folder)
+    listed = spark.read.schema(prices.PRICE_LIST_DDL).parquet(table_path(folder, "price_list"))
+    done = prices.apply_price_list(open_tables(spark, folder)["books"], listed, as_of)
+    write_table(done.books, f"{out}/books")
+    write_table(done.rejected, f"{out}/rejected_prices")
+    write_table(done.conflicts, f"{out}/conflicts")
+    return write_table(done.report, f"{out}/report")
+
+
+def buyer_order_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and longest days between consecutive orders per repeat buyer."""
+    return analytics.buyer_order_intervals(open_tables(spark, folder))
+
+
+def genre_price_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Books, units and sales per genre and price band."""
+    return analytics.genre_price_bands(open_tables(spark, folder))
 
 
 # ---------------------------------------------------------------- catalog

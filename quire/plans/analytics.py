@@ -8,10 +8,9 @@ aggregated row per task instead of a skewed join partition.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions.dates import AsOf, as_of_column, days_before
@@ -19,6 +18,7 @@ from quire.functions.numeric import truncated_int_mean
 from quire.functions.text import fold
 from quire.plans.common import (
     distinct_lines,
+    distinct_lines_by_order,
     lines_per_order,
     payments_per_order,
     units_per_book,
@@ -237,7 +237,7 @@ def units_per_buyer_book(t: Tables) -> DataFrame:
         .distinct()
     )
     per_order_book = (
-        distinct_lines(t["order_lines"])
+        distinct_lines_by_order(t["order_lines"])
         .filter(F.col("quantity").isNotNull() & F.col("book_id").isNotNull())
         .groupBy("order_id", "book_id")
         .agg(F.sum("quantity").alias("units"))
@@ -459,7 +459,7 @@ def review_sales_lag(t: Tables) -> DataFrame:
         .distinct()
     )
     per_book_day = (
-        distinct_lines(t["order_lines"])
+        distinct_lines_by_order(t["order_lines"])
         .join(orders, "order_id")
         .groupBy("book_id", "day")
         .agg(F.sum("quantity").alias("units"))
@@ -534,7 +534,7 @@ def sales_by_edition_age(t: Tables) -> DataFrame:
         .distinct()
     )
     per_book_year = (
-        distinct_lines(t["order_lines"])
+        distinct_lines_by_order(t["order_lines"])
         .join(orders, "order_id")
         .groupBy("book_id", "year")
         .agg(
@@ -676,7 +676,7 @@ def monthly_sales_by_genre(t: Tables) -> DataFrame:
         F.col("id").alias("order_id"), F.trunc("order_date", "month").alias("month")
     )
     per_book_month = (
-        distinct_lines(t["order_lines"])
+        distinct_lines_by_order(t["order_lines"])
         .join(orders, "order_id")
         .groupBy("book_id", "month")
         .agg(F.sum("quantity").alias("units"), F.sum("subtotal").alias("sales"))
@@ -773,7 +773,7 @@ def approx_daily_sales_summary(t: Tables, lg_config_k: int = 14) -> DataFrame:
         F.col("id").alias("order_id"), F.to_date("order_date").alias("sale_date")
     )
     return (
-        distinct_lines(t["order_lines"])
+        distinct_lines_by_order(t["order_lines"])
         .select("order_id", "subtotal")
         .join(orders, "order_id")
         .groupBy("sale_date")
@@ -786,58 +786,41 @@ def approx_daily_sales_summary(t: Tables, lg_config_k: int = 14) -> DataFrame:
     )
 
 
-def _heavy_hitters(counters: int):
-    """Per-partition Misra-Gries summary of units per book, with ``counters`` counters."""
-
-    def prune(units: pd.Series) -> pd.Series:
-        units = units[units > 0].sort_values(ascending=False)
-        if len(units) > counters:
-            units = units.iloc[:counters] - units.iloc[counters]
-            units = units[units > 0]
-        return units
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        units = pd.Series(dtype="float64")
-        for batch in batches:
-            part = batch.groupby("book_id")["quantity"].sum().astype("float64")
-            units = units.add(part, fill_value=0.0)
-            if len(units) > 4 * counters:
-                units = prune(units)
-        units = prune(units)
-        yield pd.DataFrame(
-            {"book_id": units.index.astype("int64"), "units": units.to_numpy(dtype="float64")}
-        )
-
-    return summarize
-
-
-def approx_top_selling_books(t: Tables, k: int = 10, counters: int = 1000) -> DataFrame:
+def approx_top_selling_books(t: Tables, k: int = 10, rows: int = 8, cells: int = 4096) -> DataFrame:
     """Estimate the ``k`` best-selling books without an exact total per book.
 
-    Each task keeps a Misra-Gries summary of ``counters`` books over its
-    (distinct) lines; the summaries are merged by adding them and subtracting
-    the (counters+1)-th largest merged value. Every estimate is at most the
-    true total and short of it by at most U/(counters+1), U being all units.
+    Units are summed in ``rows`` times ``cells`` hashed cells, a table of fixed
+    size however many books there are; each row hashes books anew. A book's
+    estimate is the least of its cells, which holds its own units and those of
+    the few books that share the cell: about 1 in ``cells`` of all units.
     """
-    lines = distinct_lines(t["order_lines"]).select("book_id", "quantity")
-    summaries = lines.mapInPandas(_heavy_hitters(counters), "book_id bigint, units double")
-    merged = summaries.groupBy("book_id").agg(F.sum("units").alias("units"))
-    floor = (
-        merged.orderBy(F.col("units").desc())
-        .limit(counters + 1)
-        .agg(
-            F.when(F.count(F.lit(1)) > counters, F.min("units")).otherwise(F.lit(0.0)).alias("floor")
+
+    def hashed(book: str) -> Column:
+        return F.array(
+            *[
+                F.struct(F.lit(row).alias("row"), F.pmod(F.xxhash64(book, F.lit(row)), F.lit(cells)).alias("cell"))
+                for row in range(rows)
+            ]
         )
-        .scalar()
+
+    summed = (
+        distinct_lines(t["order_lines"])
+        .select("quantity", F.explode(hashed("book_id")).alias("at"))
+        .groupBy("at.row", "at.cell")
+        .agg(F.sum("quantity").alias("units"))
     )
-    books = t["books"].select(F.col("id").alias("book_id"), "title")
+    books = t["books"].select("id", "title", F.explode(hashed("id")).alias("at"))
     return (
-        merged.select("book_id", (F.col("units") - floor).alias("est_total_sold"))
-        .filter(F.col("est_total_sold") > 0)
-        .join(books, "book_id")
-        .orderBy(F.col("est_total_sold").desc(), F.col("book_id"))
+        books.select("id", "title", "at.row", "at.cell")
+        .join(F.broadcast(summed), ["row", "cell"])
+        .groupBy("id")
+        .agg(
+            F.min(F.coalesce("units", F.lit(0))).cast("double").alias("est_total_sold"),
+            F.first("title").alias("title"),
+        )
+        .orderBy(F.col("est_total_sold").desc(), "id")
         .limit(k)
-        .select(F.col("book_id").alias("id"), "title", "est_total_sold")
+        .select("id", "title", "est_total_sold")
     )
 
 
@@ -942,7 +925,7 @@ def stock_reorder_list(
     sums the units of lines whose order is dated within ``days`` days before
     ``as_of`` (or later), 0 if none.
     """
-    lines = distinct_lines(t["order_lines"])
+    lines = distinct_lines_by_order(t["order_lines"])
     orders = t["book_orders"].select(F.col("id").alias("order_id"), "order_date")
     recent = F.col("order_date") >= days_before(as_of, days)
     per_book = lines.join(orders, "order_id", "left").groupBy("book_id").agg(
@@ -1049,7 +1032,7 @@ def publisher_promotion_effect(t: Tables, days: int = 30) -> DataFrame:
         F.col("id").alias("order_id"), F.unix_date(F.to_date("order_date")).alias("day")
     )
     sold = (
-        distinct_lines(t["order_lines"])
+        distinct_lines_by_order(t["order_lines"])
         .filter(F.col("book_id").isNotNull())
         .join(orders, "order_id")
         .groupBy("book_id", "day")
@@ -1127,3 +1110,81 @@ SELECT publisher, CAST(COUNT(*) AS BIGINT) AS promotion_events,
        CAST(SUM(after) - SUM(before) AS BIGINT) AS units_change
 FROM effect GROUP BY publisher
 """
+
+
+def buyer_order_intervals(t: Tables) -> DataFrame:
+    """Mean and longest days between consecutive orders of buyers with two or more dated orders.
+
+    Orders count by calendar day; two on one day are 0 days apart. They are
+    counted per buyer and day first, so even the busiest reseller has at most
+    one row per day to put in order.
+    """
+    days = (
+        t["book_orders"]
+        .filter(F.col("order_date").isNotNull())
+        .groupBy("buyer_id", F.to_date("order_date").alias("day"))
+        .agg(F.count(F.lit(1)).alias("orders"))
+    )
+    before = F.lag("day").over(Window.partitionBy("buyer_id").orderBy("day"))
+    intervals = (
+        days.withColumn("gap", F.datediff("day", before))
+        .groupBy("buyer_id")
+        .agg(
+            F.sum("orders").alias("orders"),
+            F.datediff(F.max("day"), F.min("day")).alias("span"),
+            F.coalesce(F.max("gap"), F.lit(0)).alias("longest_days"),
+        )
+        .filter(F.col("orders") >= 2)
+    )
+    return intervals.join(t["buyers"].select(F.col("id").alias("buyer_id")), "buyer_id", "left_semi").select(
+        "buyer_id", "orders", (F.col("span") / (F.col("orders") - 1)).alias("mean_days"), "longest_days"
+    )
+
+
+BUYER_ORDER_INTERVALS_SQL = """
+WITH gaps AS (
+    SELECT buyer_id, CAST(order_date AS DATE)
+           - lag(CAST(order_date AS DATE)) OVER (PARTITION BY buyer_id ORDER BY order_date, id) AS gap
+    FROM book_orders WHERE order_date IS NOT NULL
+)
+SELECT buyer_id, count(*) AS orders, avg(gap) AS mean_days, CAST(max(gap) AS INTEGER) AS longest_days
+FROM gaps WHERE buyer_id IN (SELECT id FROM buyers)
+GROUP BY buyer_id HAVING count(*) >= 2
+"""
+
+
+def genre_price_bands(t: Tables) -> DataFrame:
+    """Books, units and sales per folded genre and price band; null genres and prices group too."""
+    sold = (
+        distinct_lines(t["order_lines"])
+        .groupBy(F.col("book_id").alias("id"))
+        .agg(F.sum("quantity").alias("units"), F.sum("subtotal").alias("sales"))
+    )
+    price = F.col("price")
+    band = (
+        F.when(price < 10, "under 10").when(price < 20, "10-20").when(price < 50, "20-50").when(price >= 50, "50 and over")
+    )
+    return (
+        t["books"]
+        .join(sold, "id", "left")
+        .groupBy(fold("genre").alias("genre"), band.alias("price_band"))
+        .agg(
+            F.count(F.lit(1)).alias("books"),
+            F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"),
+            F.coalesce(F.sum("sales"), F.lit(0)).cast("bigint").alias("sales"),
+        )
+    )
+
+
+GENRE_PRICE_BANDS_SQL = """
+WITH priced AS (
+    SELECT id, lower(rtrim(genre, ' ')) AS genre,
+           CASE WHEN price < 10 THEN 'under 10' WHEN price < 20 THEN '10-20'
+                WHEN price < 50 THEN '20-50' WHEN price IS NOT NULL THEN '50 and over' END AS price_band
+    FROM books
+)
+SELECT genre, price_band, count(DISTINCT b.id) AS books,
+       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units, CAST(coalesce(sum(subtotal), 0) AS BIGINT) AS sales
+FROM priced b LEFT JOIN (SELECT DISTINCT * FROM order_lines) l ON l.book_id = b.id
+GROUP BY genre, price_band
+"""

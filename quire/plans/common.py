@@ -16,6 +16,15 @@ def distinct_lines(order_lines: DataFrame) -> DataFrame:
     return order_lines.dropDuplicates(["id"])
 
 
+def distinct_lines_by_order(order_lines: DataFrame) -> DataFrame:
+    """Order lines with re-sent copies removed, partitioned by order.
+
+    Copies of a line name the same order, so one shuffle by order id serves
+    the removal and whatever joins or sums the lines by order next.
+    """
+    return order_lines.repartition("order_id").dropDuplicates(["order_id", "id"])
+
+
 def units_per_book(order_lines: DataFrame) -> DataFrame:
     """``book_id, total_sold, line_count`` over distinct lines.
 
@@ -31,7 +40,7 @@ def units_per_book(order_lines: DataFrame) -> DataFrame:
 
 def lines_per_order(order_lines: DataFrame) -> DataFrame:
     """``order_id, lines_total, units, line_count`` over distinct lines."""
-    return distinct_lines(order_lines).groupBy("order_id").agg(
+    return distinct_lines_by_order(order_lines).groupBy("order_id").agg(
         F.sum("subtotal").alias("lines_total"),
         F.sum("quantity").alias("units"),
         F.count(F.lit(1)).alias("line_count"),

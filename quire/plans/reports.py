@@ -23,7 +23,7 @@ from quire.functions.dates import AsOf, days_before, months_before
 from quire.functions.numeric import truncated_int_mean
 from quire.functions.text import fold
 from quire.plans.common import (
-    distinct_lines,
+    distinct_lines_by_order,
     lines_per_order,
     payments_per_order,
     units_per_book,
@@ -88,7 +88,7 @@ def customer_order_history(t: Tables) -> DataFrame:
     orders = t["book_orders"].select(F.col("id").alias("order_id"), "buyer_id", "order_date")
     buyers = t["buyers"].select(F.col("id").alias("buyer_id"), "name")
     books = t["books"].select(F.col("id").alias("book_id"), F.col("title").alias("book_title"))
-    lines = distinct_lines(t["order_lines"]).select("order_id", "book_id", "quantity", "subtotal")
+    lines = distinct_lines_by_order(t["order_lines"]).select("order_id", "book_id", "quantity", "subtotal")
     return (
         lines.join(orders, "order_id")
         .join(buyers, "buyer_id")

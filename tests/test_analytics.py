@@ -9,10 +9,13 @@ import pytest
 
 from quire.plans import analytics as A
 from quire.sources.schema import RAW_DDL
+from quire.sources.tables import ShopTables
 from tests.conftest import AS_OF, assert_same_rows, duck, rows_of_spark
 
 CASES = [
     ("top_selling_books", A.top_selling_books, A.TOP_SELLING_BOOKS_SQL),
+    ("buyer_order_intervals", A.buyer_order_intervals, A.BUYER_ORDER_INTERVALS_SQL),
+    ("genre_price_bands", A.genre_price_bands, A.GENRE_PRICE_BANDS_SQL),
     ("buyer_activity_summary", A.buyer_activity_summary, A.BUYER_ACTIVITY_SUMMARY_SQL),
     ("publisher_sales_summary", A.publisher_sales_summary, A.PUBLISHER_SALES_SUMMARY_SQL),
     ("author_sales_summary", A.author_sales_summary, A.AUTHOR_SALES_SUMMARY_SQL),
@@ -87,19 +90,20 @@ def test_approx_top_selling_books_within_bounds(tables, folder):
         assert abs(est - exact[book_id]) <= 0.01 * u
 
 
-def test_approx_top_selling_books_with_few_counters_stays_in_bound(tables, folder):
-    exact = dict(
-        duck(folder)
-        .execute(
-            "SELECT l.book_id, SUM(l.quantity) FROM (SELECT DISTINCT * FROM order_lines) l "
-            "JOIN books bk ON bk.id = l.book_id GROUP BY 1"
-        )
-        .fetchall()
+def test_approx_top_selling_books_with_many_books_and_returns(spark):
+    """More books than cells, some with negative sums; all rows are made up for the test."""
+    books = [(i, f"t{i}", "a", None, Decimal(5), 1, None, "p") for i in range(9000)]
+    sold = {i: 4000 - 100 * i if i < 12 else i % 7 - 2 for i in range(9000)}
+    lines = [(i, i, book, units, 1) for i, (book, units) in enumerate(sold.items())]
+    t = ShopTables(
+        spark,
+        None,
+        {n: spark.createDataFrame(r, RAW_DDL[n]) for n, r in {"books": books, "order_lines": lines}.items()},
     )
-    u = sum(v for v in exact.values() if v and v > 0)
-    counters = 50
-    for book_id, _title, est in A.approx_top_selling_books(tables, k=5, counters=counters).collect():
-        assert exact[book_id] - u / (counters + 1) - 1e-6 <= est <= exact[book_id] + 1e-6
+    allowed = 0.01 * sum(sold.values())
+    got = {r.id: r.est_total_sold for r in A.approx_top_selling_books(t, k=10).collect()}
+    assert set(got) == set(range(10))
+    assert all(abs(got[i] - sold[i]) <= allowed for i in got)
 
 
 def test_promotion_effect_window_edges(spark):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from quire.operators import integrity as I
+from quire.plans.common import distinct_lines_by_order, lines_per_order
 from quire.plans import analytics as A
 from quire.plans import queries as Q
 from quire.plans import reports as R
@@ -54,8 +55,7 @@ def test_plan_stays_in_the_jvm(tables, name):
     plan = physical_plan(PLANS[name](tables))
     for op in FORBIDDEN:
         assert op not in plan, f"{name} uses {op}"
-    if "MapInPandas" in plan:
-        assert name == "analytics:approx_top_selling_books"
+    assert "MapInPandas" not in plan
 
 
 def bracket_groups(text: str) -> int:
@@ -96,3 +96,16 @@ def test_filters_reach_the_scan(tables):
 def test_scan_reads_only_needed_columns(tables):
     plan = physical_plan(R.low_stock_books(tables))
     assert "ReadSchema: struct<id:bigint,title:string,stock:int>" in plan
+
+
+def test_lines_meet_orders_after_one_shuffle(spark, tables):
+    """Removing re-sent lines and joining or summing them by order share one exchange."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert physical_plan(lines_per_order(tables["order_lines"])).count("Exchange hashpartitioning") == 1
+        orders = tables["book_orders"].withColumnRenamed("id", "order_id").select("order_id", "status")
+        joined = distinct_lines_by_order(tables["order_lines"]).join(orders, "order_id")
+        assert physical_plan(joined).count("Exchange hashpartitioning") == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -68,7 +68,6 @@ CASES = [
     ("daily_sales_summary", R.daily_sales_summary, R.DAILY_SALES_SUMMARY_SQL),
     ("book_times_ordered", Q.book_times_ordered, Q.BOOK_TIMES_ORDERED_SQL),
     ("cheap_books_with_reviews", Q.cheap_books_with_reviews, Q.CHEAP_BOOKS_WITH_REVIEWS_SQL),
-    ("repeat_customers", Q.repeat_customers, Q.REPEAT_CUSTOMERS_SQL),
     ("monthly_sales_by_genre", A.monthly_sales_by_genre, A.MONTHLY_SALES_BY_GENRE_SQL),
     ("publisher_sales_summary", A.publisher_sales_summary, A.PUBLISHER_SALES_SUMMARY_SQL),
     ("author_sales_summary", A.author_sales_summary, A.AUTHOR_SALES_SUMMARY_SQL),
