@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.llm.links import connected_components, in_blocks, spanning_links
@@ -44,25 +44,22 @@ def link_similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -
     """
     docs = docs.drop("n_shingles", "component_id")
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    signed = stored(
+    described = stored(
         texts.mapInArrow(
-            lambda batches: _sign(batches, words, percent),
-            "doc_id long, n_shingles long, set_a long, set_b long, signatures array<long>",
+            lambda batches: _describe(batches, words), "doc_id long, n_shingles long, set_a long, set_b long"
         ),
-        "signatures",
+        "documents-described",
     )
     sets = stored(
-        signed.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("named")),
+        described.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("named")),
         "sets",
     )
-    shared = signed.select("doc_id", F.explode("signatures").alias("signature")).where("doc_id is not null")
-    firsts = (
-        shared.groupBy("signature")
-        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        .where("first < last")
-        .select("signature", "first")
+    # signatures outnumber documents by far, so they are shuffled once and never stored
+    shared = texts.where("doc_id is not null").mapInArrow(
+        lambda batches: _sign(batches, words, percent), "doc_id long, signature long"
     )
-    meetings = shared.join(firsts, "signature").where("doc_id <> first")
+    first = F.min("doc_id").over(Window.partitionBy("signature"))
+    meetings = shared.withColumn("first", first).where("doc_id <> first")
     families = stored(
         connected_components(meetings.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
         .join(sets.select("named"), F.col("id") == F.col("named"))
@@ -86,8 +83,7 @@ def link_similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -
         "set-components",
     )
     found = (
-        signed.drop("signatures")
-        .join(of_sets, ["set_a", "set_b"], "left")
+        described.join(of_sets, ["set_a", "set_b"], "left")
         .select(
             F.col("doc_id").alias("found_id"),
             "n_shingles",
@@ -122,6 +118,8 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     empty subsets are only used by sets that have more of them than spares.
     """
     n = len(shingles)
+    if n == 0:
+        return np.empty(0, np.uint64)
     low, high = np.searchsorted(SIZE_BANDS, [n, max(n, 100 * n // percent)], "right")
     found = []
     for band in range(low, high + 1):
@@ -146,23 +144,26 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
+def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """The size of each document's set, and 128 bits that tell it from other sets."""
+    for batch in batches:
+        facts = np.zeros((len(batch), 3), np.uint64)
+        for i, text in enumerate(batch.column("text").to_pylist()):
+            shingles = shingle_set(text, words)
+            facts[i] = len(shingles), *(mixed(shingles, seed).sum(dtype=np.uint64) for seed in (1, 2))
+        columns = [pa.array(column) for column in facts.view(np.int64).T.copy()]
+        yield pa.record_batch([batch.column("doc_id"), *columns], ["doc_id", "n_shingles", "set_a", "set_b"])
+
+
 def _sign(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """A row for every signature of every document."""
     for batch in batches:
-        texts = batch.column("text")
-        for start in range(0, len(texts), 1000):
-            sets = [shingle_set(text, words) for text in texts[start : start + 1000].to_pylist()]
-            signed = [signatures(s, percent) if len(s) else s for s in sets]
-            ends = np.cumsum([0, *map(len, signed)], dtype=np.int32)
-            identity = np.array([[mixed(s, k).sum(dtype=np.uint64) for k in (1, 2)] for s in sets])
+        for start in range(0, len(batch), 1000):
+            part = batch.slice(start, 1000)
+            signed = [signatures(shingle_set(text, words), percent) for text in part.column("text").to_pylist()]
+            ids = np.repeat(part.column("doc_id").to_numpy(), [len(s) for s in signed])
             yield pa.record_batch(
-                [
-                    batch.column("doc_id")[start : start + 1000],
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array(identity[:, 0].astype(np.uint64).view(np.int64)),
-                    pa.array(identity[:, 1].astype(np.uint64).view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(signed).view(np.int64))),
-                ],
-                ["doc_id", "n_shingles", "set_a", "set_b", "signatures"],
+                [pa.array(ids), pa.array(np.concatenate(signed).view(np.int64))], ["doc_id", "signature"]
             )
 
 
