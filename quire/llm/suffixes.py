@@ -118,6 +118,8 @@ def equal_suffixes(text: bytes, starts: np.ndarray, group: np.ndarray, window: i
     tokens = byte_windows(text, TOKEN)
     equal, alive, tied = np.zeros(len(starts), bool), np.arange(len(starts)), group
     for depth in range(0, window, TOKEN):
+        if not len(alive):
+            break
         keys = mixed(tied + tokens[starts[alive] + depth])
         order = np.argsort(keys)
         same = keys[order][1:] == keys[order][:-1]

@@ -186,6 +186,15 @@ def test_quality_separates_held_out_texts(spark):
     assert {r["score"] for r in alone.collect()} == {0.5}
 
 
+def test_suffixes_that_part_early_are_not_equal():
+    text = bytes(range(256)) * 2
+    starts = np.array([0, 1, 256, 300])
+    group = np.zeros(4, np.uint64)
+    assert suffixes.equal_suffixes(text, starts, group, 200).tolist() == [True, False, True, False]
+    assert not suffixes.equal_suffixes(text, starts[:2], group[:2], 200).any()
+    assert not len(suffixes.equal_suffixes(text, starts[:0], group[:0], 200))
+
+
 def test_empty_table(docs):
     none = docs.where("false")
     assert substrings.remove_repeated_passages(none).count() == 0
