@@ -4,8 +4,8 @@ Signatures follow PartEnum: the n-gram hashes are split into partitions, so
 many that sets similar enough must nearly agree on one of them; each partition
 is split again, and every subset of its parts that leaves one out gives a
 signature. Similar sets therefore share a signature, whatever they differ in.
-Documents that share signatures, directly or through others, form families,
-and only within a family are sets compared.
+Within a band of set sizes, documents that share signatures, directly or through
+others, form a family, and only within a family are sets compared.
 """
 
 from __future__ import annotations
@@ -27,8 +27,9 @@ PARTS = 3
 #: Where bands of set sizes start: 1, 2, 3, ... and then a quarter larger each.
 SIZE_BANDS = np.unique(np.ceil(1.25 ** np.arange(0, 190)).astype(np.int64))
 
-#: Documents of a family compared in one task.
-BLOCK_DOCUMENTS = 3000
+#: Elements of a family's sets that make a block; a task compares two blocks at most. Small
+#: sets count as ``SMALL_SET`` elements, which bounds the documents of a block.
+BLOCK_ELEMENTS, SMALL_SET = 4_000_000, 500
 
 
 def link_similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -51,29 +52,36 @@ def link_similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -
         "documents-described",
     )
     sets = stored(
-        described.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("named")),
+        described.where("n_shingles > 0")
+        .groupBy("set_a", "set_b")
+        .agg(F.min("doc_id").alias("named"), F.min("n_shingles").alias("size")),
         "sets",
     )
-    # signatures outnumber documents by far, so they are shuffled once and never stored
-    shared = texts.where("doc_id is not null").mapInArrow(
-        lambda batches: _sign(batches, words, percent), "doc_id long, signature long"
+    # equal sets are signed once; signatures outnumber documents by far, so they are never stored
+    named = sized(sets.where("named is not null").select("named"))
+    shared = texts.join(named, F.col("doc_id") == F.col("named"), "left_semi").mapInArrow(
+        lambda batches: _sign(batches, words, percent), "entry long, signature long"
+    )
+    first = F.min("entry").over(Window.partitionBy("signature"))
+    meetings = shared.withColumn("first", first).where("entry <> first")
+    entries = sets.where("named is not null").mapInArrow(
+        lambda batches: _enter(batches, percent), "member long, size long, entry long, own boolean"
     )
-    first = F.min("doc_id").over(Window.partitionBy("signature"))
-    meetings = shared.withColumn("first", first).where("doc_id <> first")
     families = stored(
-        connected_components(meetings.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
-        .join(sets.select("named"), F.col("id") == F.col("named"))
-        .select(F.col("id").alias("member"), F.col("component").alias("family")),
+        connected_components(meetings.select(F.col("entry").alias("a"), F.col("first").alias("b")))
+        .join(entries, F.col("id") == F.col("entry"))
+        .select("member", "size", "own", F.col("component").alias("family")),
         "families",
     )
-    members = (
-        texts.join(sized(families), F.col("doc_id") == F.col("member"))
-        .select("doc_id", "family", "text")
-        .mapInArrow(lambda batches: _with_sets(batches, words), "doc_id long, family long, shingles binary")
-    )
-    units = in_blocks(stored(members, "family-sets"), ["family"], "doc_id", BLOCK_DOCUMENTS)
-    links = units.groupBy("family", "low", "high").applyInArrow(
-        lambda table: _link(table, percent), "a long, b long"
+    # where no member is of the band itself, there is nothing to compare
+    compared = families.join(families.where("own").select("family").distinct(), "family", "left_semi")
+    units = in_blocks(
+        compared, ["family"], "member", BLOCK_ELEMENTS, F.greatest("size", F.lit(SMALL_SET))
+    ).select("member", "own", "family", "block", "low", "high")
+    links = (
+        texts.join(sized(stored(units, "family-units")), F.col("doc_id") == F.col("member"))
+        .groupBy("family", "low", "high")
+        .applyInArrow(lambda table: _link(table, words, percent), "a long, b long")
     )
     components = stored(connected_components(links), "linked-documents")
     of_sets = stored(
@@ -107,22 +115,26 @@ def most_different(total: int, percent: int) -> int:
     return (100 - percent) * total // (100 + percent)
 
 
-def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of which sets of similar sizes share one if they link.
+def bands(sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The band of each set size, and that of the largest set it may link with."""
+    largest = np.maximum(sizes, 100 * sizes // percent)
+    return np.searchsorted(SIZE_BANDS, sizes, "right"), np.searchsorted(SIZE_BANDS, largest, "right")
+
+
+def signatures(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of which sets of similar sizes share one if they link, and the band of each.
 
-    Sizes fall into bands. A set is signed for its own band and for that of the
-    largest set it may link with. In a band whose sets differ in at most k
-    elements, no more than k // 2 partitions hold two differences or more; in
-    each of the others at least ``PARTS`` - 1 parts agree. Subsets of parts
-    without any element say nothing, so a few spare partitions are added and
-    empty subsets are only used by sets that have more of them than spares.
+    A set is signed for its own band of sizes and for those up to the largest
+    set it may link with, so two sets that link meet in the larger one's band.
+    In a band whose sets differ in at most k elements, no more than k // 2
+    partitions hold two differences or more; in each of the others at least
+    ``PARTS`` - 1 parts agree. Subsets of parts without any element say
+    nothing, so a few spare partitions are added and empty subsets are only
+    used by sets that have more of them than spares.
     """
-    n = len(shingles)
-    if n == 0:
-        return np.empty(0, np.uint64)
-    low, high = np.searchsorted(SIZE_BANDS, [n, max(n, 100 * n // percent)], "right")
-    found = []
-    for band in range(low, high + 1):
+    found, of_band = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    low, high = bands(np.array(len(shingles)), percent)
+    for band in range(low, high + 1) if len(shingles) else ():
         differ = most_different(2 * (int(SIZE_BANDS[band]) - 1), percent)
         if differ == 0:
             continue  # only equal sets link
@@ -141,7 +153,13 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         if np.count_nonzero(empty.any(axis=1)) <= spare:
             signed = signed[~empty.ravel()]
         found.append(signed)
-    return np.concatenate(found) if found else np.empty(0, np.uint64)
+        of_band.append(np.full(len(signed), band))
+    return np.concatenate(found), np.concatenate(of_band)
+
+
+def _entries(ids: np.ndarray, of_band: np.ndarray) -> np.ndarray:
+    """Names for documents in bands; should two be equal, a family is only larger than need be."""
+    return mixed(ids.astype(np.int64).view(np.uint64) + mixed(of_band.astype(np.uint64), 14)).view(np.int64)
 
 
 def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -156,33 +174,47 @@ def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
 
 
 def _sign(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """A row for every signature of every document."""
+    """A row for every signature of every document, under the document's name in the band."""
     for batch in batches:
         for start in range(0, len(batch), 1000):
             part = batch.slice(start, 1000)
             signed = [signatures(shingle_set(text, words), percent) for text in part.column("text").to_pylist()]
-            ids = np.repeat(part.column("doc_id").to_numpy(), [len(s) for s in signed])
+            ids = np.repeat(part.column("doc_id").to_numpy(), [len(s) for s, _ in signed])
+            hashes, of_band = (np.concatenate(column) for column in zip(*signed, strict=True))
             yield pa.record_batch(
-                [pa.array(ids), pa.array(np.concatenate(signed).view(np.int64))], ["doc_id", "signature"]
+                [pa.array(_entries(ids, of_band)), pa.array(hashes.view(np.int64))], ["entry", "signature"]
             )
 
 
-def _with_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+def _enter(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Every document under its names in the bands it is signed for; ``own`` marks that of its size."""
     for batch in batches:
-        sets = [shingle_set(text, words).tobytes() for text in batch.column("text").to_pylist()]
-        at = batch.schema.get_field_index("text")
-        yield batch.set_column(at, "shingles", pa.array(sets, pa.binary()))
+        ids, size = batch.column("named").to_numpy(), batch.column("size").to_numpy()
+        low, high = bands(size, percent)
+        row = np.repeat(np.arange(len(ids)), high - low + 1)
+        above = np.arange(len(row)) - np.searchsorted(row, row)
+        yield pa.record_batch(
+            {
+                "member": ids[row],
+                "size": size[row],
+                "entry": _entries(ids[row], low[row] + above),
+                "own": above == 0,
+            }
+        )
 
 
-def _link(table: pa.Table, percent: int) -> pa.Table:
+def _link(table: pa.Table, words: int, percent: int) -> pa.Table:
     """Enough links to connect what is linked in one unit of a family.
 
+    Two documents of a lower band are left to the family they form there.
+
     Sketches of the parity of elements per cell come first: they differ in no
     more cells than the sets differ in elements, so they only rule out pairs
     that can't link. The others are counted exactly.
     """
     ids = table.column("doc_id").to_numpy()
-    sets = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
+    own = table.column("own").to_numpy()
+    sets = [shingle_set(text.as_py(), words) for text in table.column("text")]
     size = np.array([len(s) for s in sets])
     cells = 64 << max(0, (most_different(2 * int(size.max()), percent) // 16).bit_length())
     parity = np.stack(
@@ -190,6 +222,7 @@ def _link(table: pa.Table, percent: int) -> pa.Table:
     ).view(np.uint64)
 
     def near(i: int, others: np.ndarray) -> np.ndarray:
+        others = others if own[i] else others[own[others]]
         most = (100 - percent) * (size[i] + size[others]) // (100 + percent)
         others, most = (x[np.abs(size[others] - size[i]) <= most] for x in (others, most))
         apart = np.bitwise_count(parity[others] ^ parity[i]).sum(axis=1, dtype=np.int64)

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm.store import sized, stored
@@ -65,10 +65,12 @@ def _between(edges: DataFrame) -> DataFrame:
     )
 
 
-def in_blocks(rows: DataFrame, group: list[str], member: str, most: int) -> DataFrame:
+def in_blocks(
+    rows: DataFrame, group: list[str], member: str, most: int, weight: Column | None = None
+) -> DataFrame:
     """``rows`` dealt into units in which all members of a ``group`` meet, none too large.
 
-    A group of up to ``most`` rows is one unit. A larger one is cut into
+    A group of up to ``most`` rows, or rows of that ``weight``, is one unit. A larger one is cut into
     blocks, and there is a unit for each pair of blocks, so its rows are
     repeated once per block. Adds ``block`` (a row's own), ``low`` and ``high``
     (the unit's pair); pairs within a block are only to be compared where
@@ -77,7 +79,7 @@ def in_blocks(rows: DataFrame, group: list[str], member: str, most: int) -> Data
     names = [f"large_{name}" for name in group]
     large = (
         rows.groupBy(*group)
-        .agg(F.count("*").alias("members"))
+        .agg(F.sum(F.lit(1) if weight is None else weight).alias("members"))
         .where(F.col("members") > most)
         .select(
             *(F.col(a).alias(b) for a, b in zip(group, names, strict=True)),

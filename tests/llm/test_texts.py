@@ -111,7 +111,7 @@ def test_signatures_are_shared_by_all_sets_that_link():
                 other[: differ // 2] = rng.integers(0, 1 << 63, differ // 2, dtype=np.uint64)
                 base, other = np.unique(base), np.unique(other)
                 if differ >= 2:
-                    assert np.isin(jaccard.signatures(base, percent), jaccard.signatures(other, percent)).any()
+                    assert np.isin(jaccard.signatures(base, percent)[0], jaccard.signatures(other, percent)[0]).any()
 
 
 def test_mix_takes_each_target(docs, rows):
