@@ -15,10 +15,10 @@ from quire.llm.store import sized, stored
 def connected_components(edges: DataFrame) -> DataFrame:
     """``id`` and ``component`` (smallest id reachable) of every id in ``edges`` (``a``, ``b``).
 
-    Each round, every id moves to its least neighbour under a bit mask of the
-    round, and links are drawn between the new places, until none is left. The
-    masks change which neighbour is least, so chains shrink by a constant
-    factor a round whatever their ids. Links with a null end are ignored; an id
+    Each round, every id moves to the least id within two links under a bit mask
+    of the round, and links are drawn between the new places, until none is
+    left. Two links take a star in one round, whatever its centre; the masks
+    change which id is least, so chains shrink by a constant factor a round. Links with a null end are ignored; an id
     linked only with itself is absent. No ids are collected.
     """
     edges = stored(_between(edges.select("a", "b")), "links")
@@ -29,14 +29,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         mask = F.lit(int(masks.integers(0, 1 << 62)))
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = F.min(F.col("b").bitwiseXOR(mask))
-        moves = stored(
+        beside = (
             both.groupBy("a")
-            .agg(least.alias("least"))
-            .select(
-                F.col("a").alias("old"),
-                F.least("least", F.col("a").bitwiseXOR(mask)).bitwiseXOR(mask).alias("new"),
-            ),
+            .agg(F.min(F.col("b").bitwiseXOR(mask)).alias("least"))
+            .select(F.col("a").alias("b"), F.least("least", F.col("a").bitwiseXOR(mask)).alias("least"))
+        )
+        moves = stored(
+            both.join(beside, "b")
+            .groupBy(F.col("a").alias("old"))
+            .agg(F.min("least").bitwiseXOR(mask).alias("new")),
             "moves",
         )
         if places is None:
