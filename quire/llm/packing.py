@@ -1,29 +1,42 @@
 """Packing documents into training sequences, related documents together.
 
-Documents are dealt at random into shards of bounded size. Each shard has an
-inverted index of its own with BM25 weights; the document that opens a sequence
-asks it for the most similar documents not used yet, and those fill the
-sequence. Documents are cut where a sequence ends, so nothing is padded.
+All documents are put in one order in which texts that share rare terms stand
+close to each other, and the order is cut into shards of bounded size. Each
+shard has an inverted index with BM25 weights of the whole corpus; the document
+that opens a sequence asks it for the most similar documents not used yet, and
+those fill the sequence. Documents are cut where a sequence ends, so nothing is
+padded.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quire.llm.store import sized, stored
+from quire.llm.vectors import from_binary
+from quire.operators.numbering import number_rows
+
 #: The split pattern of the rank files' vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Usual BM25 parameters, and how many of a document's strongest terms it searches with.
 K1, B, QUERY_TERMS = 1.2, 0.75, 24
 
+#: Dimensions of a document's direction, how many documents the tree of directions is fitted
+#: to, how many of them a leaf holds, and the planes that divide a leaf further.
+DIMENSIONS, FIT_DOCUMENTS, LEAF_DOCUMENTS, PLANES = 64, 1 << 16, 8, 16
+
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -50,13 +63,180 @@ def pack_documents(
     gives no pieces. Columns other than ``doc_id`` and ``text`` are ignored.
     """
     ranks = ranks or default_ranks()
-    docs = docs.select("doc_id", "text")
-    shards = max(1, -(-docs.count() // shard_documents))
+    encoded = docs.select("doc_id", "text").mapInArrow(
+        lambda batches: _encode(batches, ranks, end_id), "doc_id long, tokens long, ids binary"
+    )
+    encoded = stored(encoded.withColumn("row", F.monotonically_increasing_id()), "encoded-documents")
+    documents, tokens = encoded.agg(F.count("*"), F.sum("tokens")).first()
+    held = (
+        encoded.select("tokens", "ids")
+        .mapInArrow(_documents_with_term, "term long, documents long")
+        .groupBy("term")
+        .agg(F.sum("documents").alias("documents"))
+        .toArrow()  # at most the vocabulary
+    )
+    idf = _idf(held.column("term").to_numpy(), held.column("documents").to_numpy(), documents)
+    corpus = encoded.sparkSession.sparkContext.broadcast((idf, (tokens or 0) / max(1, documents)))
+    shards = _shards(encoded, corpus, documents, shard_documents)
     return (
-        docs.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)))
+        encoded.join(shards, "row")
         .groupBy("shard")
-        .applyInArrow(lambda key, table: _pack(key, table, ranks, end_id, size), PIECES)
+        .applyInArrow(lambda key, table: _pack(key, table, corpus.value, size), PIECES)
+    )
+
+
+def _shards(encoded: DataFrame, corpus: Broadcast, documents: int, shard_documents: int) -> DataFrame:
+    """The shard of every ``row``: equal stretches of the order in which related documents are close."""
+    shards = -(-documents // shard_documents)
+    if shards <= 1:
+        return encoded.select("row", F.lit(0).cast("long").alias("shard"))
+    directed = stored(
+        encoded.mapInArrow(
+            lambda batches: _direct(batches, corpus.value), "row long, doc_id long, content long, direction binary"
+        ),
+        "document-directions",
+    )
+    sample = (
+        directed.groupBy("content")
+        .agg(F.first("direction").alias("direction"))
+        .orderBy("content")
+        .limit(FIT_DOCUMENTS)
+        .toArrow()
     )
+    tree = encoded.sparkSession.sparkContext.broadcast(fit_tree(from_binary(sample.column("direction"), np.float32)))
+    places = directed.mapInArrow(
+        lambda batches: _place(batches, tree.value), "row long, doc_id long, content long, place long"
+    )
+    order = [F.col("place"), F.col("content"), F.col("doc_id")]
+    numbered = number_rows(places, order, "number", start=0)
+    shard = F.floor(F.col("number") * shards / documents).cast("long")
+    return sized(stored(numbered.select("row", shard.alias("shard")), "document-shards"))
+
+
+def _encode(batches: Iterator[pa.RecordBatch], ranks: str, end_id: int) -> Iterator[pa.RecordBatch]:
+    """Token ids of each document, in 16 bits each where they fit."""
+    encode = encoding(ranks).encode_ordinary
+    for batch in batches:
+        lengths, packed = [], []
+        for text in batch.column("text").to_pylist():
+            ids = np.array([*encode(text or ""), end_id], np.uint32)
+            lengths.append(len(ids))
+            packed.append(ids.astype("<u2" if ids.max() < 1 << 16 else "<u4").tobytes())
+        yield pa.record_batch(
+            [batch.column("doc_id").cast(pa.int64()), pa.array(lengths, pa.int64()), pa.array(packed, pa.binary())],
+            ["doc_id", "tokens", "ids"],
+        )
+
+
+def _documents(table: pa.Table | pa.RecordBatch) -> Iterator[np.ndarray]:
+    """The token ids that ``_encode`` packed."""
+    for tokens, ids in zip(table.column("tokens").to_pylist(), table.column("ids").to_pylist(), strict=True):
+        yield np.frombuffer(ids, f"<u{len(ids) // tokens}")
+
+
+def term_counts(ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct terms of a document and their counts; ``places`` is scratch space for every term."""
+    order = np.arange(len(ids))
+    places[ids] = order
+    last = places[ids]
+    own = np.flatnonzero(last == order)
+    return ids[own].astype(np.int64), np.bincount(last, minlength=len(ids))[own]
+
+
+def _documents_with_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of a task's documents hold each term."""
+    held, places = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for batch in batches:
+        for ids in _documents(batch):
+            if (top := int(ids.max())) >= len(held):
+                held = np.r_[held, np.zeros(top + 1 - len(held), np.int64)]
+                places = np.zeros(len(held), np.int64)
+            held[term_counts(ids, places)[0]] += 1
+    terms = np.flatnonzero(held)
+    yield pa.record_batch([pa.array(terms), pa.array(held[terms])], ["term", "documents"])
+
+
+def _idf(terms: np.ndarray, held: np.ndarray, documents: int) -> np.ndarray:
+    """The BM25 weight of each term by the documents that hold it."""
+    idf = np.zeros(int(terms.max(initial=-1)) + 1)
+    idf[terms] = np.log1p((documents - held + 0.5) / (held + 0.5))
+    return idf
+
+
+@lru_cache(maxsize=1)
+def _term_directions(terms: int) -> np.ndarray:
+    return np.random.default_rng(5).standard_normal((terms, DIMENSIONS), np.float32)
+
+
+def _direct(batches: Iterator[pa.RecordBatch], corpus: tuple[np.ndarray, float]) -> Iterator[pa.RecordBatch]:
+    """Directions of documents: the more weight two have in common terms, the smaller their angle."""
+    idf, mean_length = corpus
+    of_terms, places = _term_directions(len(idf)), np.zeros(len(idf), np.int64)
+    for batch in batches:
+        directions, contents = [], []
+        for ids in _documents(batch):
+            terms, count = term_counts(ids, places)
+            length = len(ids) / mean_length
+            weight = idf[terms] * count * (K1 + 1) / (count + K1 * (1 - B + B * length))
+            direction = weight.astype(np.float32) @ of_terms[terms]
+            directions.append((direction / max(np.linalg.norm(direction), 1e-9)).astype(np.float32).tobytes())
+            contents.append(int.from_bytes(blake2b(ids.tobytes(), digest_size=8).digest(), "little", signed=True))
+        yield pa.record_batch(
+            {
+                "row": batch.column("row"),
+                "doc_id": batch.column("doc_id"),
+                "content": pa.array(contents, pa.int64()),
+                "direction": pa.array(directions, pa.binary()),
+            }
+        )
+
+
+def fit_tree(sample: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A binary tree over directions: per node an axis and where it is cut, per leaf the middle.
+
+    A node is cut across the axis along which its documents differ most, at the
+    widest gap among the middle half of them, so that groups stay whole.
+    """
+    depth = max(0, (len(sample) // LEAF_DOCUMENTS).bit_length() - 1)
+    axes, cuts = np.zeros((2**depth, DIMENSIONS), np.float32), np.zeros(2**depth, np.float32)
+    middles = np.zeros((2**depth, DIMENSIONS), np.float32)
+    parts = {1: sample}
+    for node in range(1, 2**depth):
+        part = parts.pop(node)
+        if len(part) > 1:
+            centred = part - part.mean(axis=0)
+            axis = centred[np.argmax((centred**2).sum(axis=1))]
+            for _ in range(8):
+                axis = centred.T @ (centred @ axis)
+                axis = axis / max(np.linalg.norm(axis), 1e-9)
+            along = np.sort(part @ axis)
+            low, high = len(along) // 4, max(len(along) * 3 // 4, len(along) // 4 + 1)
+            gap = low + int(np.argmax(np.diff(along[low : high + 1])))
+            axes[node], cuts[node] = axis, (along[gap] + along[gap + 1]) / 2
+        above = part @ axes[node] > cuts[node]
+        parts[2 * node], parts[2 * node + 1] = part[~above], part[above]
+    for node, part in parts.items():
+        if len(part):
+            middles[node - 2**depth] = part.mean(axis=0)
+    return axes, cuts, middles
+
+
+def places_in(tree: tuple[np.ndarray, np.ndarray, np.ndarray], directions: np.ndarray) -> np.ndarray:
+    """Each direction's leaf, and within it the sides of ``PLANES`` planes through its middle."""
+    axes, cuts, middles = tree
+    node = np.ones(len(directions), np.int64)
+    while len(node) and node[0] < len(axes):
+        node = 2 * node + ((directions * axes[node]).sum(axis=1) > cuts[node])
+    leaf = node - len(axes)
+    planes = np.random.default_rng(6).standard_normal((DIMENSIONS, PLANES), np.float32)
+    sides = (directions - middles[leaf]) @ planes > 0
+    return (leaf << PLANES) + sides @ (1 << np.arange(PLANES)[::-1])
+
+
+def _place(batches: Iterator[pa.RecordBatch], tree: tuple) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        places = places_in(tree, from_binary(batch.column("direction"), np.float32))
+        yield batch.drop_columns(["direction"]).append_column("place", pa.array(places, pa.int64()))
 
 
 @lru_cache(maxsize=2)
@@ -67,18 +247,23 @@ def encoding(ranks: str) -> tiktoken.Encoding:
 
 
 class Bm25Index:
-    """An inverted index of one shard: per term the documents that hold it, with weights."""
+    """An inverted index of one shard: per term the documents that hold it, with weights.
+
+    ``corpus`` has the weight of each term and the mean length of documents;
+    without it, the shard is the corpus.
+    """
 
-    def __init__(self, documents: list[np.ndarray]):
-        found = [np.unique(ids, return_counts=True) for ids in documents]
+    def __init__(self, documents: list[np.ndarray], corpus: tuple[np.ndarray, float] | None = None):
+        places = np.zeros(max(int(ids.max()) for ids in documents) + 1, np.int64)
+        found = [term_counts(ids, places) for ids in documents]
         doc = np.repeat(np.arange(len(found)), [len(terms) for terms, _ in found])
-        terms = np.concatenate([terms for terms, _ in found]).astype(np.int64)
+        terms = np.concatenate([terms for terms, _ in found])
         count = np.concatenate([counts for _, counts in found])
         length = np.array([len(ids) for ids in documents], float)
         held = np.bincount(terms)
-        idf = np.log1p((len(found) - held + 0.5) / (held + 0.5))
+        idf, mean_length = corpus or (_idf(np.arange(len(held)), held, len(found)), length.mean())
         weight = idf[terms] * count * (K1 + 1)
-        weight /= count + K1 * (1 - B + B * length / length.mean())[doc]
+        weight /= count + K1 * (1 - B + B * length / mean_length)[doc]
         # each document searches with its strongest terms
         order = np.lexsort((terms, -weight, doc))
         starts = np.searchsorted(doc, np.arange(len(found) + 1))
@@ -99,9 +284,9 @@ class Bm25Index:
         return np.argsort(-score, kind="stable")
 
 
-def _order(documents: list[np.ndarray], size: int) -> list[int]:
+def _order(documents: list[np.ndarray], corpus: tuple[np.ndarray, float], size: int) -> list[int]:
     """Documents in packing order: the one that opens a sequence, then its unused neighbours."""
-    index, used = Bm25Index(documents), np.zeros(len(documents), bool)
+    index, used = Bm25Index(documents, corpus), np.zeros(len(documents), bool)
     order: list[int] = []
     tokens = 0
     for following in range(len(documents)):
@@ -136,13 +321,10 @@ def sequence_starts(total: int, size: int) -> np.ndarray:
     return np.r_[0, np.cumsum(lengths)].astype(np.int64)
 
 
-def _pack(key: tuple, table: pa.Table, ranks: str, end_id: int, size: int) -> pa.Table:
-    table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    encode = encoding(ranks).encode_ordinary
-    documents = [
-        np.array([*encode(text or ""), end_id], np.uint32) for text in table.column("text").to_pylist()
-    ]
-    order = np.array(_order(documents, size))
+def _pack(key: tuple, table: pa.Table, corpus: tuple[np.ndarray, float], size: int) -> pa.Table:
+    table = table.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
+    documents = [*_documents(table)]
+    order = np.array(_order(documents, corpus, size))
     lengths = np.array([len(d) for d in documents])[order]
     doc_starts = np.r_[0, np.cumsum(lengths)]
     sequences = sequence_starts(int(doc_starts[-1]), size)

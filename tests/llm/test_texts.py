@@ -170,6 +170,23 @@ def test_index_finds_related_documents():
     assert {int(d) % 5 for d in index.neighbours(7)[:4]} == {2}
 
 
+def test_related_documents_share_sequences_in_a_corpus_of_many_shards(spark):
+    # made-up texts on 60 topics, ten on each, in 12 shards
+    rng = random.Random(8)
+    topic = lambda t: " ".join(f"{w}{t * 37 % 61}" for w in rng.choices(["river", "stone", "lamp", "cloud", "fern"], k=40))
+    filler = lambda: " ".join(rng.choices(["and", "the", "of", "it", "was"], k=40))
+    rows = [(i, f"{topic(i % 60)} {filler()}") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    pieces = packing.pack_documents(docs, size=1024, shard_documents=50).collect()
+    assert {p["doc_id"] for p in pieces} == set(range(600))
+    held = {}
+    for p in pieces:
+        held.setdefault(p["sequence_id"], set()).add(p["doc_id"])
+    pairs = [(a % 60, b % 60) for docs in held.values() for a in docs for b in docs if a < b]
+    # dealt at random, about one pair in twenty would be of one topic
+    assert sum(a == b for a, b in pairs) > 0.4 * len(pairs)
+
+
 def test_quality_separates_held_out_texts(spark):
     rng = random.Random(4)
     words = ["river", "stone", "walks", "under", "a", "the", "light", "over", "green", "and"]
