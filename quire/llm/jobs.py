@@ -24,10 +24,11 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Words, removed words and a digest of what is left per document, passages of 20 words."""
+    """Words, removed words and a digest of the words left, joined by one space, passages of 20 words."""
     docs = read_corpus(spark, folder, "documents").select("doc_id", "text")
     kept = substrings.remove_repeated_passages(docs)
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,6 @@ pass, so unique text, the bulk of a corpus, is never shuffled window by window.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm.sketch import may_repeat, sketch_repeats
-from quire.llm.words import covered, window_minima, word_hashes, word_windows
+from quire.llm.words import covered, window_minima, word_edges, word_hashes, word_windows
 
 #: Words in the phrases that stand for a window in the sketch.
 PHRASE = 8
@@ -29,12 +28,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
 
     A word goes if it lies in a run of ``window`` words whose sequence also
     starts earlier: in a document with a smaller ``doc_id``, or further up in
-    the same one. Windows are judged on the input. ``text`` becomes the kept
-    words joined by one space, ``n_words`` and ``n_removed`` are added (or
-    replaced), and every other column stays.
+    the same one. Windows are judged on the input. Each run of such words is cut
+    out of ``text`` from its first word to its last; line breaks and spaces
+    around it stay, and so do texts without such words. ``n_words`` and
+    ``n_removed`` are added (or replaced), and every other column stays.
 
-    Null and empty texts have no words and come back empty; texts shorter than
-    a window stay whole. Rows without an id count as one last document, and
+    Null and empty texts have no words, and texts shorter than a window stay
+    whole. Rows without an id count as one last document, and
     rows that share an id don't take text from each other. ``window`` must be
     at least ``PHRASE``.
     """
@@ -52,7 +52,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     )
     joined = base.join(firsts, F.col("doc_id").eqNullSafe(F.col("first_id")), "left").drop("first_id")
     schema = base.withColumns(
-        {"text": F.lit(""), "n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}
+        {"text": F.col("text").cast("string"), "n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}
     ).schema
     return joined.mapInArrow(lambda batches: _without(batches, sketch, window), schema)
 
@@ -99,6 +99,15 @@ def _candidates(
             )
 
 
+def _cut(text: bytes, gone: np.ndarray) -> bytes:
+    """``text`` without the runs of words marked in ``gone``."""
+    starts, ends = word_edges(text)
+    turns = np.flatnonzero(np.diff(np.r_[False, gone, False]))
+    kept_from = [0, *ends[turns[1::2] - 1].tolist()]
+    kept_to = [*starts[turns[::2]].tolist(), len(text)]
+    return b"".join(text[a:b] for a, b in zip(kept_from, kept_to, strict=True))
+
+
 def _without(
     batches: Iterator[pa.RecordBatch], sketch: Broadcast, window: int
 ) -> Iterator[pa.RecordBatch]:
@@ -107,14 +116,14 @@ def _without(
         texts, totals, removed = [], [], []
         kept_windows = batch.column("first_windows")
         for i, text in enumerate(batch.column("text").to_pylist()):
-            text = (text or "").encode()
-            words, hashes, maybe, first = _windows(text, sketch.value, window)
+            data = (text or "").encode()
+            words, hashes, maybe, first = _windows(data, sketch.value, window)
             kept = kept_windows[i].values
             if kept is not None and maybe.any():
                 is_first = np.isin(hashes, kept.to_numpy(zero_copy_only=False).view(np.uint64))
                 maybe &= ~(is_first & (first == np.arange(len(first))))
             gone = covered(maybe, window, len(words)) if maybe.any() else np.zeros(len(words), bool)
-            texts.append(b" ".join(compress(text.split(), ~gone)).decode())
+            texts.append(_cut(data, gone).decode() if gone.any() else text)
             totals.append(len(words))
             removed.append(int(gone.sum()))
         at = batch.schema.get_field_index("text")

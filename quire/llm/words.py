@@ -56,12 +56,17 @@ def byte_windows(text: bytes, size: int) -> np.ndarray:
     return stretch_hashes(text, starts, starts + size)
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """A hash of every word, in order."""
+def word_edges(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where every word starts and ends."""
     space = np.ones(len(text) + 2, bool)
     space[1:-1] = _SPACE[np.frombuffer(text, np.uint8)]
     edges = np.flatnonzero(space[1:] != space[:-1])
-    return stretch_hashes(text, edges[::2], edges[1::2])
+    return edges[::2], edges[1::2]
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """A hash of every word, in order."""
+    return stretch_hashes(text, *word_edges(text))
 
 
 def word_windows(words: np.ndarray, size: int, seed: int = 0) -> np.ndarray:

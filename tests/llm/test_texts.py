@@ -58,7 +58,14 @@ def test_passages_match_brute_force(docs, rows):
             if window in seen:
                 gone[i : i + 20] = [True] * 20
             seen.add(window)
-        kept = b" ".join(w for w, g in zip(words, gone, strict=True) if not g).decode()
+        spans = [m.span() for m in WORDS.finditer((text or "").encode())]
+        kept, end, last = b"", 0, False
+        for (a, b), g in zip(spans, gone, strict=True):
+            # white space before a word goes only inside a removed run
+            kept += b"" if g and last else text.encode()[end:a]
+            kept += b"" if g else text.encode()[a:b]
+            end, last = b, g
+        kept = (kept + text.encode()[end:]).decode() if text else text
         want[doc] = (kept, len(words), sum(gone))
     result = substrings.remove_repeated_passages(docs)
     assert result.columns == [*docs.columns, "n_words", "n_removed"]
@@ -66,6 +73,17 @@ def test_passages_match_brute_force(docs, rows):
     assert sum(w[2] for w in want.values()) > 1000
 
 
+def test_texts_keep_their_lines_and_indentation(spark):
+    # made-up texts: a clean one, and one that repeats a passage of it
+    passage = " ".join(f"w{i}" for i in range(30))
+    clean = f"def f():\n    return 1\n\n  {passage}\n"
+    rows = [(1, clean), (2, f"One\n\n\t{passage}\n\n  two\n"), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert found(substrings.remove_repeated_passages(docs), "text") == {
+        1: (clean,), 2: ("One\n\n\t\n\n  two\n",), 3: (None,),
+    }
+
+
 def test_bytes_match_brute_force(docs, rows):
     texts = {doc: (text or "").encode() for doc, text, _ in rows}
     count = Counter(t[i : i + 200] for t in texts.values() for i in range(len(t) - 199))
