@@ -40,31 +40,55 @@ def link_similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -
     link when at least ``percent`` in 100 of their sets' union is common.
     ``n_shingles`` is the set's size and ``component_id`` the smallest
     ``doc_id`` reachable by links. Texts without words have size 0 and link
-    with nothing. Rows that share an id share their links; a row without an id
-    has no component. Columns of those names are replaced.
+    with nothing. Every row is judged by its own text, also where rows share
+    an id; a row without an id has no component. Columns of those names are
+    replaced.
     """
-    docs = docs.drop("n_shingles", "component_id")
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    return _linked(docs.drop("n_shingles", "component_id"), words, percent).select(
+        "doc.*",
+        "n_shingles",
+        F.when(F.col("doc.doc_id").isNotNull(), F.coalesce("first_id", "doc.doc_id")).alias("component_id"),
+    )
+
+
+def distinct_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """One row of each component that ``link_similar_documents`` finds, and all texts without words.
+
+    The row with the smallest ``doc_id`` stays; rows without an id take part
+    like others, but stay only where no linked row has one.
+    """
+    return _linked(docs, words, percent).where("first_row is null or row = first_row").select("doc.*")
+
+
+def _linked(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Each row of ``docs`` as ``doc``, its number, and number and id of the first row of its component."""
+    whole = docs.select(F.struct("*").alias("doc"), F.col("text").cast("binary").alias("text"))
+    facts = whole.select("doc", *(F.lit(0).cast("long").alias(name) for name in ("n_shingles", "set_a", "set_b")))
+    # stored, so that every row keeps its number
     described = stored(
-        texts.mapInArrow(
-            lambda batches: _describe(batches, words), "doc_id long, n_shingles long, set_a long, set_b long"
-        ),
+        whole.mapInArrow(lambda batches: _describe(batches, words), facts.schema)
+        .withColumn("row", F.monotonically_increasing_id())
+        .withColumn("content", F.xxhash64("doc.text")),
         "documents-described",
     )
+    texts = described.select("row", F.col("doc.text").cast("binary").alias("text"))
+    doc_id = F.col("doc.doc_id").cast("long")
+    place = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), "content", "row")
     sets = stored(
         described.where("n_shingles > 0")
         .groupBy("set_a", "set_b")
-        .agg(F.min("doc_id").alias("named"), F.min("n_shingles").alias("size")),
+        .agg(F.min(place).alias("first"), F.min("n_shingles").alias("size"))
+        .withColumn("named", F.col("first.row")),
         "sets",
     )
     # equal sets are signed once; signatures outnumber documents by far, so they are never stored
-    named = sized(sets.where("named is not null").select("named"))
-    shared = texts.join(named, F.col("doc_id") == F.col("named"), "left_semi").mapInArrow(
+    named = sized(sets.select("named"))
+    shared = texts.join(named, F.col("row") == F.col("named"), "left_semi").mapInArrow(
         lambda batches: _sign(batches, words, percent), "entry long, signature long"
     )
     first = F.min("entry").over(Window.partitionBy("signature"))
     meetings = shared.withColumn("first", first).where("entry <> first")
-    entries = sets.where("named is not null").mapInArrow(
+    entries = sets.select("named", "size").mapInArrow(
         lambda batches: _enter(batches, percent), "member long, size long, entry long, own boolean"
     )
     families = stored(
@@ -79,29 +103,25 @@ def link_similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -
         compared, ["family"], "member", BLOCK_ELEMENTS, F.greatest("size", F.lit(SMALL_SET))
     ).select("member", "own", "family", "block", "low", "high")
     links = (
-        texts.join(sized(stored(units, "family-units")), F.col("doc_id") == F.col("member"))
+        texts.join(sized(stored(units, "family-units")), F.col("row") == F.col("member"))
         .groupBy("family", "low", "high")
         .applyInArrow(lambda table: _link(table, words, percent), "a long, b long")
     )
     components = stored(connected_components(links), "linked-documents")
-    of_sets = stored(
+    grouped = stored(
         sets.join(components, F.col("named") == F.col("id"), "left").select(
-            "set_a", "set_b", F.coalesce("component", "named").alias("component_id")
+            "set_a", "set_b", "first", F.coalesce("component", "named").alias("component")
         ),
         "set-components",
     )
-    found = (
-        described.join(of_sets, ["set_a", "set_b"], "left")
-        .select(
-            F.col("doc_id").alias("found_id"),
-            "n_shingles",
-            F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"),
-        )
+    firsts = grouped.groupBy("component").agg(F.min("first").alias("first"))
+    of_sets = stored(
+        grouped.drop("first")
+        .join(firsts, "component")
+        .select("set_a", "set_b", F.col("first.row").alias("first_row"), F.col("first.doc_id").alias("first_id")),
+        "first-rows",
     )
-    if docs.columns == ["doc_id"]:
-        return found.withColumnRenamed("found_id", "doc_id")
-    found = found.dropDuplicates(["found_id"])
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left").drop("found_id")
+    return described.join(sized(of_sets), ["set_a", "set_b"], "left")
 
 
 def shingle_set(text: bytes | None, words: int) -> np.ndarray:
@@ -170,7 +190,7 @@ def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
             shingles = shingle_set(text, words)
             facts[i] = len(shingles), *(mixed(shingles, seed).sum(dtype=np.uint64) for seed in (1, 2))
         columns = [pa.array(column) for column in facts.view(np.int64).T.copy()]
-        yield pa.record_batch([batch.column("doc_id"), *columns], ["doc_id", "n_shingles", "set_a", "set_b"])
+        yield pa.record_batch([batch.column("doc"), *columns], ["doc", "n_shingles", "set_a", "set_b"])
 
 
 def _sign(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -179,7 +199,7 @@ def _sign(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterat
         for start in range(0, len(batch), 1000):
             part = batch.slice(start, 1000)
             signed = [signatures(shingle_set(text, words), percent) for text in part.column("text").to_pylist()]
-            ids = np.repeat(part.column("doc_id").to_numpy(), [len(s) for s, _ in signed])
+            ids = np.repeat(part.column("row").to_numpy(), [len(s) for s, _ in signed])
             hashes, of_band = (np.concatenate(column) for column in zip(*signed, strict=True))
             yield pa.record_batch(
                 [pa.array(_entries(ids, of_band)), pa.array(hashes.view(np.int64))], ["entry", "signature"]
@@ -212,7 +232,7 @@ def _link(table: pa.Table, words: int, percent: int) -> pa.Table:
     more cells than the sets differ in elements, so they only rule out pairs
     that can't link. The others are counted exactly.
     """
-    ids = table.column("doc_id").to_numpy()
+    ids = table.column("row").to_numpy()
     own = table.column("own").to_numpy()
     sets = [shingle_set(text.as_py(), words) for text in table.column("text")]
     size = np.array([len(s) for s in sets])

@@ -118,6 +118,21 @@ def test_linked_documents_match_brute_force(docs, rows, words, percent):
     assert found(result, "n_shingles", "component_id") == {d: (len(sets[d]), place[d]) for d in sets}
 
 
+def test_one_row_of_each_group_stays(spark):
+    # made-up rows: repeated ones, copies without ids, and different texts under one id
+    text = lambda seed: " ".join(random.Random(seed).choices([f"w{i}" for i in range(300)], k=80))
+    rows = [(1, text(1))] * 3 + [(None, text(2))] * 4 + [(None, text(1))] * 2 + [(None, text(3) + " end")]
+    rows += [(5, text(4)), (5, text(5)), (4, text(4) + " end"), (None, text(3)), (None, None), (None, None), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in jaccard.distinct_documents(docs).collect()]
+    third = [r for r in kept if r[1] and r[1].startswith(text(3))]
+    assert len(third) == 1
+    rest = Counter(r for r in kept if r not in third)
+    assert rest == Counter(
+        [(1, text(1)), (None, text(2)), (4, text(4) + " end"), (5, text(5)), (None, None), (None, None), (8, "")]
+    )
+
+
 def test_signatures_are_shared_by_all_sets_that_link():
     rng = np.random.default_rng(0)
     for percent in (80, 90):
