@@ -62,10 +62,10 @@ def source_targets(totals: DataFrame, passes: int = 3) -> DataFrame:
 def mix_plan(sizes: DataFrame, passes: int = 3) -> DataFrame:
     """Where the mix ends in each source, one row per source.
 
-    ``sizes`` has one row per document: ``doc_id``, ``source``, ``size`` and
-    ``key``, its place in the random order. A source whose target exceeds its
-    size is taken in whole ``epochs`` first; ``cut_key`` and ``cut_id`` name
-    the document in which the rest of the budget ends and ``cut_words`` the
+    ``sizes`` has one row per document: ``mix_row``, a number of its own,
+    ``doc_id``, ``source``, ``size`` and ``key``, its place in the random order. A source whose target exceeds its
+    size is taken in whole ``epochs`` first; ``cut_key``, ``cut_id`` and
+    ``cut_row`` name the document in which the rest of the budget ends and ``cut_words`` the
     words taken from it. Keys are spread evenly, so equal ranges of keys hold
     about equally many documents however large the source is. A source of n
     documents has the square root of n ranges: their totals give each range its
@@ -112,7 +112,7 @@ def mix_plan(sizes: DataFrame, passes: int = 3) -> DataFrame:
     offsets = stored(offsets, "mix-offsets")
     within = (
         Window.partitionBy("source")
-        .orderBy("key", "doc_id")
+        .orderBy("key", "doc_id", "mix_row")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     cuts = (
@@ -126,12 +126,13 @@ def mix_plan(sizes: DataFrame, passes: int = 3) -> DataFrame:
             "cut_source",
             F.col("key").alias("cut_key"),
             F.col("doc_id").alias("cut_id"),
+            F.col("mix_row").alias("cut_row"),
             (F.col("rest") - F.col("before")).alias("cut_words"),
         )
     )
     return stored(
         budgets.join(cuts, F.col("source").eqNullSafe(F.col("cut_source")), "left").select(
-            "source", "source_size", "target", "epochs", "cut_key", "cut_id", "cut_words"
+            "source", "source_size", "target", "epochs", "cut_key", "cut_id", "cut_row", "cut_words"
         ),
         "mix-plan",
     )
@@ -144,14 +145,15 @@ def mix_sources(docs: DataFrame, passes: int = 3) -> DataFrame:
     source takes its target to the word; the document in which the budget ends
     is taken in part. Null and empty texts have size 0 and take nothing; rows
     of a null source form a source of their own, the last. Rows that share a
-    ``doc_id`` share a place in the order, and if the budget ends there, each
-    gets the part of the first. A corpus without words takes nothing. Columns
-    of those four names are replaced.
+    ``doc_id``, or have none, are ordered by their texts and taken one by one.
+    A corpus without words takes nothing. Columns of those four names are
+    replaced.
     """
     made = ["size", "source_size", "target", "taken"]
     base = docs.drop(*made)
-    placed = _placed(base)
-    sizes = stored(placed.select("doc_id", "source", "size", "key"), "mix-sizes")
+    # stored, so that every row keeps its number
+    placed = stored(_placed(base), "mix-documents")
+    sizes = placed.select("mix_row", "doc_id", "source", "size", "key")
     return _taken(placed, mix_plan(sizes, passes)).select(*base.columns, *made)
 
 
@@ -171,18 +173,18 @@ def mixed_documents(docs: DataFrame, passes: int = 3) -> DataFrame:
 
 
 def _placed(docs: DataFrame) -> DataFrame:
-    """Documents with their size and their place (0 to 1) in the random order."""
-    key = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / F.lit(float(1 << 53))
-    return docs.withColumn("size", word_count("text")).withColumn("key", key)
+    """Documents with a number, their size and their place (0 to 1) in the random order."""
+    key = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / F.lit(float(1 << 53))
+    return docs.withColumns({"size": word_count("text"), "key": key, "mix_row": F.monotonically_increasing_id()})
 
 
 def _taken(placed: DataFrame, plan: DataFrame) -> DataFrame:
     plan = plan.withColumnRenamed("source", "plan_source")
     joined = placed.join(sized(plan), F.col("source").eqNullSafe(F.col("plan_source")), "left")
-    place, cut = F.struct("key", "doc_id"), F.struct("cut_key", "cut_id")
+    place, cut = F.struct("key", "doc_id", "mix_row"), F.struct("cut_key", "cut_id", "cut_row")
     last = (
         F.when(F.col("cut_key").isNull(), 0)
-        .when((F.col("key") == F.col("cut_key")) & F.col("doc_id").eqNullSafe(F.col("cut_id")), F.col("cut_words"))
+        .when(F.col("mix_row") == F.col("cut_row"), F.col("cut_words"))
         .when(place < cut, F.col("size"))
         .otherwise(0)
     )

@@ -170,6 +170,18 @@ def test_mix_takes_each_target(docs, rows):
     assert again == {r["doc_id"]: r["taken"] for r in result}
 
 
+def test_mix_takes_its_target_from_rows_without_ids(spark):
+    # made-up rows: copies and different texts under no id or a shared one
+    rows = [(None, "a b c d e f g", "x")] * 40 + [(None, "k " * i, "x") for i in range(30)]
+    rows += [(7, "one two three", "y")] * 50 + [(i, "w " * 40, "z") for i in range(9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    result = mixing.mix_sources(docs).collect()
+    assert len(result) == len(rows) and all(0 <= r["taken"] <= 3 * r["size"] for r in result)
+    for source in "xyz":
+        taken = [(r["taken"], r["target"]) for r in result if r["source"] == source]
+        assert abs(sum(t for t, _ in taken) - taken[0][1]) <= 1
+
+
 def test_mixed_documents_repeat_whole_texts(docs):
     taken = found(mixing.mix_sources(docs), "size", "taken")
     copies = Counter(r["doc_id"] for r in mixing.mixed_documents(docs).collect())
