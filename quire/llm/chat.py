@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm.store import sized, stored
+from quire.operators.numbering import number_rows
 
 #: States are the role of the last message; the first is the start of a conversation.
 ROLES = ("", "system", "user", "assistant")
@@ -25,8 +26,8 @@ FOLLOWS = ((1, 2), (2,), (3,), (2,))
 #: What repairs cost. A turn without a known role has to get one anyway.
 MERGE, INSERT, RELABEL, NAME = 1, 2, 3, 1
 
-#: Turn numbers that are handled together; longer conversations are cut into chunks.
-CHUNK_TURNS, BUCKET_ROWS = 1000, 20_000
+#: Rows that are handled together; longer conversations are cut into chunks.
+CHUNK_ROWS, BUCKET_ROWS = 1000, 20_000
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 
@@ -46,27 +47,22 @@ def render_conversations(turns: DataFrame) -> DataFrame:
     text can open or close a message. Other columns are left out.
     """
     turns = turns.select("conv_id", F.col("turn").cast("long").alias("turn"), "role", "text")
-    chunk = F.coalesce(F.floor(F.col("turn") / CHUNK_TURNS), F.lit((1 << 62) - 1)).cast("long")
-    turns = turns.withColumn("chunk", chunk)
+    turns = in_chunks(turns)
     buckets = max(1, -(-turns.count() // BUCKET_ROWS))
     bucket = F.pmod(F.xxhash64("conv_id", "chunk"), F.lit(buckets)).alias("bucket")
-    long = (
-        turns.groupBy("conv_id")
-        .agg(F.min("chunk").alias("first_chunk"), F.max("chunk").alias("last_chunk"))
-        .where("first_chunk < last_chunk")
-        .select(F.col("conv_id").alias("long_id"), F.lit(True).alias("is_long"))
-    )
-    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
-    long = stored(long, "long-conversations")
     costs = (
-        turns.join(sized(long), is_long)
+        turns.where("is_long")
         .groupBy(bucket)
-        .applyInArrow(_chunk_costs, "conv_id long, chunk long, costs array<double>")
+        .applyInArrow(
+            _chunk_costs,
+            "conv_id long, chunk long, costs array<double>, first_turn long, last_turn long, "
+            "last_rows long, only_turn boolean",
+        )
     )
-    # one row per thousand turns is left of a long conversation
+    # one row per thousand rows is left of a long conversation
     ends = stored(
         costs.groupBy("conv_id").applyInArrow(
-            _chunk_ends, "end_id long, end_chunk long, enter int, leave int"
+            _chunk_ends, "end_id long, end_chunk long, enter int, leave int, first_place long"
         ),
         "chunk-ends",
     )
@@ -83,6 +79,32 @@ def render_conversations(turns: DataFrame) -> DataFrame:
     )
 
 
+def in_chunks(turns: DataFrame) -> DataFrame:
+    """``turns`` with their ``number`` in order, and the ``chunk`` of their conversation.
+
+    Chunks are cut by row, so none is large, whatever the turn numbers are.
+    ``is_long`` marks conversations of more than one chunk.
+    """
+    order = [F.col("conv_id")]
+    for name in ("turn", "role", "text"):
+        order += [F.col(name).isNull(), F.col(name)]
+    numbered = number_rows(turns, order, "number")
+    long = (
+        numbered.groupBy("conv_id")
+        .agg(F.min("number").alias("first_number"), F.count("*").alias("rows"))
+        .where(F.col("rows") > CHUNK_ROWS)
+        .select(F.col("conv_id").alias("long_id"), "first_number")
+    )
+    long = stored(long, "long-conversations")
+    chunk = F.floor((F.col("number") - F.col("first_number")) / CHUNK_ROWS).cast("long")
+    return (
+        numbered.join(sized(long), F.col("conv_id").eqNullSafe(F.col("long_id")), "left")
+        .withColumn("chunk", F.coalesce(chunk, F.lit(0).cast("long")))
+        .withColumn("is_long", F.col("first_number").isNotNull())
+        .drop("long_id", "first_number")
+    )
+
+
 def steps(role: str | None, state: int) -> dict[int, tuple[int, str, int]]:
     """For each role a turn may take after ``state``: cost, repair, and the role of an inserted message."""
     known = (role or "").strip().lower()
@@ -129,24 +151,39 @@ def cheapest(roles: list[str | None], enter: int, leave: int | None = None) -> t
 
 def _chunks(table: pa.Table) -> Iterator[tuple[tuple, list[dict]]]:
     """The rows of each chunk of a conversation, in order."""
-    order = ["conv_id", "chunk", "turn", "role", "text"]
-    rows = table.sort_by([(name, "ascending") for name in order]).to_pylist()
+    rows = table.sort_by("number").to_pylist()
     yield from ((key, [*part]) for key, part in groupby(rows, lambda row: (row["conv_id"], row["chunk"])))
 
 
 def _chunk_costs(table: pa.Table) -> pa.Table:
-    """Per chunk the least cost from every state to every other."""
+    """Per chunk the least cost from every state to every other, and the turn numbers at its ends."""
     rows = []
     for (conv, chunk), part in _chunks(table):
         roles = [row["role"] for row in part]
         costs = [cost for state in range(len(ROLES)) for cost in cheapest(roles, state)[0]]
-        rows.append({"conv_id": conv, "chunk": chunk, "costs": costs})
+        first, last = part[0]["turn"], part[-1]["turn"]
+        last_rows = sum(row["turn"] == last for row in part)
+        rows.append(
+            {
+                "conv_id": conv,
+                "chunk": chunk,
+                "costs": costs,
+                "first_turn": first,
+                "last_turn": last,
+                "last_rows": last_rows,
+                "only_turn": last_rows == len(part),
+            }
+        )
     types = [("conv_id", pa.int64()), ("chunk", pa.int64()), ("costs", pa.list_(pa.float64()))]
+    types += [(name, pa.int64()) for name in ("first_turn", "last_turn", "last_rows")] + [("only_turn", pa.bool_())]
     return pa.Table.from_pylist(rows, schema=pa.schema(types))
 
 
 def _chunk_ends(table: pa.Table) -> pa.Table:
-    """The states in which the cheapest repair of a long conversation enters and leaves each chunk."""
+    """The states in which the cheapest repair of a long conversation enters and leaves each chunk.
+
+    ``first_place`` counts the rows of earlier chunks that share the turn number of a chunk's first row.
+    """
     chunks = table.sort_by("chunk").to_pylist()
     size = len(ROLES)
     best, came = [0.0] + [inf] * (size - 1), []
@@ -154,13 +191,19 @@ def _chunk_ends(table: pa.Table) -> pa.Table:
         through = [[best[a] + chunk["costs"][a * size + b] for a in range(size)] for b in range(size)]
         came.append([options.index(min(options)) for options in through])
         best = [min(options) for options in through]
+    places, turn, held = [], None, 0
+    for chunk in chunks:
+        places.append(held if chunk["first_turn"] == turn else 0)
+        turn, held = chunk["last_turn"], chunk["last_rows"] + (places[-1] if chunk["only_turn"] else 0)
     state, rows = best.index(min(best)), []
-    for chunk, before in zip(reversed(chunks), reversed(came), strict=True):
+    for chunk, before, place in zip(reversed(chunks), reversed(came), reversed(places), strict=True):
         enter = before[state]
-        rows.append({"end_id": chunk["conv_id"], "end_chunk": chunk["chunk"], "enter": enter, "leave": state})
+        ends = {"end_id": chunk["conv_id"], "end_chunk": chunk["chunk"], "enter": enter, "leave": state}
+        rows.append(ends | {"first_place": place})
         state = enter
     rows[0]["leave"] *= -1  # marks the end of the conversation
     types = [("end_id", pa.int64()), ("end_chunk", pa.int64()), ("enter", pa.int32()), ("leave", pa.int32())]
+    types.append(("first_place", pa.int64()))
     return pa.Table.from_pylist(rows, schema=pa.schema(types))
 
 
@@ -170,7 +213,7 @@ def _render(table: pa.Table) -> pa.Table:
         enter, leave = part[0]["enter"] or 0, part[0]["leave"]
         is_last = leave is None or leave < 0
         _, path = cheapest([row["role"] for row in part], enter, None if leave is None else abs(leave))
-        place, turn = 0, None
+        place, turn = (part[0]["first_place"] or 0) - 1, part[0]["turn"]
         for i, row in enumerate(part):
             state, new = path[i], path[i + 1]
             _, repair, between = steps(row["role"], state)[new]
@@ -184,7 +227,7 @@ def _render(table: pa.Table) -> pa.Table:
                 rendered += f"{OPEN}{ROLES[new]}\n{text}"
             if is_last and i == len(part) - 1:
                 rendered += f"{CLOSE}\n"
-            place = place + 1 if i and row["turn"] == turn else 0
+            place = place + 1 if row["turn"] == turn else 0
             turn = row["turn"]
             rows.append(
                 {

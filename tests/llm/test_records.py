@@ -124,6 +124,21 @@ def test_chat_repairs(spark):
     )
 
 
+def test_rows_without_conversation_or_turn_are_cut_into_chunks(spark):
+    # made-up turns: one number for many rows, with and without an id
+    rows = [(None, 0, "user", f"t{i:04}") for i in range(2500)] + [(4, None, "user", f"t{i:04}") for i in range(2500)]
+    rows += [(None, 1, "assistant", "yes"), (5, 0, "user", "hi")]
+    frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(3)
+    chunks = chat.in_chunks(frame).groupBy("conv_id", "chunk").count().collect()
+    assert max(r["count"] for r in chunks) <= chat.CHUNK_ROWS and sum(r["count"] for r in chunks) == len(rows)
+    got = {(r["conv_id"], r["turn"], r["place"]): r for r in chat.render_conversations(frame).collect()}
+    assert len(got) == len(rows)
+    for key in ((None, 0), (4, None)):
+        assert [got[*key, i]["text"] for i in range(2500)] == [f"t{i:04}" for i in range(2500)]
+        assert got[*key, 0]["repair"] is None and all(got[*key, i]["repair"] == "merge" for i in range(1, 2500))
+    assert got[None, 1, 0]["rendered"] == "<|im_end|>\n<|im_start|>assistant\nyes<|im_end|>\n"
+
+
 def test_repairs_cost_least():
     roles = ["system", "user", "assistant", "tool"]
     for turns in product(roles, repeat=4):
