@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quire.functions.dates import AsOf
 from quire.operators import changes, integrity, prices
 from quire.operators.numbering import number_rows, verify_dense_key
-from quire.plans import analytics, catalog, loading, queries, reports
+from quire.plans import analytics, catalog, csv_import, loading, queries, reports
 from quire.sources.tables import job_folder_for, open_tables, table_path, write_table
 from quire.streaming import incremental
 
@@ -381,6 +381,17 @@ def _load(spark: SparkSession, folder: str, name: str, output: str | None) -> Da
     return loading.load_one(spark, folder, output, name)
 
 
+def import_csv_exports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Load a shop's CSV records into validated tables under ``output``.
+
+    Records that can't be read are kept with the reason, rows that break a rule
+    are quarantined. Returns records read, unreadable, accepted and rejected per table.
+    """
+    records = spark.read.schema(csv_import.RECORDS_DDL).parquet(table_path(folder, "csv_records"))
+    output = output or job_folder_for(spark, "import_csv_exports", folder)
+    return csv_import.import_csv_exports(spark, records, output)
+
+
 def load_publishers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Validated publishers; the rest quarantined."""
     return _load(spark, folder, "publishers", output)

@@ -285,20 +285,23 @@ def build_store(
     output: str,
     tables: tuple[str, ...] | list[str] = LOAD_ORDER,
 ) -> dict[str, LoadResult]:
-    """Load ``tables`` in dependency order; tables of one level are loaded concurrently.
+    """Load the raw exports of ``input_folder``; see :func:`load_tables`."""
+    return load_tables({name: read_table(spark, input_folder, name) for name in tables}, output)
+
+
+def load_tables(raw: Mapping[str, DataFrame], output: str) -> dict[str, LoadResult]:
+    """Load ``raw`` tables in dependency order; tables of one level are loaded concurrently.
 
     A level holds the tables whose parents are all in earlier levels (for
     example order lines, payments, reviews, editions and promotions once
     books and orders are in), so their Spark jobs share the cluster.
     """
-    work_root(spark)
     results: dict[str, LoadResult] = {}
     accepted: dict[str, DataFrame] = {}
-    for level in dependency_levels([t for t in LOAD_ORDER if t in tables]):
+    for level in dependency_levels([t for t in LOAD_ORDER if t in raw]):
 
         def load(name: str) -> LoadResult:
-            raw = read_table(spark, input_folder, name)
-            return load_table(spark, name, raw, accepted, output)
+            return load_table(raw[name].sparkSession, name, raw[name], accepted, output)
 
         with ThreadPoolExecutor(max_workers=len(level)) as pool:
             for name, result in zip(level, pool.map(load, level)):
