@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.dates import AsOf
-from quire.operators import changes, integrity, prices
+from quire.operators import archive, changes, integrity, prices, publishers
 from quire.operators.numbering import number_rows, verify_dense_key
-from quire.plans import analytics, catalog, csv_import, loading, queries, reports
+from quire.plans import analytics, catalog, companions, csv_import, forecasting, loading, queries, reports, signups
 from quire.sources.tables import job_folder_for, open_tables, table_path, write_table
 from quire.streaming import incremental
 
@@ -573,11 +573,58 @@ def apply_supplier_price_list(spark: SparkSession, folder: str, as_of: str = "20
     return write_table(done.report, f"{out}/report")
 
 
+def sales_against_list_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, what sold books brought in against the list price in force on each order's day."""
+    t = open_tables(spark, folder)
+    listed = spark.read.schema(prices.PRICE_LIST_DDL).parquet(table_path(folder, "price_list"))
+    return prices.sales_against_list_price(t["book_orders"], t["order_lines"], t["books"], listed)
+
+
+def merge_duplicate_publishers(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishers listed under several spellings merged into one row each, with what names them.
+
+    Writes the merged publishers, and books and promotions with the names that stay.
+    """
+    out = job_folder_for(spark, "merge_duplicate_publishers", folder)
+    t = open_tables(spark, folder)
+    merge = publishers.merge_publishers(t["publishers"], t["books"], t["promotions"])
+    written = [write_table(rows, f"{out}/{name}") for name, rows in merge._asdict().items()]
+    return publishers.publisher_counts(publishers.PublisherMerge(*written))
+
+
+def archive_old_orders(
+    spark: SparkSession, folder: str, as_of: str = "2026-12-01 00:00:00", years: int = 5
+) -> DataFrame:
+    """Orders older than ``years`` years moved to an archive by year, with their lines and payments."""
+    out = job_folder_for(spark, "archive_old_orders", folder)
+    return archive.archive_orders(open_tables(spark, folder), out, as_of, years)
+
+
+def signup_conversion_by_month(spark: SparkSession, folder: str, days: int = 90) -> DataFrame:
+    """Per month of account creation, buyers who ordered within ``days`` days, and before signing up."""
+    return signups.signup_conversion_by_month(open_tables(spark, folder), days=days)
+
+
 def buyer_order_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and longest days between consecutive orders per repeat buyer."""
     return analytics.buyer_order_intervals(open_tables(spark, folder))
 
 
+def books_bought_together(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For each book the ``k`` books most often found in the same orders."""
+    return companions.books_bought_together(open_tables(spark, folder), k=k)
+
+
+def recommend_books(spark: SparkSession, folder: str, k: int = 5, companions_each: int = 10) -> DataFrame:
+    """For each buyer the ``k`` books that most often share orders with theirs and that they don't have."""
+    return companions.recommend_books(open_tables(spark, folder), k=k, companions=companions_each)
+
+
+def forecast_book_demand(spark: SparkSession, folder: str, as_of: str = "2026-11-01") -> DataFrame:
+    """Units of each book expected to be ordered in the month that starts at ``as_of``."""
+    return forecasting.forecast_book_demand(open_tables(spark, folder), as_of)
+
+
 def genre_price_bands(spark: SparkSession, folder: str) -> DataFrame:
     """Books, units and sales per genre and price band."""
     return analytics.genre_price_bands(open_tables(spark, folder))
