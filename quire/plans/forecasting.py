@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from quire.plans.common import distinct_lines
 
 #: Weights of the latest month; 1 repeats it.
-WEIGHTS = (0.05, 0.1, 0.2, 0.4, 0.7, 1.0)
+WEIGHTS = (0.1, 0.2, 0.4, 0.7, 1.0)
 #: Months of history that a forecast uses.
-HISTORY = 60
+HISTORY = 36
 #: Latest months on which the weights are compared.
 TRIAL = 12
 
@@ -44,30 +44,27 @@ def forecast_book_demand(t: Mapping[str, DataFrame], as_of: str) -> DataFrame:
     without orders in the last ``HISTORY`` months are expected to sell nothing.
     """
     month = F.lit(as_of).cast("date")
+    # units a day, so that short months don't look like weak ones
+    rate = F.col("units") / F.dayofmonth(F.last_day(F.add_months(month, -F.col("age"))))
     series = (
         monthly_units(t, as_of, HISTORY)
         .groupBy("book_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("age", "units"))).alias("units"), F.max("age").alias("oldest"))
+        .agg(
+            F.floor(F.log2(F.sum(F.abs("units")) + 1)).alias("volume"),
+            F.array(*[F.sum(F.when(F.col("age") == age, rate)) for age in range(HISTORY, 0, -1)]).alias("rates"),
+        )
     )
-
-    def rate(age: Column) -> Column:
-        """Units a day, so that short months don't look like weak ones."""
-        days = F.dayofmonth(F.last_day(F.add_months(month, -age)))
-        return F.struct(age.alias("age"), (F.coalesce(F.try_element_at("units", age), F.lit(0)) / days).alias("rate"))
-
-    ages = F.sequence("oldest", F.lit(1), F.lit(-1))
-    trials = F.array(*[_smoothed(F.transform(ages, rate), weight) for weight in WEIGHTS])
-    recent = F.aggregate(F.map_values("units"), F.lit(0).cast("long"), lambda total, units: total + F.abs(units))
-    smoothed = series.select("book_id", F.floor(F.log2(recent + 1)).alias("volume"), F.posexplode(trials))
-    smoothed = smoothed.select("book_id", "volume", F.col("pos").alias("setting"), "col.level", "col.error")
+    errors = [F.sum(_smoothed("rates", F.lit(weight))["error"]) for weight in WEIGHTS]
+    least = F.least(*[F.col(f"error_{i}") for i in range(len(WEIGHTS))])
     # one row per power of two in units sold, so never more than 64
     chosen = (
-        smoothed.groupBy("volume", "setting")
-        .agg(F.sum("error").alias("error"))
-        .groupBy("volume")
-        .agg(F.min_by("setting", F.struct("error", "setting")).alias("setting"))
+        series.groupBy("volume")
+        .agg(*[error.alias(f"error_{i}") for i, error in enumerate(errors)])
+        .select("volume", F.coalesce(*[F.when(F.col(f"error_{i}") == least, w) for i, w in enumerate(WEIGHTS)]).alias("weight"))
+    )
+    levels = series.join(F.broadcast(chosen), "volume").select(
+        "book_id", _smoothed("rates", F.col("weight"))["level"].alias("level")
     )
-    levels = smoothed.join(F.broadcast(chosen), ["volume", "setting"]).select("book_id", "level")
     units = F.greatest(F.col("level") * F.dayofmonth(F.last_day(month)), F.lit(0.0))
     return (
         t["books"]
@@ -76,15 +73,22 @@ def forecast_book_demand(t: Mapping[str, DataFrame], as_of: str) -> DataFrame:
     )
 
 
-def _smoothed(series: Column, weight: float) -> Column:
-    """The smoothed ``level`` after a series, and the squared ``error`` of its forecasts in the trial months."""
-    start = F.struct(F.lit(None).cast("double").alias("level"), F.lit(0.0).alias("error"))
+def _smoothed(rates: str, weight: Column) -> Column:
+    """The smoothed ``level`` after a series, and the squared ``error`` of its forecasts in the trial months.
 
-    def step(state: Column, month: Column) -> Column:
-        level, missed = F.coalesce(state["level"], month["rate"]), month["rate"] - F.coalesce(state["level"], F.lit(0.0))
+    A series starts with the first month that has a value; later gaps are months without sales.
+    """
+
+    def step(state: Column, rate: Column) -> Column:
+        level = state["level"]
+        now = F.coalesce(rate, F.when(level.isNotNull(), 0.0))
         return F.struct(
-            (level + (month["rate"] - level) * weight).alias("level"),
-            (state["error"] + F.when(month["age"] <= TRIAL, missed * missed).otherwise(0.0)).alias("error"),
+            F.coalesce(level + (now - level) * weight, now).alias("level"),
+            (state["error"] + F.coalesce((now - level) * (now - level), F.lit(0.0))).alias("error"),
         )
 
-    return F.aggregate(series, start, step)
+    start = F.struct(F.lit(None).cast("double").alias("level"), F.lit(0.0).alias("error"))
+    before = F.aggregate(F.slice(rates, 1, HISTORY - TRIAL), start, step)["level"]
+    return F.aggregate(
+        F.slice(rates, HISTORY - TRIAL + 1, TRIAL), F.struct(before.alias("level"), F.lit(0.0).alias("error")), step
+    )
