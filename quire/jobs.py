@@ -461,8 +461,9 @@ def delete_sold_out_books(spark: SparkSession, folder: str) -> DataFrame:
     with the table that refers to each; returns the remaining books.
     """
     out = job_folder_for(spark, "delete_sold_out_books", folder)
-    remaining, reviews, blocked = changes.delete_sold_out_books(open_tables(spark, folder))
-    write_table(blocked, f"{out}/blocked")
+    t = open_tables(spark, folder)
+    blocked = write_table(changes.blocked_books(t, changes.sold_out_books(t["books"])), f"{out}/blocked")
+    remaining, reviews, _ = changes.delete_sold_out_books(t, blocked)
     write_table(reviews, f"{out}/reviews")
     return write_table(remaining, f"{out}/books")
 

@@ -10,6 +10,7 @@ result. Refusals are decided by a small action on the violations
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,30 +60,38 @@ def update_book_stock(books: DataFrame, book_id: int = 1, change: int = -1) -> D
 BOOK_REFERENCES = ("order_lines", "payments", "editions", "promotions")
 
 
+def sold_out_books(books: DataFrame, default_book: int = DEFAULT_BOOK_ID) -> DataFrame:
+    """Ids of the books with stock exactly 0, except the default book."""
+    return books.filter((F.col("stock") == 0) & (F.col("id") != F.lit(default_book))).select("id")
+
+
+def blocked_books(t: Tables, candidates: DataFrame) -> DataFrame:
+    """Which of ``candidates`` (``id``) can't be removed, each with the tables that refer to it."""
+    blocked = [
+        candidates.join(t[table].select(F.col("book_id").alias("id")).distinct(), "id", "left_semi").select(
+            "id", F.lit(table).alias("referring_table")
+        )
+        for table in BOOK_REFERENCES
+    ]
+    return reduce(DataFrame.unionByName, blocked)
+
+
 def delete_sold_out_books(
-    t: Tables, default_book: int = DEFAULT_BOOK_ID
+    t: Tables, blocked: DataFrame | None = None, default_book: int = DEFAULT_BOOK_ID
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Remove books with stock exactly 0 that nothing else refers to.
 
     Returns ``(remaining books, reviews, blocked)``: reviews of removed books
     point to ``default_book``; ``blocked`` lists each kept candidate with the
-    table that refers to it. The default book is never removed.
+    table that refers to it. Give ``blocked`` if it is stored already, so that
+    it isn't found anew for each result. The default book is never removed.
     """
-    books = t["books"]
-    candidates = books.filter(
-        (F.col("stock") == 0) & (F.col("id") != F.lit(default_book))
-    ).select("id")
-    blocked = None
-    for table in BOOK_REFERENCES:
-        refs = t[table].select(F.col("book_id").alias("id")).distinct()
-        hits = candidates.join(refs, "id", "left_semi").select(
-            "id", F.lit(table).alias("referring_table")
-        )
-        blocked = hits if blocked is None else blocked.unionByName(hits)
+    candidates = sold_out_books(t["books"], default_book)
+    if blocked is None:
+        blocked = blocked_books(t, candidates)
     removed = candidates.join(blocked.select("id"), "id", "left_anti")
-    remaining = books.join(removed, "id", "left_anti")
-    reviews = repoint_reviews(t["reviews"], removed, default_book)
-    return remaining, reviews, blocked
+    remaining = t["books"].join(removed, "id", "left_anti")
+    return remaining, repoint_reviews(t["reviews"], removed, default_book), blocked
 
 
 def repoint_reviews(reviews: DataFrame, deleted: DataFrame, default_book: int) -> DataFrame:
@@ -276,12 +285,44 @@ def _flag(df: DataFrame, hit: Column, rule: str, column: str) -> DataFrame:
     )
 
 
-def _flag_taken(df: DataFrame, taken: DataFrame, key: Column, rule: str, column: str) -> DataFrame:
-    """Flag rows whose ``key`` value (null counting as one value) is in ``taken._k``."""
-    keyed = df.withColumn("_k", key)
-    marks = taken.select(F.col("_k").alias("_tk")).distinct().withColumn("_taken", F.lit(True))
-    joined = keyed.join(marks, keyed["_k"].eqNullSafe(marks["_tk"]), "left").drop("_tk", "_k")
-    return _flag(joined, F.col("_taken"), rule, column).drop("_taken")
+def _book_keys() -> Column:
+    """The values of a book that no other may have, each with its rule; a null counts as one value."""
+    keys = (("primary_key", "id", F.col("id").cast("string")), ("unique_title", "title", fold("title")))
+    keys += (("unique_isbn", "isbn", fold("isbn")),)
+    return F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(i).alias("place"), F.lit(rule).alias("rule"), F.lit(column).alias("column"), key.alias("value"))
+                for i, (rule, column, key) in enumerate(keys)
+            ]
+        )
+    )
+
+
+def _flag_taken_keys(rows: DataFrame, current: DataFrame) -> DataFrame:
+    """Flag the rows that share an id, title or ISBN with another row or with a ``current`` book.
+
+    All three are judged in one pass: ``current`` is read once for the values
+    that the batch has, and each row takes the first of its rules that is broken.
+    """
+    value = ["place", "value"]
+    same = lambda a, b: (a["place"] == b["place"]) & a["value"].eqNullSafe(b["value"])
+    # numbered before a row is repeated for each of its keys
+    tagged = rows.withColumns({"tag": F.monotonically_increasing_id(), "row": F.struct(*rows.columns)})
+    keyed = tagged.select("tag", "row", _book_keys().alias("key")).select("tag", "row", "key.*")
+    held = keyed.groupBy(*value).agg(F.count(F.lit(1)).alias("rows"))
+    stored = current.select(_book_keys().alias("key")).select("key.place", "key.value")
+    taken = held.filter("rows > 1").select(*value).unionByName(stored.join(held, same(stored, held), "left_semi"))
+    taken = taken.distinct().select(F.col("place").alias("taken_place"), F.col("value").alias("taken_value"))
+    hit = (F.col("place") == F.col("taken_place")) & F.col("value").eqNullSafe(F.col("taken_value"))
+    broken = F.min(F.when(F.col("taken_place").isNotNull(), F.struct("place", "rule", "column")))
+    judged = keyed.join(taken, hit, "left").groupBy("tag").agg(F.first("row").alias("row"), broken.alias("broken"))
+    free = F.col("row._rule").isNull()
+    return judged.select(
+        *[F.col(f"row.{c}") for c in rows.columns if c not in ("_rule", "_column")],
+        F.when(free, F.col("broken.rule")).otherwise(F.col("row._rule")).alias("_rule"),
+        F.when(free, F.col("broken.column")).otherwise(F.col("row._column")).alias("_column"),
+    )
 
 
 def insert_books(
@@ -304,13 +345,7 @@ def insert_books(
     columns = current.columns
     rule, column = first_failure(row_rules("books"))
     rows = batch.select(*columns, rule.alias("_rule"), column.alias("_column"))
-    for name, key in (("primary_key", F.col("id")), ("unique_title", fold("title")), ("unique_isbn", fold("isbn"))):
-        col_name = {"primary_key": "id", "unique_title": "title", "unique_isbn": "isbn"}[name]
-        in_batch = (
-            rows.select(key.alias("_k")).groupBy("_k").count().filter(F.col("count") > 1).select("_k")
-        )
-        in_current = current.select(key.alias("_k"))
-        rows = _flag_taken(rows, in_batch.unionByName(in_current), key, name, col_name)
+    rows = _flag_taken_keys(rows, current)
     names = publishers.select(fold("name").alias("_k"))
     known = rows.withColumn("_pk", fold("publisher")).join(
         names.distinct().withColumn("_known", F.lit(True)), F.col("_pk") == F.col("_k"), "left"

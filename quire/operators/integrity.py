@@ -116,14 +116,18 @@ def check_primary_keys(t: Tables, tables: tuple[str, ...] = KEYED_TABLES) -> Dat
     frames = []
     for name in tables:
         spec = SPECS[name]
-        null_key = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in spec.key])
-        keyed = t[name].select(
-            F.when(~null_key, key_value(name)).alias("row_key"), null_key.alias("_null")
-        )
+        keys = [fold(c) if spec.key_folded else F.col(c) for c in spec.key]
+        names = [f"key_{i}" for i in range(len(keys))]
+        # keys are counted as they are stored; only those in violation become text
+        null_key = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in names])
+        text = F.concat(*[part for c in names for part in (F.lit("|"), F.col(c).cast("string"))][1:])
         frames.append(
-            keyed.groupBy("row_key", "_null")
-            .agg(F.count(F.lit(1)).alias("row_count"))
-            .filter((F.col("row_count") > 1) | F.col("_null"))
+            t[name]
+            .groupBy(*[key.alias(c) for key, c in zip(keys, names, strict=True)])
+            .agg(F.count(F.lit(1)).alias("held"))
+            .filter((F.col("held") > 1) | null_key)
+            .groupBy(text.alias("row_key"))
+            .agg(F.sum("held").alias("row_count"))
             .select(F.lit(name).alias("table_name"), "row_key", "row_count")
         )
     return union_all(frames)

@@ -45,27 +45,37 @@ def test_repaired_insert_stores_whole_units(empty):
     assert row.price == decimal.Decimal(11) and row.stock == 50
 
 
-def test_review_cases(spark, empty):
-    books, _ = W.insert_rows(BOOKS, empty["books"], [lantern()], by_position=True)
-    reviews, violations = W.insert_rows(
-        REVIEWS, empty["reviews"], [(1, 1, 1, 5, "kept me awake", "2022-7-9")],
+@pytest.mark.parametrize(
+    ("changed", "rule", "column"),
+    [
+        ({}, None, None),
+        ({"rating": 10, "review_text": None, "review_date": None}, None, None),
+        ({"rating": -1}, "rating_range", "rating"),
+        ({"rating": "ten"}, "unparsable", "rating"),
+        ({"review_text": "x" * 51}, "too_long", "review_text"),
+        ({"buyer_id": None}, "not_null", "buyer_id"),
+        ({"book_id": 8}, "foreign_key", "book_id"),
+        ({"id": 40}, "primary_key", "id"),
+    ],
+)
+def test_inserted_review_keeps_the_rules(spark, empty, changed, rule, column):
+    """A made-up review of book 6 joins review 40, with one value changed."""
+    books = spark.createDataFrame([(6, "Tin Harbour", "Ana Bel", None, None, 1, None, "p")], RAW_DDL["books"])
+    reviews = spark.createDataFrame([(40, 1, 6, 3, None, None)], RAW_DDL["reviews"])
+    new = {"id": 41, "buyer_id": 12, "book_id": 6, "rating": 7, "review_text": "quiet", "review_date": "2025-12-01"}
+    result, violations = W.insert_rows(
+        REVIEWS, reviews, [tuple((new | changed).values())],
         by_position=True, parents={"books": books}, references=NARROW_FOREIGN_KEYS,
     )
-    assert violations.isEmpty()
-    assert reviews.first().review_date == dt.date(2022, 7, 9)
-    updated = reviews.withColumn("rating", F.when(F.col("id") == 1, 9).otherwise(F.col("rating")))
-    kept, changed = accept_review_version(reviews, updated)
-    assert kept.first().rating == 5 and changed.count() == 1
-    _, bad_rating = W.insert_rows(
-        REVIEWS, reviews, [(2, 2, 1, 200, "too many maps", "2022-7-9")],
-        by_position=True, parents={"books": books}, references=NARROW_FOREIGN_KEYS,
-    )
-    assert [r.rule for r in bad_rating.collect()] == ["rating_range"]
-    _, missing = W.insert_rows(
-        REVIEWS, reviews, [(2, 2, 2, 5, "fine for trains", "2022-7-9")],
-        by_position=True, parents={"books": books}, references=NARROW_FOREIGN_KEYS,
-    )
-    assert [(r.rule, r.column_name) for r in missing.collect()] == [("foreign_key", "book_id")]
+    assert [(r.rule, r.column_name) for r in violations.collect()] == ([(rule, column)] if rule else [])
+    assert result.count() == (1 if rule else 2)
+
+
+def test_changed_reviews_are_put_back(spark):
+    before = spark.createDataFrame([(i, 1, i, i, None, None) for i in range(4)], RAW_DDL["reviews"])
+    after = before.filter("id > 0").withColumn("rating", F.when(F.col("id") == 2, 8).otherwise(F.col("rating")))
+    kept, changed = accept_review_version(before, after)
+    assert sorted(r.rating for r in kept.collect()) == [0, 1, 2, 3] and changed.count() == 1
 
 
 def test_long_isbn_is_rejected_by_name(spark, empty):

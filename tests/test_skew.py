@@ -66,8 +66,6 @@ CASES = [
     ("books_never_reviewed", R.books_never_reviewed, R.BOOKS_NEVER_REVIEWED_SQL),
     ("book_promotions", R.book_promotions, R.BOOK_PROMOTIONS_SQL),
     ("daily_sales_summary", R.daily_sales_summary, R.DAILY_SALES_SUMMARY_SQL),
-    ("book_times_ordered", Q.book_times_ordered, Q.BOOK_TIMES_ORDERED_SQL),
-    ("cheap_books_with_reviews", Q.cheap_books_with_reviews, Q.CHEAP_BOOKS_WITH_REVIEWS_SQL),
     ("monthly_sales_by_genre", A.monthly_sales_by_genre, A.MONTHLY_SALES_BY_GENRE_SQL),
     ("publisher_sales_summary", A.publisher_sales_summary, A.PUBLISHER_SALES_SUMMARY_SQL),
     ("author_sales_summary", A.author_sales_summary, A.AUTHOR_SALES_SUMMARY_SQL),
@@ -94,6 +92,18 @@ def test_hot_keys_stay_exact(skewed, name, fn, sql):
     assert_same_rows(fn(t), folder, sql)
 
 
+def test_book_queries_with_a_best_seller(skewed):
+    folder, t = skewed
+    read = lambda name: pq.read_table(table_path(folder, name)).to_pandas()
+    books, named = read("books"), read("order_lines").drop_duplicates("id")["book_id"].value_counts()
+    want = sorted(named.reindex(books["id"], fill_value=0))
+    assert sorted(r.times_ordered for r in Q.book_times_ordered(t).collect()) == want
+    cheap = books[books["price"].astype(float) < 25]["id"]
+    reviews = read("reviews")["book_id"].value_counts().reindex(cheap, fill_value=0)
+    got = Q.cheap_books_with_reviews(t).groupBy("id").agg(F.count("*").alias("n"))
+    assert {r.id: r.n for r in got.collect()} == {int(i): max(int(n), 1) for i, n in reviews.items()}
+
+
 def test_numbering_a_hot_repeated_row(skewed):
     _, t = skewed
     promotions = t["promotions"]
