@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from quire.llm.links import connected_components, in_blocks, spanning_links
 from quire.llm.store import stored
-from quire.llm.vectors import from_binary, matrix, rows_of, usable
+from quire.llm.vectors import from_binary, has_direction, matrix, rows_of, usable
 
 #: Vectors that share a bucket by chance, on average, and vectors compared in one task.
 BUCKET_VECTORS, BLOCK_VECTORS = 32, 2048
@@ -90,7 +90,7 @@ def link_near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
         "vector-components",
     )
     linked = named.join(facts, "digest").select("vec_id", "n_links", "component_id")
-    alone = vectors.select("vec_id").join(named.select("vec_id").distinct(), "vec_id", "left_anti")
+    alone = vectors.where(~has_direction())
     return linked.unionByName(
         alone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     ).withColumn("kept", F.col("vec_id") == F.col("component_id"))

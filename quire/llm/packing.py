@@ -30,6 +30,9 @@ from quire.operators.numbering import number_rows
 #: The split pattern of the rank files' vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The vocabulary's one special token; its id follows those of the rank file.
+END_OF_TEXT = "<|endoftext|>"
+
 #: Usual BM25 parameters, and how many of a document's strongest terms it searches with.
 K1, B, QUERY_TERMS = 1.2, 0.75, 24
 
@@ -54,8 +57,10 @@ def pack_documents(
 ) -> DataFrame:
     """Pieces of all documents, laid into sequences of at most ``size`` tokens.
 
-    A document is its token ids (rank file ``ranks``, no special tokens)
-    followed by ``end_id``; a null or empty text is ``end_id`` alone. ``ids``
+    A document is its token ids (rank file ``ranks``; only ``END_OF_TEXT`` in a
+    text is a special token) followed by ``end_id``; a null or empty text is
+    ``end_id`` alone. Copies of a document share a sequence only where nothing
+    else is left to fill it. ``ids``
     holds a piece's ids as little-endian 32-bit integers, ``start`` the
     document's ids before it and ``offset`` the sequence's. All sequences of a
     shard are full but the last few, whose lengths are powers of two. Every
@@ -96,8 +101,11 @@ def _shards(encoded: DataFrame, corpus: Broadcast, documents: int, shard_documen
         ),
         "document-directions",
     )
+    # contents are hashes, so a bound on them leaves each task a small part of the sample to send
+    bound = (2**64 - 1) * min(documents, 2 * FIT_DOCUMENTS) // documents - 2**63
     sample = (
-        directed.groupBy("content")
+        directed.where(F.col("content") <= bound)
+        .groupBy("content")
         .agg(F.first("direction").alias("direction"))
         .orderBy("content")
         .limit(FIT_DOCUMENTS)
@@ -115,11 +123,13 @@ def _shards(encoded: DataFrame, corpus: Broadcast, documents: int, shard_documen
 
 def _encode(batches: Iterator[pa.RecordBatch], ranks: str, end_id: int) -> Iterator[pa.RecordBatch]:
     """Token ids of each document, in 16 bits each where they fit."""
-    encode = encoding(ranks).encode_ordinary
+    encode = encoding(ranks)
     for batch in batches:
         lengths, packed = [], []
         for text in batch.column("text").to_pylist():
-            ids = np.array([*encode(text or ""), end_id], np.uint32)
+            text = text or ""
+            ids = encode.encode(text, allowed_special="all") if END_OF_TEXT in text else encode.encode_ordinary(text)
+            ids = np.array([*ids, end_id], np.uint32)
             lengths.append(len(ids))
             packed.append(ids.astype("<u2" if ids.max() < 1 << 16 else "<u4").tobytes())
         yield pa.record_batch(
@@ -243,7 +253,7 @@ def _place(batches: Iterator[pa.RecordBatch], tree: tuple) -> Iterator[pa.Record
 def encoding(ranks: str) -> tiktoken.Encoding:
     with open(ranks, "rb") as file:
         merges = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={END_OF_TEXT: len(merges)})
 
 
 class Bm25Index:
@@ -285,8 +295,12 @@ class Bm25Index:
 
 
 def _order(documents: list[np.ndarray], corpus: tuple[np.ndarray, float], size: int) -> list[int]:
-    """Documents in packing order: the one that opens a sequence, then its unused neighbours."""
+    """Documents in packing order: the one that opens a sequence, then its unused neighbours.
+
+    Copies of what a sequence holds wait until all other documents are used.
+    """
     index, used = Bm25Index(documents, corpus), np.zeros(len(documents), bool)
+    contents = [ids.tobytes() for ids in documents]
     order: list[int] = []
     tokens = 0
     for following in range(len(documents)):
@@ -301,19 +315,31 @@ def _order(documents: list[np.ndarray], corpus: tuple[np.ndarray, float], size:
             room, last = -tokens % size, None
             if room:
                 near = index.neighbours(opener)
-                for doc in near[~used[near]]:
+                for doc in _copies_last(near[~used[near]].tolist(), contents, contents[opener]):
                     used[doc] = True
-                    order.append(int(doc))
+                    order.append(doc)
                     tokens += len(documents[doc])
                     room -= len(documents[doc])
                     if room <= 0:
                         # what is left of this document opens the next sequence
-                        last = int(doc) if room else None
+                        last = doc if room else None
                         break
             opener = last
     return order
 
 
+def _copies_last(near: list[int], contents: list[bytes], opener: bytes) -> Iterator[int]:
+    """``near`` in order, but documents equal to the opener or to an earlier one at the end."""
+    held, waiting = {opener}, []
+    for doc in near:
+        if contents[doc] in held:
+            waiting.append(doc)
+        else:
+            held.add(contents[doc])
+            yield doc
+    yield from waiting
+
+
 def sequence_starts(total: int, size: int) -> np.ndarray:
     """Where sequences start in ``total`` tokens: full ones, then ones of falling powers of two."""
     full, rest = divmod(total, size)

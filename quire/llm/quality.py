@@ -43,7 +43,8 @@ def score_quality(
 
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1; other rows are ignored).
     At most ``labelled`` labelled documents, picked by a hash of their ids, are
-    what the model is fitted to and votes with; every text is scored whole.
+    what the model is fitted to and votes with; every text is scored whole, and
+    none votes for itself.
     Ids, sources and languages are not looked at. Null and empty texts have no
     terms and, like all texts if nothing is labelled, get the mean label, or
     0.5 without labels. A column named ``score`` is replaced.
@@ -111,9 +112,10 @@ def _latent(terms: np.ndarray, mean: np.ndarray, axes: np.ndarray) -> np.ndarray
 
 
 def _fit(sample: pa.Table, dimensions: int) -> tuple[np.ndarray, ...]:
-    """Mean and latent axes of the labelled texts, their latent vectors and labels."""
+    """Mean and latent axes of the labelled texts, their latent vectors, labels and ids (ascending)."""
     if not len(sample):
-        return np.zeros(TERMS, np.float32), np.zeros((TERMS, 1), np.float32), np.zeros((0, 1)), np.zeros(0)
+        none = np.zeros(0)
+        return np.zeros(TERMS, np.float32), np.zeros((TERMS, 1), np.float32), np.zeros((0, 1)), none, none
     terms = np.frombuffer(b"".join(sample.column("terms").to_pylist()), np.float32).reshape(-1, TERMS)
     mean = terms.mean(axis=0)
     centred = terms - mean
@@ -123,29 +125,41 @@ def _fit(sample: pa.Table, dimensions: int) -> tuple[np.ndarray, ...]:
         axes = np.linalg.qr(centred.T @ (centred @ axes))[0]
     turn = np.linalg.svd(centred @ axes, full_matrices=False)[2].T
     axes = (axes @ turn)[:, :dimensions]
-    return mean, axes, _latent(terms, mean, axes), sample.column("quality").to_numpy().astype(np.float32)
+    quality = sample.column("quality").to_numpy().astype(np.float32)
+    return mean, axes, _latent(terms, mean, axes), quality, sample.column("doc_id").to_numpy()
 
 
-def _votes(latent: np.ndarray, known: np.ndarray, quality: np.ndarray, neighbours: int) -> np.ndarray:
-    """Weighted share of neighbours labelled 1, from exact cosines with all labelled vectors."""
+def _votes(
+    latent: np.ndarray, known: np.ndarray, quality: np.ndarray, own: np.ndarray, neighbours: int
+) -> np.ndarray:
+    """Weighted share of neighbours labelled 1, from exact cosines with all labelled vectors.
+
+    ``own`` marks the labelled vectors that are a text's own and have no vote on it.
+    """
+    others = (~own).sum(axis=1)
+    mean = np.where(others > 0, (~own @ quality) / np.maximum(others, 1), 0.5)
     if not len(known):
-        return np.full(len(latent), 0.5)
+        return mean
     most = min(neighbours, len(known))
-    cosine = latent @ known.T
+    cosine = np.where(own, -1, latent @ known.T)
     near = np.argpartition(-cosine, most - 1, axis=1)[:, :most]
     weight = np.maximum(np.take_along_axis(cosine, near, 1), 0).astype(np.float64) ** 4
     total = weight.sum(axis=1)
     share = (weight * quality[near]).sum(axis=1) / np.where(total > 0, total, 1)
-    return np.clip(np.where(total > 0, share, quality.mean()), 0, 1)
+    return np.clip(np.where(total > 0, share, mean), 0, 1)
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: tuple, neighbours: int) -> Iterator[pa.RecordBatch]:
-    mean, axes, known, quality = model
+    mean, axes, known, quality, ids = model
     for batch in batches:
         scores = [np.empty(0)]
-        texts = batch.column("text")
+        texts, docs = batch.column("text"), batch.column("doc_id")
         for start in range(0, len(texts), 512):
             block = texts[start : start + 512].to_pylist()
             terms = np.stack([term_vector((text or "").encode()) for text in block])
-            scores.append(_votes(_latent(terms, mean, axes), known, quality, neighbours))
+            own = np.zeros((len(block), len(known)), bool)
+            for row, doc in enumerate(docs[start : start + 512].to_pylist()):
+                if doc is not None:
+                    own[row, np.searchsorted(ids, doc) : np.searchsorted(ids, doc, "right")] = True
+            scores.append(_votes(_latent(terms, mean, axes), known, quality, own, neighbours))
         yield batch.append_column("score", pa.array(np.concatenate(scores), pa.float64()))

@@ -4,23 +4,26 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def usable(vectors: DataFrame) -> DataFrame:
-    """``vec_id`` and ``embedding`` (array<double>) of vectors that have a direction.
+def has_direction() -> Column:
+    """Whether a row has an id and an embedding that points somewhere; never null.
 
-    Left out are null and empty vectors, those with null, NaN or infinite
-    components, those that are all zero, and rows without an id.
+    Null and empty vectors don't, nor do those with null, NaN or infinite
+    components and those that are all zero.
     """
     embedding = F.col("embedding").cast("array<double>")
     finite = F.forall(
         embedding, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
     )
-    return vectors.select("vec_id", embedding.alias("embedding")).where(
-        F.col("vec_id").isNotNull() & finite & F.exists(embedding, lambda x: x != 0)
-    )
+    return F.coalesce(F.col("vec_id").isNotNull() & finite & F.exists(embedding, lambda x: x != 0), F.lit(False))
+
+
+def usable(vectors: DataFrame) -> DataFrame:
+    """``vec_id`` and ``embedding`` (array<double>) of the vectors that have a direction."""
+    return vectors.where(has_direction()).select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -67,6 +67,14 @@ def test_near_vectors_match_brute_force(spark):
     assert all(got[5000 + i]["n_links"] == 0 and got[5000 + i]["kept"] for i in range(7))
 
 
+def test_rows_that_share_an_id_all_come_back(spark):
+    rows = [(1, [1.0, 0.0]), (1, None), (2, [1.0, 0.01]), (2, [0.0, 0.0]), (None, [1.0, 0.0]), (None, None)]
+    got = near_vectors.link_near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert sorted((r["vec_id"] or 0, r["n_links"], r["component_id"] or 0) for r in got.collect()) == [
+        (0, 0, 0), (0, 0, 0), (1, 0, 1), (1, 1, 1), (2, 0, 2), (2, 1, 1)
+    ]
+
+
 def test_nearest_vectors_recall_and_order(spark):
     points, frame = vectors(spark)
     result = nearest.nearest_vectors(frame, frame.where("vec_id % 20 = 0"), k=10, centroids=8, share=0.9)

@@ -28,7 +28,7 @@ def made_up_documents(count=60, seed=1):
     near = texts[3].split()
     near[len(near) // 2] = "changed"
     texts += [texts[1], texts[1], " ".join(near), texts[3].upper(), "be " * 500, "be " * 300, "ab" * 400]
-    texts += [None, "", "   ", "one", "One", "two words", passage, "  no break"]
+    texts += ["one<|endoftext|> two", None, "", "   ", "one", "One", "two words", passage, "  no break"]
     return [(i * 3, text, f"s{i % 4}" if i % 7 else None) for i, text in enumerate(texts)]
 
 
@@ -192,7 +192,6 @@ def test_mixed_documents_repeat_whole_texts(docs):
 def test_packing_is_an_exact_round_trip(docs, rows):
     pieces = packing.pack_documents(docs, shard_documents=30).collect()
     tokenizer = Tokenizer.from_file(packing.default_ranks().replace(".tiktoken", ".json"))
-    tokenizer.encode_special_tokens = True
     want = {d: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for d, t, _ in rows}
     got = {}
     for p in sorted(pieces, key=lambda p: (p["doc_id"], p["start"])):
@@ -232,6 +231,40 @@ def test_related_documents_share_sequences_in_a_corpus_of_many_shards(spark):
     assert sum(a == b for a, b in pairs) > 0.4 * len(pairs)
 
 
+def test_copies_are_kept_out_of_each_others_sequence(spark):
+    # made-up texts, each three times, that fill a third of a sequence
+    rng = random.Random(9)
+    rows = [(i, " ".join(f"w{rng.randrange(200)}" for _ in range(100))) for i in range(40)] * 3
+    pieces = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), size=1024).collect()
+    assert sum(p["length"] for p in pieces if p["start"] == 0) and len({p["doc_id"] for p in pieces}) == 40
+    starts = Counter((p["sequence_id"], p["doc_id"]) for p in pieces if p["start"] == 0)
+    assert starts.total() == 120 and sum(n > 1 for n in starts.values()) <= 1
+
+
+def test_votes_match_plain_neighbours():
+    rng = np.random.default_rng(3)
+    unit = lambda n: (lambda x: x / np.linalg.norm(x, axis=1, keepdims=True))(rng.standard_normal((n, 5)))
+    known, texts, labels = unit(40), unit(12), rng.integers(0, 2, 40).astype(float)
+    texts[0] = known[7]
+    own = np.zeros((12, 40), bool)
+    own[0, 7] = True
+    want = []
+    for i, text in enumerate(texts):
+        near = sorted(((text @ known[j], labels[j]) for j in range(40) if not own[i, j]), reverse=True)[:6]
+        weights = [max(cosine, 0) ** 4 for cosine, _ in near]
+        want.append(sum(w * label for w, (_, label) in zip(weights, near, strict=True)) / sum(weights))
+    assert quality._votes(texts, known, labels, own, 6) == pytest.approx(want)
+
+
+def test_own_label_does_not_count(spark):
+    # made-up texts; the label of one is turned round
+    rows = [(i, f"{'good words here' if i % 2 else 'BAD!!! $$$'} {i}") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = lambda turned: spark.createDataFrame([(i, i % 2 ^ (i == turned)) for i in range(40)], "doc_id long, quality int")
+    one, other = (found(quality.score_quality(docs, labels(turned)), "score") for turned in (None, 7))
+    assert one[7] == pytest.approx(other[7])
+
+
 def test_quality_separates_held_out_texts(spark):
     rng = random.Random(4)
     words = ["river", "stone", "walks", "under", "a", "the", "light", "over", "green", "and"]
