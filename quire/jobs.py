@@ -15,7 +15,19 @@ from pyspark.sql import functions as F
 from quire.functions.dates import AsOf
 from quire.operators import archive, changes, integrity, prices, publishers
 from quire.operators.numbering import number_rows, verify_dense_key
-from quire.plans import analytics, catalog, companions, csv_import, forecasting, loading, queries, reports, signups
+from quire.plans import (
+    activity,
+    analytics,
+    catalog,
+    companions,
+    csv_import,
+    forecasting,
+    loading,
+    queries,
+    reports,
+    reservations,
+    signups,
+)
 from quire.sources.tables import job_folder_for, open_tables, table_path, write_table
 from quire.streaming import incremental
 
@@ -606,6 +618,18 @@ def signup_conversion_by_month(spark: SparkSession, folder: str, days: int = 90)
     return signups.signup_conversion_by_month(open_tables(spark, folder), days=days)
 
 
+def reserve_stock_for_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What each line of a pending order gets of its book's stock, first come, first served."""
+    return reservations.reserve_stock_for_orders(open_tables(spark, folder))
+
+
+def predict_active_buyers(
+    spark: SparkSession, folder: str, as_of: str = "2026-09-01 00:00:00", days: int = 90
+) -> DataFrame:
+    """For each buyer the probability of an order in the ``days`` days from ``as_of``."""
+    return activity.predict_active_buyers(open_tables(spark, folder), as_of, days)
+
+
 def buyer_order_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and longest days between consecutive orders per repeat buyer."""
     return analytics.buyer_order_intervals(open_tables(spark, folder))
