@@ -150,11 +150,7 @@ def mix_sources(docs: DataFrame, passes: int = 3) -> DataFrame:
     replaced.
     """
     made = ["size", "source_size", "target", "taken"]
-    base = docs.drop(*made)
-    # stored, so that every row keeps its number
-    placed = stored(_placed(base), "mix-documents")
-    sizes = placed.select("mix_row", "doc_id", "source", "size", "key")
-    return _taken(placed, mix_plan(sizes, passes)).select(*base.columns, *made)
+    return _mixed(docs.drop(*made), passes).select("doc.*", *made)
 
 
 def mixed_documents(docs: DataFrame, passes: int = 3) -> DataFrame:
@@ -164,18 +160,32 @@ def mixed_documents(docs: DataFrame, passes: int = 3) -> DataFrame:
     may exceed its target by less than one document. Documents without words
     cost nothing and stay once.
     """
-    taken = mix_sources(docs, passes)
     copies = F.when(F.col("size") == 0, 1).otherwise(F.ceil(F.col("taken") / F.col("size")))
     return (
-        taken.withColumn("copy", F.explode(F.array_repeat(F.lit(0), copies.cast("int"))))
-        .select(*docs.columns)
+        _mixed(docs, passes)
+        .select("doc", F.explode(F.array_repeat(F.lit(0), copies.cast("int"))))
+        .select("doc.*")
     )
 
 
+def _mixed(docs: DataFrame, passes: int) -> DataFrame:
+    """Each row of ``docs`` as ``doc``, with its size and what the mix takes of it."""
+    # stored, so that every row keeps its number
+    placed = stored(_placed(docs), "mix-documents")
+    return _taken(placed, mix_plan(placed.select("mix_row", "doc_id", "source", "size", "key"), passes))
+
+
 def _placed(docs: DataFrame) -> DataFrame:
-    """Documents with a number, their size and their place (0 to 1) in the random order."""
+    """Documents as ``doc``, with a number, their size and their place (0 to 1) in the random order."""
     key = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / F.lit(float(1 << 53))
-    return docs.withColumns({"size": word_count("text"), "key": key, "mix_row": F.monotonically_increasing_id()})
+    return docs.select(
+        F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("doc"),
+        "doc_id",
+        "source",
+        word_count("text").alias("size"),
+        key.alias("key"),
+        F.monotonically_increasing_id().alias("mix_row"),
+    )
 
 
 def _taken(placed: DataFrame, plan: DataFrame) -> DataFrame:

@@ -40,3 +40,29 @@ def sized(small: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     A larger table is returned as it is, and Spark shuffles the join.
     """
     return F.broadcast(small) if small.count() <= rows else small
+
+
+def in_order(docs: DataFrame) -> DataFrame:
+    """``docs`` as ``place``, ``text`` and ``rest``, a struct of all other columns.
+
+    ``place`` numbers the rows in order of ``doc_id``. Where every row has an id
+    of its own, that id is its place, and nothing is shuffled. Otherwise the rows
+    are sorted by id, rows without one last, and by text where ids are shared; the
+    sorted table is stored, so that every row keeps its number.
+    """
+    doc_id, text = F.col("doc_id").cast("long"), F.col("text").cast("string")
+    rest = F.struct(*(F.col(f"`{name}`") for name in docs.columns if name != "text"))
+    rows = docs.select(doc_id.alias("place"), text.alias("text"), rest.alias("rest"))
+    if rows.groupBy("place").count().where("place is null or count > 1").isEmpty():
+        return rows
+    # the last key spreads copies that share an id over several ranges
+    order = [F.col("place").asc_nulls_last(), F.xxhash64("text"), F.col("dealt")]
+    dealt = rows.withColumn("dealt", F.monotonically_increasing_id())
+    ordered = dealt.repartitionByRange(*order).sortWithinPartitions(*order)
+    return stored(ordered.select(F.monotonically_increasing_id().alias("place"), "text", "rest"), "in-order")
+
+
+def as_before(rows: DataFrame, docs: DataFrame, *made: str) -> DataFrame:
+    """Rows of ``in_order`` with the columns of ``docs`` again, and the columns ``made``."""
+    names = (F.col("text") if name == "text" else F.col(f"rest.`{name}`") for name in docs.columns)
+    return rows.select(*names, *made)

@@ -16,14 +16,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quire.llm.sketch import may_repeat, sketch_repeats
+from quire.llm.sketch import DENSE_BYTES, may_repeat, with_repeats
+from quire.llm.store import as_before, in_order
 from quire.llm.words import covered, window_minima, word_edges, word_hashes, word_windows
 
 #: Words in the phrases that stand for a window in the sketch.
 PHRASE = 8
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 20, dense_bytes: int = DENSE_BYTES) -> DataFrame:
     """``docs`` without the words of passages that occur earlier in the corpus.
 
     A word goes if it lies in a run of ``window`` words whose sequence also
@@ -34,27 +35,28 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     ``n_removed`` are added (or replaced), and every other column stays.
 
     Null and empty texts have no words, and texts shorter than a window stay
-    whole. Rows without an id count as one last document, and
-    rows that share an id don't take text from each other. ``window`` must be
-    at least ``PHRASE``.
+    whole. Every row is a document: rows that share an id stand in the order of
+    their texts' hashes, and rows without one come last. ``window`` must be at
+    least ``PHRASE``. A corpus of more than ``dense_bytes`` keeps its sketch in
+    a distributed table.
     """
     base = docs.drop("n_words", "n_removed")
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    sketch = sketch_repeats(texts, lambda text: np.unique(_phrases(word_hashes(text), window)))
-    candidates = texts.mapInArrow(
-        lambda batches: _candidates(batches, sketch, window), "doc_id long, first long, second int"
+    rows, sketch = with_repeats(
+        in_order(base), lambda text: np.unique(_phrases(word_hashes(text), window)), dense_bytes
+    )
+    candidates = rows.select("place", F.col("text").cast("binary").alias("text"), "repeated").mapInArrow(
+        lambda batches: _candidates(batches, sketch, window), "place long, first long, second int"
     )
     firsts = (
         candidates.groupBy("first", "second")
-        .agg(F.min("doc_id").alias("first_id"))
-        .groupBy("first_id")
-        .agg(F.collect_list("first").alias("first_windows"))
+        .agg(F.min("place").alias("place"))
+        .groupBy("place")
+        .agg(F.collect_list("first").alias("firsts"))
     )
-    joined = base.join(firsts, F.col("doc_id").eqNullSafe(F.col("first_id")), "left").drop("first_id")
-    schema = base.withColumns(
-        {"text": F.col("text").cast("string"), "n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}
-    ).schema
-    return joined.mapInArrow(lambda batches: _without(batches, sketch, window), schema)
+    zero = F.lit(0).cast("long")
+    schema = rows.select("rest", "text", zero.alias("n_words"), zero.alias("n_removed")).schema
+    kept = rows.join(firsts, "place", "left").mapInArrow(lambda batches: _without(batches, sketch, window), schema)
+    return as_before(kept, base, "n_words", "n_removed")
 
 
 def _phrases(words: np.ndarray, window: int) -> np.ndarray:
@@ -62,7 +64,7 @@ def _phrases(words: np.ndarray, window: int) -> np.ndarray:
     return window_minima(word_windows(words, PHRASE), window - PHRASE + 1)
 
 
-def _windows(text: bytes, sketch: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+def _windows(text: bytes, sketch: Broadcast | None, repeated: pa.ListScalar, window: int) -> tuple[np.ndarray, ...]:
     """Word hashes, window hashes, which windows may repeat, and each one's first place in the text."""
     words = word_hashes(text)
     hashes = word_windows(words, window)
@@ -70,32 +72,32 @@ def _windows(text: bytes, sketch: np.ndarray, window: int) -> tuple[np.ndarray,
         return words, hashes, np.zeros(0, bool), np.zeros(0, np.int64)
     phrases = _phrases(words, window)
     changes = np.flatnonzero(np.r_[True, phrases[1:] != phrases[:-1]])
-    maybe = np.repeat(may_repeat(sketch, phrases[changes]), np.diff(np.r_[changes, len(phrases)]))
+    maybe = np.repeat(may_repeat(sketch, repeated, phrases[changes]), np.diff(np.r_[changes, len(phrases)]))
     _, first, where, count = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
     return words, hashes, maybe | (count > 1)[where], first[where]
 
 
 def _candidates(
-    batches: Iterator[pa.RecordBatch], sketch: Broadcast, window: int
+    batches: Iterator[pa.RecordBatch], sketch: Broadcast | None, window: int
 ) -> Iterator[pa.RecordBatch]:
     """Every window that may repeat, once per document, under 96 bits of hash."""
     for batch in batches:
-        ids, firsts, seconds = [], [], []
-        for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-            words, hashes, maybe, first = _windows(text or b"", sketch.value, window)
+        places, firsts, seconds = [], [], []
+        for place, text, repeated in zip(*map(batch.column, ("place", "text", "repeated")), strict=True):
+            words, hashes, maybe, first = _windows(text.as_py() or b"", sketch, repeated, window)
             own = np.flatnonzero(maybe & (first == np.arange(len(first))))
             if len(own):
-                ids.append(pa.repeat(pa.scalar(doc, pa.int64()), len(own)))
+                places.append(pa.repeat(place, len(own)))
                 firsts.append(hashes[own])
                 seconds.append((word_windows(words, window, 3)[own] >> np.uint64(32)).astype(np.uint32))
-        if ids:
+        if places:
             yield pa.record_batch(
                 [
-                    pa.concat_arrays(ids),
+                    pa.concat_arrays(places),
                     pa.array(np.concatenate(firsts).view(np.int64)),
                     pa.array(np.concatenate(seconds).view(np.int32)),
                 ],
-                ["doc_id", "first", "second"],
+                ["place", "first", "second"],
             )
 
 
@@ -109,16 +111,16 @@ def _cut(text: bytes, gone: np.ndarray) -> bytes:
 
 
 def _without(
-    batches: Iterator[pa.RecordBatch], sketch: Broadcast, window: int
+    batches: Iterator[pa.RecordBatch], sketch: Broadcast | None, window: int
 ) -> Iterator[pa.RecordBatch]:
     """Documents without the windows that are not the first of their kind."""
     for batch in batches:
         texts, totals, removed = [], [], []
-        kept_windows = batch.column("first_windows")
+        repeated, firsts = batch.column("repeated"), batch.column("firsts")
         for i, text in enumerate(batch.column("text").to_pylist()):
             data = (text or "").encode()
-            words, hashes, maybe, first = _windows(data, sketch.value, window)
-            kept = kept_windows[i].values
+            words, hashes, maybe, first = _windows(data, sketch, repeated[i], window)
+            kept = firsts[i].values
             if kept is not None and maybe.any():
                 is_first = np.isin(hashes, kept.to_numpy(zero_copy_only=False).view(np.uint64))
                 maybe &= ~(is_first & (first == np.arange(len(first))))
@@ -126,8 +128,5 @@ def _without(
             texts.append(_cut(data, gone).decode() if gone.any() else text)
             totals.append(len(words))
             removed.append(int(gone.sum()))
-        at = batch.schema.get_field_index("text")
-        batch = batch.drop_columns(["first_windows"]).set_column(at, "text", pa.array(texts, pa.string()))
-        yield batch.append_column("n_words", pa.array(totals, pa.int64())).append_column(
-            "n_removed", pa.array(removed, pa.int64())
-        )
+        columns = [batch.column("rest"), pa.array(texts, pa.string()), pa.array(totals, pa.int64())]
+        yield pa.record_batch([*columns, pa.array(removed, pa.int64())], ["rest", "text", "n_words", "n_removed"])

@@ -17,14 +17,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quire.llm.sketch import may_repeat, sketch_repeats
+from quire.llm.sketch import DENSE_BYTES, may_repeat, with_repeats
+from quire.llm.store import as_before, in_order
 from quire.llm.words import byte_windows, covered, mixed, window_minima
 
 #: Bytes in the phrases that assign windows to buckets, and in a token when sorting.
 PHRASE, TOKEN = 32, 40
 
 
-def remove_repeated_bytes(docs: DataFrame, window: int = 200) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, window: int = 200, dense_bytes: int = DENSE_BYTES) -> DataFrame:
     """``docs`` with the bytes left after all repeated ones are gone, and the removed spans.
 
     A byte goes if it lies in a string of ``window`` bytes that also starts
@@ -32,35 +33,33 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 200) -> DataFrame:
     input and do not cross documents. ``kept`` (binary) holds the other bytes of
     the text in UTF-8, ``n_bytes`` the text's length and ``removed`` the removed
     spans (``start``, ``end``) in order. A null text counts as empty; texts
-    shorter than a window stay whole. Rows need distinct ids to be told apart:
-    rows that share one, or have none, keep what any of them keeps at the same
-    place. ``window`` must be a multiple of ``TOKEN``. Columns of those names
-    are replaced.
+    shorter than a window stay whole. Every row is a document of its own, also
+    where rows share an id or have none. ``window`` must be a multiple of
+    ``TOKEN``. Columns of those names are replaced. A corpus of more than
+    ``dense_bytes`` keeps its sketch in a distributed table.
     """
     base = docs.drop("kept", "n_bytes", "removed")
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    sketch = sketch_repeats(texts, lambda text: _counted(text, window))
-    segments = texts.mapInArrow(
+    rows, sketch = with_repeats(in_order(base), lambda text: _counted(text, window), dense_bytes)
+    segments = rows.select("place", F.col("text").cast("binary").alias("text"), "repeated").mapInArrow(
         lambda batches: _segments(batches, sketch, window),
-        "phrase long, segment binary, doc_id long, start long",
+        "phrase long, segment binary, place long, start long",
     )
     # copies of a segment count as one; nothing in it is unique
     distinct = segments.groupBy("phrase", "segment").agg(
-        F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"), F.min("start").alias("start")
+        F.count("*").alias("copies"), F.min("place").alias("place"), F.min("start").alias("start")
     )
     unique = (
         distinct.repartitionByRange("phrase")
         .sortWithinPartitions("phrase")
-        .mapInArrow(lambda batches: _unique(batches, window), "unique_id long, first long, last long")
-        .groupBy("unique_id")
-        .agg(F.collect_list(F.struct("first", "last")).alias("unique_windows"))
+        .mapInArrow(lambda batches: _unique(batches, window), "place long, first long, last long")
+        .groupBy("place")
+        .agg(F.collect_list(F.struct("first", "last")).alias("unique"))
     )
-    joined = base.join(unique, F.col("doc_id").eqNullSafe(F.col("unique_id")), "left").drop("unique_id")
     spans = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.lit(0).cast("long").alias("end")))
-    schema = base.withColumns(
-        {"kept": F.lit(b""), "n_bytes": F.lit(0).cast("long"), "removed": spans}
-    ).schema
-    return joined.mapInArrow(lambda batches: _without(batches, sketch, window), schema)
+    made = {"kept": F.lit(b""), "n_bytes": F.lit(0).cast("long"), "removed": spans}
+    schema = rows.select("rest", "text", *(column.alias(name) for name, column in made.items())).schema
+    kept = rows.join(unique, "place", "left").mapInArrow(lambda batches: _without(batches, sketch, window), schema)
+    return as_before(kept, base, *made)
 
 
 def _runs(text: bytes, window: int) -> tuple[np.ndarray, ...]:
@@ -87,25 +86,26 @@ def _counted(text: bytes, window: int) -> np.ndarray:
     return np.r_[phrase, phrase[times > 1]]
 
 
-def _segments(batches: Iterator[pa.RecordBatch], sketch: Broadcast, window: int) -> Iterator[pa.RecordBatch]:
+def _segments(batches: Iterator[pa.RecordBatch], sketch: Broadcast | None, window: int) -> Iterator[pa.RecordBatch]:
     """The text under each stretch of windows whose phrase may occur elsewhere."""
     for batch in batches:
-        phrases, parts, ids, starts = [], [], [], []
-        for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-            first, last, phrase, _ = _runs(text or b"", window)
-            for i in np.flatnonzero(may_repeat(sketch.value, phrase)):
+        phrases, parts, places, starts = [], [], [], []
+        for place, text, repeated in zip(*map(batch.column, ("place", "text", "repeated")), strict=True):
+            place, text = place.as_py(), text.as_py() or b""
+            first, last, phrase, _ = _runs(text, window)
+            for i in np.flatnonzero(may_repeat(sketch, repeated, phrase)):
                 parts.append(text[first[i] : last[i] + window])
                 phrases.append(phrase[i])
                 starts.append(first[i])
-                ids.append(doc)
+                places.append(place)
         yield pa.record_batch(
             [
                 pa.array(np.array(phrases, np.uint64).view(np.int64)),
                 pa.array(parts, pa.binary()),
-                pa.array(ids, pa.int64()),
+                pa.array(places, pa.int64()),
                 pa.array(np.array(starts, np.int64)),
             ],
-            ["phrase", "segment", "doc_id", "start"],
+            ["phrase", "segment", "place", "start"],
         )
 
 
@@ -170,26 +170,26 @@ def _unique_in(table: pa.Table, window: int) -> pa.RecordBatch:
     begin = table.column("start").to_numpy()[owner[first]]
     return pa.record_batch(
         [
-            table.column("doc_id").combine_chunks().take(pa.array(owner[first])),
+            table.column("place").combine_chunks().take(pa.array(owner[first])),
             pa.array(begin + place[first]),
             pa.array(begin + place[last]),
         ],
-        ["unique_id", "first", "last"],
+        ["place", "first", "last"],
     )
 
 
-def _without(batches: Iterator[pa.RecordBatch], sketch: Broadcast, window: int) -> Iterator[pa.RecordBatch]:
+def _without(batches: Iterator[pa.RecordBatch], sketch: Broadcast | None, window: int) -> Iterator[pa.RecordBatch]:
     """Documents without the bytes of windows that may repeat and were not found unique."""
     for batch in batches:
         kept, totals, spans = [], [], []
-        unique = batch.column("unique_windows")
+        repeated, unique = batch.column("repeated"), batch.column("unique")
         for i, text in enumerate(batch.column("text").to_pylist()):
             text = (text or "").encode()
             first, last, phrase, _ = _runs(text, window)
             change = np.zeros(len(text) + 2, np.int32)
-            repeated = may_repeat(sketch.value, phrase)
-            np.add.at(change, first[repeated], 1)
-            np.add.at(change, last[repeated] + 1, -1)
+            maybe = may_repeat(sketch, repeated[i], phrase)
+            np.add.at(change, first[maybe], 1)
+            np.add.at(change, last[maybe] + 1, -1)
             marked = np.cumsum(change[: max(0, len(text) - window + 1)]) > 0
             for span in unique[i].as_py() or ():
                 marked[span["first"] : span["last"] + 1] = False
@@ -198,10 +198,8 @@ def _without(batches: Iterator[pa.RecordBatch], sketch: Broadcast, window: int)
             kept.append(np.frombuffer(text, np.uint8)[~gone].tobytes())
             totals.append(len(text))
             spans.append([{"start": int(a), "end": int(b)} for a, b in edges])
-        batch = batch.drop_columns(["unique_windows"])
         span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        yield (
-            batch.append_column("kept", pa.array(kept, pa.binary()))
-            .append_column("n_bytes", pa.array(totals, pa.int64()))
-            .append_column("removed", pa.array(spans, span))
+        made = [pa.array(kept, pa.binary()), pa.array(totals, pa.int64()), pa.array(spans, span)]
+        yield pa.record_batch(
+            [batch.column("rest"), batch.column("text"), *made], ["rest", "text", "kept", "n_bytes", "removed"]
         )

@@ -8,11 +8,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quire.llm import jaccard, mixing, packing, quality, substrings, suffixes
+from quire.llm import jaccard, mixing, packing, quality, sketch, substrings, suffixes
 
 WORDS = re.compile(rb"[^\x20\x09-\x0D]+")
 
@@ -41,14 +42,21 @@ def rows():
 def docs(spark, rows):
     frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
     # columns whose names an operator might use itself
-    return frame.withColumns({"first": F.lit(1), "size_": F.lit("x"), "phrase": F.lit(2.5)}).repartition(3)
+    names = ["first", "phrase", "first_id", "first_windows", "unique_id", "unique", "place", "rest", "repeated", "doc"]
+    names += ["key", "mix_row", "copy", "epochs", "cut_key", "a.b"]
+    return frame.withColumns({name: F.lit(i) for i, name in enumerate(names)}).repartition(3)
 
 
 def found(frame, *names):
     return {row["doc_id"]: tuple(row[n] for n in names) for row in frame.collect()}
 
 
-def test_passages_match_brute_force(docs, rows):
+#: Text that a dense sketch may cover: all of it, and none.
+SKETCHES = pytest.mark.parametrize("dense_bytes", [1 << 20, 0])
+
+
+@SKETCHES
+def test_passages_match_brute_force(docs, rows, dense_bytes):
     seen, want = set(), {}
     for doc, text, _ in rows:
         words = WORDS.findall((text or "").encode())
@@ -67,7 +75,7 @@ def test_passages_match_brute_force(docs, rows):
             end, last = b, g
         kept = (kept + text.encode()[end:]).decode() if text else text
         want[doc] = (kept, len(words), sum(gone))
-    result = substrings.remove_repeated_passages(docs)
+    result = substrings.remove_repeated_passages(docs, dense_bytes=dense_bytes)
     assert result.columns == [*docs.columns, "n_words", "n_removed"]
     assert found(result, "text", "n_words", "n_removed") == want
     assert sum(w[2] for w in want.values()) > 1000
@@ -84,7 +92,31 @@ def test_texts_keep_their_lines_and_indentation(spark):
     }
 
 
-def test_bytes_match_brute_force(docs, rows):
+def test_passages_go_from_rows_without_ids(spark):
+    # made-up texts that share a passage, under no id or a shared one; two rows are equal
+    passage = " ".join(f"w{i}" for i in range(30))
+    rows = [(None, f"a {passage}"), (None, f"b {passage}"), (4, passage), (4, passage), (4, f"c {passage}"), (9, "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = substrings.remove_repeated_passages(docs).collect()
+    assert len(kept) == 6 and sum(passage in r["text"] for r in kept) == 1
+    assert {r["text"] for r in kept if r["doc_id"] is None} == {"a ", "b "}
+    cut = suffixes.remove_repeated_bytes(docs, 80).collect()
+    assert sorted(bytes(r["kept"]) for r in cut) == [b"", b"", b"a", b"b", b"c", b"d"]
+
+
+def test_slices_of_the_sketch_stay_the_same_size():
+    keys = lambda text: np.frombuffer(text, np.uint64)
+    text = np.random.default_rng(2).integers(0, 1 << 62, 100_000).astype(np.uint64).tobytes()
+    batch = pa.record_batch([pa.array([text], pa.binary())], ["text"])
+    for bits in (20, 24):
+        parts = sketch._partition_sketch(iter([batch]), keys, bits)
+        cells = [np.frombuffer(c, np.uint32) for part in parts for c in part.column("cells").to_pylist()]
+        assert len(cells) == 2 << (bits - 20) and sum(map(len, cells)) == 200_000
+        assert max(c.max() for c in cells) < 1 << 20
+
+
+@SKETCHES
+def test_bytes_match_brute_force(docs, rows, dense_bytes):
     texts = {doc: (text or "").encode() for doc, text, _ in rows}
     count = Counter(t[i : i + 200] for t in texts.values() for i in range(len(t) - 199))
     want = {}
@@ -95,7 +127,8 @@ def test_bytes_match_brute_force(docs, rows):
                 gone[i : i + 200] = b"\1" * 200
         spans = [m.span() for m in re.finditer(b"\1+", gone)]
         want[doc] = (bytes(c for c, g in zip(text, gone, strict=True) if not g), len(text), spans)
-    result = suffixes.remove_repeated_bytes(docs)
+    result = suffixes.remove_repeated_bytes(docs, dense_bytes=dense_bytes)
+    assert result.columns == [*docs.columns, "kept", "n_bytes", "removed"]
     got = found(result, "kept", "n_bytes", "removed")
     assert {d: (bytes(k), n, [tuple(s) for s in spans]) for d, (k, n, spans) in got.items()} == want
 
@@ -184,6 +217,10 @@ def test_mix_takes_its_target_from_rows_without_ids(spark):
 
 def test_mixed_documents_repeat_whole_texts(docs):
     taken = found(mixing.mix_sources(docs), "size", "taken")
+    columns = [name for name in docs.columns if name not in ("doc_id", "text", "source")]
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    assert {tuple(r)[3:] for r in mixed.collect()} == {tuple(range(len(columns)))}
     copies = Counter(r["doc_id"] for r in mixing.mixed_documents(docs).collect())
     for doc, (size, words) in taken.items():
         assert copies[doc] == (-(-words // size) if size else 1)
