@@ -1,10 +1,13 @@
 """Removing every stretch of bytes that occurs more than once, by sorting suffixes.
 
-Suffixes are sorted in buckets. What starts a window of text with a given
-phrase, its least by hash, decides the window's bucket, so equal windows meet,
-and neighbouring windows travel together as one segment. Spark's sampled range
-partitioning spreads the buckets; within one, suffixes are sorted by one token
-of bytes after the other, and only those still equal go on to the next token.
+Every window of text is filed under one suffix: that which starts with the
+window's least phrase by hash. Equal windows have equal phrases, and neighbours
+with the same one travel together as a segment. Sampled splitters partition
+these suffixes into ranges of their leading bytes. Within a range, windows are
+sorted by one token of bytes after the other, and only those still equal go on
+to the next token. A phrase with very many segments, such as a common line,
+would fill a range by itself: its windows are dealt out one by one instead, by
+all their bytes.
 """
 
 from __future__ import annotations
@@ -18,14 +21,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm.sketch import DENSE_BYTES, may_repeat, with_repeats
-from quire.llm.store import as_before, in_order
+from quire.llm.store import as_before, in_order, sized, stored
 from quire.llm.words import byte_windows, covered, mixed, window_minima
 
 #: Bytes in the phrases that assign windows to buckets, and in a token when sorting.
 PHRASE, TOKEN = 32, 40
 
+#: Different segments of one phrase that are sorted together, at most: a few MB.
+CROWD = 4096
 
-def remove_repeated_bytes(docs: DataFrame, window: int = 200, dense_bytes: int = DENSE_BYTES) -> DataFrame:
+
+def remove_repeated_bytes(
+    docs: DataFrame, window: int = 200, dense_bytes: int = DENSE_BYTES, crowd: int = CROWD
+) -> DataFrame:
     """``docs`` with the bytes left after all repeated ones are gone, and the removed spans.
 
     A byte goes if it lies in a string of ``window`` bytes that also starts
@@ -36,22 +44,42 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 200, dense_bytes: int =
     shorter than a window stay whole. Every row is a document of its own, also
     where rows share an id or have none. ``window`` must be a multiple of
     ``TOKEN``. Columns of those names are replaced. A corpus of more than
-    ``dense_bytes`` keeps its sketch in a distributed table.
+    ``dense_bytes`` keeps its sketch in a distributed table, and a phrase with
+    more than ``crowd`` different segments is split up.
     """
     base = docs.drop("kept", "n_bytes", "removed")
     rows, sketch = with_repeats(in_order(base), lambda text: _counted(text, window), dense_bytes)
     segments = rows.select("place", F.col("text").cast("binary").alias("text"), "repeated").mapInArrow(
         lambda batches: _segments(batches, sketch, window),
-        "phrase long, segment binary, place long, start long",
+        "phrase long, lead int, segment binary, place long, start long",
     )
     # copies of a segment count as one; nothing in it is unique
-    distinct = segments.groupBy("phrase", "segment").agg(
-        F.count("*").alias("copies"), F.min("place").alias("place"), F.min("start").alias("start")
+    distinct = stored(
+        segments.groupBy("phrase", "lead", "segment").agg(
+            F.count("*").alias("copies"), F.min("place").alias("place"), F.min("start").alias("start")
+        ),
+        "segments",
     )
-    unique = (
-        distinct.repartitionByRange("phrase")
-        .sortWithinPartitions("phrase")
+    crowded = sized(stored(distinct.groupBy("phrase").count().where(F.col("count") > crowd), "crowded-phrases"))
+    suffix = F.substring("segment", F.col("lead") + 1, F.lit(PHRASE))
+    sorted_out = (
+        distinct.join(crowded, "phrase", "left_anti")
+        .withColumn("suffix", suffix)
+        .repartitionByRange("suffix")
+        .sortWithinPartitions("suffix")
+        .drop("suffix", "lead")
         .mapInArrow(lambda batches: _unique(batches, window), "place long, first long, last long")
+    )
+    dealt_out = (
+        distinct.join(crowded, "phrase", "left_semi")
+        .mapInArrow(lambda batches: _each_window(batches, window), "high long, low long, copies long, place long, first long")
+        .groupBy("high", "low")
+        .agg(F.sum("copies").alias("copies"), F.min("place").alias("place"), F.min("first").alias("first"))
+        .where("copies = 1")
+        .select("place", "first", F.col("first").alias("last"))
+    )
+    unique = (
+        sorted_out.unionByName(dealt_out)
         .groupBy("place")
         .agg(F.collect_list(F.struct("first", "last")).alias("unique"))
     )
@@ -63,13 +91,14 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 200, dense_bytes: int =
 
 
 def _runs(text: bytes, window: int) -> tuple[np.ndarray, ...]:
-    """Stretches of windows with the same phrase: first and last window, phrase, times it occurs.
+    """Stretches of windows with the same phrase: first and last window, phrase, times it occurs, where first.
 
     Which phrase of a window is least is decided by the upper half of its hash,
     then by place; occurrences are counted up to where the stretch ends.
     """
     if len(text) < window:
-        return (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64), np.empty(0, np.int64))
+        none = np.empty(0, np.int64)
+        return none, none, np.empty(0, np.uint64), none, none
     hashes, low = byte_windows(text, PHRASE), np.uint64(0xFFFFFFFF)
     ranked = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)
     place = (window_minima(ranked, window - PHRASE + 1) & low).astype(np.int64)
@@ -77,35 +106,38 @@ def _runs(text: bytes, window: int) -> tuple[np.ndarray, ...]:
     phrase = hashes[place[moves]]
     first = np.flatnonzero(np.r_[True, phrase[1:] != phrase[:-1]])
     starts = moves[first]
-    return starts, np.r_[starts[1:], len(place)] - 1, phrase[first], np.diff(np.r_[first, len(moves)])
+    times = np.diff(np.r_[first, len(moves)])
+    return starts, np.r_[starts[1:], len(place)] - 1, phrase[first], times, place[starts]
 
 
 def _counted(text: bytes, window: int) -> np.ndarray:
     """The phrases that decide buckets, each once per stretch and twice if it recurs within one."""
-    _, _, phrase, times = _runs(text, window)
+    _, _, phrase, times, _ = _runs(text, window)
     return np.r_[phrase, phrase[times > 1]]
 
 
 def _segments(batches: Iterator[pa.RecordBatch], sketch: Broadcast | None, window: int) -> Iterator[pa.RecordBatch]:
     """The text under each stretch of windows whose phrase may occur elsewhere."""
     for batch in batches:
-        phrases, parts, places, starts = [], [], [], []
+        phrases, leads, parts, places, starts = [], [], [], [], []
         for place, text, repeated in zip(*map(batch.column, ("place", "text", "repeated")), strict=True):
             place, text = place.as_py(), text.as_py() or b""
-            first, last, phrase, _ = _runs(text, window)
+            first, last, phrase, _, lead = _runs(text, window)
             for i in np.flatnonzero(may_repeat(sketch, repeated, phrase)):
                 parts.append(text[first[i] : last[i] + window])
                 phrases.append(phrase[i])
+                leads.append(lead[i] - first[i])
                 starts.append(first[i])
                 places.append(place)
         yield pa.record_batch(
             [
                 pa.array(np.array(phrases, np.uint64).view(np.int64)),
+                pa.array(np.array(leads, np.int32)),
                 pa.array(parts, pa.binary()),
                 pa.array(places, pa.int64()),
                 pa.array(np.array(starts, np.int64)),
             ],
-            ["phrase", "segment", "place", "start"],
+            ["phrase", "lead", "segment", "place", "start"],
         )
 
 
@@ -129,6 +161,32 @@ def equal_suffixes(text: bytes, starts: np.ndarray, group: np.ndarray, window: i
     return equal
 
 
+def _each_window(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Every window of the segments by itself, under 128 bits of hash."""
+    for batch in batches:
+        columns = [batch.column(name).to_pylist() for name in ("segment", "copies", "place", "start")]
+        held: list[tuple[np.ndarray, ...]] = []
+        size = 0
+        for segment, copies, place, start in zip(*columns, strict=True):
+            low, tokens = byte_windows(segment, window), byte_windows(segment, TOKEN)
+            high = np.zeros(len(low), np.uint64)
+            for depth in range(0, window, TOKEN):
+                high = mixed(high + tokens[depth : depth + len(low)])
+            same = np.full((2, len(low)), [[copies], [place]])
+            held.append((high.view(np.int64), low.view(np.int64), *same, start + np.arange(len(low))))
+            size += len(low)
+            if size > 500_000:
+                yield _windows_of(held)
+                held, size = [], 0
+        if held:
+            yield _windows_of(held)
+
+
+def _windows_of(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    columns = [pa.array(np.concatenate(column)) for column in zip(*held, strict=True)]
+    return pa.record_batch(columns, ["high", "low", "copies", "place", "first"])
+
+
 def _unique(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Windows that occur once only, as ranges of starts in their document."""
     held: list[pa.Table] = []
@@ -140,7 +198,8 @@ def _unique(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
             continue
         table = pa.concat_tables(held)
         phrase = table.column("phrase").to_numpy()
-        whole = int(np.searchsorted(phrase, phrase[-1]))  # the last phrase may go on in the next batch
+        others = np.flatnonzero(phrase != phrase[-1])
+        whole = int(others[-1]) + 1 if len(others) else 0  # the last phrase may go on in the next batch
         if whole:
             yield _unique_in(table[:whole], window)
             held = [table[whole:].combine_chunks()]
@@ -185,7 +244,7 @@ def _without(batches: Iterator[pa.RecordBatch], sketch: Broadcast | None, window
         repeated, unique = batch.column("repeated"), batch.column("unique")
         for i, text in enumerate(batch.column("text").to_pylist()):
             text = (text or "").encode()
-            first, last, phrase, _ = _runs(text, window)
+            first, last, phrase, _, _ = _runs(text, window)
             change = np.zeros(len(text) + 2, np.int32)
             maybe = may_repeat(sketch, repeated[i], phrase)
             np.add.at(change, first[maybe], 1)

@@ -116,7 +116,8 @@ def test_slices_of_the_sketch_stay_the_same_size():
 
 
 @SKETCHES
-def test_bytes_match_brute_force(docs, rows, dense_bytes):
+@pytest.mark.parametrize("crowd", [suffixes.CROWD, 1, 0])
+def test_bytes_match_brute_force(docs, rows, dense_bytes, crowd):
     texts = {doc: (text or "").encode() for doc, text, _ in rows}
     count = Counter(t[i : i + 200] for t in texts.values() for i in range(len(t) - 199))
     want = {}
@@ -127,7 +128,7 @@ def test_bytes_match_brute_force(docs, rows, dense_bytes):
                 gone[i : i + 200] = b"\1" * 200
         spans = [m.span() for m in re.finditer(b"\1+", gone)]
         want[doc] = (bytes(c for c, g in zip(text, gone, strict=True) if not g), len(text), spans)
-    result = suffixes.remove_repeated_bytes(docs, dense_bytes=dense_bytes)
+    result = suffixes.remove_repeated_bytes(docs, dense_bytes=dense_bytes, crowd=crowd)
     assert result.columns == [*docs.columns, "kept", "n_bytes", "removed"]
     got = found(result, "kept", "n_bytes", "removed")
     assert {d: (bytes(k), n, [tuple(s) for s in spans]) for d, (k, n, spans) in got.items()} == want
