@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.dates import AsOf
-from quire.operators import archive, changes, integrity, prices, publishers
+from quire.operators import archive, changes, duplicates, integrity, prices, publishers
 from quire.operators.numbering import number_rows, verify_dense_key
 from quire.plans import (
     activity,
@@ -605,6 +605,15 @@ def merge_duplicate_publishers(spark: SparkSession, folder: str) -> DataFrame:
     return publishers.publisher_counts(publishers.PublisherMerge(*written))
 
 
+def merge_duplicate_books(spark: SparkSession, folder: str) -> DataFrame:
+    """Books listed several times merged into one; per book the id that stays and the references moved.
+
+    Writes the merged books and the five tables that name books.
+    """
+    out = job_folder_for(spark, "merge_duplicate_books", folder)
+    return duplicates.merge_duplicate_books(open_tables(spark, folder), out)
+
+
 def archive_old_orders(
     spark: SparkSession, folder: str, as_of: str = "2026-12-01 00:00:00", years: int = 5
 ) -> DataFrame:
