@@ -29,7 +29,7 @@ from quire.plans import (
     signups,
 )
 from quire.sources.tables import job_folder_for, open_tables, table_path, write_table
-from quire.streaming import incremental
+from quire.streaming import incremental, overdue
 
 # ---------------------------------------------------------------- reports
 
@@ -571,6 +571,14 @@ def stream_payment_validation(
     return incremental.payment_validation(spark, folder, out, list(allowed), **limits)
 
 
+def stream_overdue_orders(
+    spark: SparkSession, folder: str, as_of: str = "2026-12-01 00:00:00", days: int = 7, **limits: int
+) -> DataFrame:
+    """Orders without a payment in time, from streams of orders and payments."""
+    out = job_folder_for(spark, "stream_overdue_orders", folder)
+    return overdue.overdue_orders(spark, folder, out, as_of, days, **limits)
+
+
 def apply_supplier_price_list(spark: SparkSession, folder: str, as_of: str = "2026-12-01") -> DataFrame:
     """Update book prices from the supplier's price list in force on ``as_of``; one row per book.
 
