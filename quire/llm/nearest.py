@@ -47,7 +47,9 @@ def nearest_vectors(
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     fits = F.size("embedding") == usual["n"]
     indexed, asked = usable(vectors).where(fits), usable(queries).where(fits)
-    sample = indexed.orderBy(F.xxhash64("vec_id"), "vec_id").limit(FIT_VECTORS).select("embedding").toArrow()
+    # of a large table only the rows with the least hashes, about twice as many as needed, are sorted
+    few = indexed.where(F.xxhash64("vec_id") <= min((FIT_VECTORS << 65) // usual["count"], (1 << 64) - 1) - (1 << 63))
+    sample = _sample(few) or _sample(indexed)  # none are found if all rows share a few ids
     books = _fit(matrix(sample.column("embedding")), centroids)
 
     entries = stored(
@@ -89,6 +91,10 @@ def nearest_vectors(
     )
 
 
+def _sample(vectors: DataFrame) -> pa.Table:
+    return vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(FIT_VECTORS).select("embedding").toArrow()
+
+
 def _halves(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     middle = -(-values.shape[1] // 2)
     return values[:, :middle], values[:, middle:]

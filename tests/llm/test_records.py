@@ -75,6 +75,18 @@ def test_rows_that_share_an_id_all_come_back(spark):
     ]
 
 
+@pytest.mark.parametrize("one_id", [False, True])
+def test_centroids_come_from_a_sample_of_a_large_table(spark, monkeypatch, one_id):
+    monkeypatch.setattr(nearest, "FIT_VECTORS", 8)
+    values = np.random.default_rng(4).standard_normal((300, 4)).tolist()
+    rows = [(7 if one_id else i, v) for i, v in enumerate(values)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    query = spark.createDataFrame([(1000, values[5])], frame.schema)
+    best = nearest.nearest_vectors(frame, query, k=3, centroids=4, share=1.0).collect()
+    scores = sorted((np.array(values) @ np.array(values[5])).tolist(), reverse=True)[:3]
+    assert [r["rank"] for r in best] == [1, 2, 3] and np.allclose([r["score"] for r in best], scores)
+
+
 def test_nearest_vectors_recall_and_order(spark):
     points, frame = vectors(spark)
     result = nearest.nearest_vectors(frame, frame.where("vec_id % 20 = 0"), k=10, centroids=8, share=0.9)
