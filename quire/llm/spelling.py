@@ -70,7 +70,8 @@ def near_words(counts: DataFrame) -> DataFrame:
     """Every two near words of ``counts`` (``word``, ``n``), both ways round, with the ``other``'s ``other_n``."""
     keyed = counts.select("word", "n", F.explode(_signatures()).alias("key"))
     keyed = keyed.select("word", "n", "key.signature", "key.shorter")
-    left, right = keyed.alias("a"), keyed.alias("b")
+    # Spark takes the signatures for as small as the words, and would send all of them to every executor
+    left, right = keyed.alias("a"), keyed.hint("merge").alias("b")
     # two words of equal length meet in the signatures of the longer, where each is found once
     meet = (F.col("a.signature") == F.col("b.signature")) & (F.col("a.shorter") + F.col("b.shorter") <= 1)
     one_way = F.when(F.col("a.shorter") == F.col("b.shorter"), F.col("a.word") < F.col("b.word")).otherwise(

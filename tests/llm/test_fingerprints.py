@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quire.llm import spelling, winnowing
+from quire.llm.store import stored
 from quire.llm.winnowing import GRAM, WINDOW
 
 WORD = re.compile(winnowing.WORD)
@@ -114,6 +115,12 @@ def test_variants_match_brute_force(spark, counted):
     assert len(forms) > 50 and any(root != form for _, form, root, *_ in want if form)
 
 
+def test_signatures_are_not_sent_to_every_executor(spark):
+    """A small table of words has many signatures, of which Spark's estimate knows nothing."""
+    counts = stored(spark.range(50).select(F.concat(F.lit("madeup"), "id").alias("word"), F.col("id").alias("n")), "few-words")
+    assert "Broadcast" not in spelling.near_words(counts)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_words_keep_the_case_of_accented_letters(spark):
     rows = [(1, "Éa B1c×D\n"), (2, None), (3, "12 ."), (None, "Ab")]
     got = spelling.words_of(spark.createDataFrame(rows, "doc_id long, text string")).collect()
