@@ -12,6 +12,9 @@ from quire.sources.tables import job_folder, table_path
 #: Rows of a table that may be sent to every executor: a few tens of MB of narrow rows.
 BROADCAST_ROWS = 500_000
 
+#: Bitmaps of 4 KB that may be sent to every executor: 64 MB.
+BROADCAST_BITMAPS = 16_384
+
 
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One corpus table (``documents``, ``labels``, ``pages``, ...) of a folder."""
@@ -42,6 +45,21 @@ def sized(small: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(small) if small.count() <= rows else small
 
 
+def only_rows(numbered: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``numbered`` whose number ``row`` is among those of ``chosen``.
+
+    The chosen numbers become bitmaps of 32,768 bits, so that even those of hundreds of
+    millions of rows can be sent to every executor, and the rows themselves stay where they are.
+    """
+    bits = chosen.groupBy(F.bitmap_bucket_number("row").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("row")).alias("bits")
+    )
+    at = F.bitmap_bit_position("row")
+    byte = F.conv(F.hex(F.substring("bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    held = (F.bitmap_bucket_number("row") == F.col("bucket")) & (F.getbit(byte, (at % 8).cast("int")) == 1)
+    return numbered.join(sized(stored(bits, "chosen-rows"), BROADCAST_BITMAPS), held, "left_semi")
+
+
 def in_order(docs: DataFrame) -> DataFrame:
     """``docs`` as ``place``, ``text`` and ``rest``, a struct of all other columns.
 

@@ -167,6 +167,15 @@ def test_one_row_of_each_group_stays(spark):
     )
 
 
+def test_texts_stay_in_place_in_a_large_corpus(spark, monkeypatch):
+    """Where documents are too many to broadcast facts about each, their texts are still not shuffled."""
+    monkeypatch.setattr(jaccard, "sized", lambda small: small.hint("merge"))
+    rows = [(i, f"made up text {i % 7} of a large corpus") for i in range(40)]
+    kept = jaccard.distinct_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(7))
+
+
 def test_signatures_are_shared_by_all_sets_that_link():
     rng = np.random.default_rng(0)
     for percent in (80, 90):
