@@ -20,9 +20,13 @@ def distinct_lines_by_order(order_lines: DataFrame) -> DataFrame:
     """Order lines with re-sent copies removed, partitioned by order.
 
     Copies of a line name the same order, so one shuffle by order id serves
-    the removal and whatever joins or sums the lines by order next.
+    the removal and whatever joins or sums the lines by order next. All of
+    these steps hold a partition's lines in memory, many times their shuffled
+    size, so the session's number of shuffle partitions is kept rather than
+    merged down to one partition per core.
     """
-    return order_lines.repartition("order_id").dropDuplicates(["order_id", "id"])
+    partitions = int(order_lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return order_lines.repartition(partitions, "order_id").dropDuplicates(["order_id", "id"])
 
 
 def units_per_book(order_lines: DataFrame) -> DataFrame:

@@ -109,3 +109,9 @@ def test_lines_meet_orders_after_one_shuffle(spark, tables):
         assert physical_plan(joined).count("Exchange hashpartitioning") == 2
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_partitions_of_lines_by_order_are_not_merged(spark, tables):
+    """A task would otherwise hold ever more lines, until their shuffled size alone reaches a limit."""
+    lines = distinct_lines_by_order(tables["order_lines"])
+    assert lines.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
