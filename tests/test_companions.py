@@ -99,3 +99,10 @@ def test_forecast_beats_repeating_the_last_month(tables, as_of):
     square = lambda c: F.sum((F.col(c) - F.col("real")) ** 2)
     ours, naive = joined.agg(square("forecast_units"), square("last")).first()
     assert ours <= naive
+
+
+def test_pairs_of_large_tables_are_not_merged_into_few_tasks(spark):
+    """Both sides of the pairing keep the session's number of shuffle partitions."""
+    lines = spark.createDataFrame([(1, 2), (1, 3)], "order_id int, book_id int")
+    plan = C.pair_counts(lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == 2
