@@ -17,6 +17,7 @@ from quire.functions.dates import AsOf, as_of_column, days_before
 from quire.functions.numeric import truncated_int_mean
 from quire.functions.text import fold
 from quire.plans.common import (
+    dealt_by,
     distinct_lines,
     distinct_lines_by_order,
     lines_per_order,
@@ -970,11 +971,12 @@ def buyer_cohort_retention(t: Tables) -> DataFrame:
     counts months from the cohort month, ``active_buyers`` the cohort's
     buyers ordering that month, ``share`` their fraction of the cohort. Only
     orders of listed buyers count. Orders are first reduced to one row per
-    buyer and month, so a reseller's many orders are one row per month.
+    buyer and month, so a reseller's many orders are one row per month. All
+    steps by buyer run in one stage; the dealt buyers keep its partitions from
+    being merged.
     """
-    orders = t["book_orders"].join(
-        t["buyers"].select(F.col("id").alias("buyer_id")).distinct(), "buyer_id", "left_semi"
-    )
+    buyers = dealt_by(t["buyers"].select(F.col("id").alias("buyer_id")), "buyer_id").distinct()
+    orders = t["book_orders"].join(buyers, "buyer_id", "left_semi")
     active = orders.select("buyer_id", F.trunc("order_date", "month").alias("month")).distinct()
     cohorts = active.groupBy("buyer_id").agg(F.min("month").alias("cohort_month"))
     sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
