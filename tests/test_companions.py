@@ -106,3 +106,9 @@ def test_pairs_of_large_tables_are_not_merged_into_few_tasks(spark):
     lines = spark.createDataFrame([(1, 2), (1, 3)], "order_id int, book_id int")
     plan = C.pair_counts(lines)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("REPARTITION_BY_NUM") == 2
+
+
+def test_books_of_buyers_are_not_merged_into_few_tasks(tables):
+    """The join of buyers' books with their companions keeps the session's number of shuffle partitions."""
+    plan = C.recommend_books(tables)._jdf.queryExecution().executedPlan().toString()
+    assert any("hashpartitioning(owned_id" in x and "REPARTITION_BY_NUM" in x for x in plan.splitlines())
