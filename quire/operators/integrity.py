@@ -28,6 +28,9 @@ from quire.sources.schema import (
 
 Tables = Mapping[str, DataFrame]
 
+# Shares into which the rows naming one parent are dealt: one bit each of a bigint.
+SHARES = 64
+
 # Tables checked by each audit, in load order.
 NOT_NULL_TABLES = (
     "publishers",
@@ -197,19 +200,42 @@ def parent_keys(t: Tables, fk: ForeignKey) -> DataFrame:
     return t[fk.parent].select((fold(col) if fk.folded else col).alias("_ref"))
 
 
+def row_share(table: str, columns: list[str]) -> Column:
+    """One of :data:`SHARES` numbers per row, by its key (by all ``columns`` where the table has none)."""
+    return F.pmod(F.xxhash64(*(SPECS[table].key or columns)), F.lit(SHARES)).cast("int")
+
+
+def missing_references(child: DataFrame, parents: DataFrame, ref: Column, share: Column) -> DataFrame:
+    """``_ref, _share``: the values of ``ref`` that ``parents._ref`` lacks, once per share of rows naming them.
+
+    The anti join runs on the distinct reference values (a partial aggregate
+    collapses a hot value, such as the default book, inside each task). Rows
+    meet the missing values by value and share, so that the rows of a hot value
+    are spread over many tasks even if Spark has to shuffle them. A value
+    carries its shares as bits and is repeated only for those.
+    """
+    values = (
+        child.select(ref.alias("_ref"), share.alias("_share"))
+        .filter(F.col("_ref").isNotNull())
+        .groupBy("_ref")
+        .agg(F.bit_or(F.expr("shiftleft(1L, _share)")).alias("_shares"))
+    )
+    held = F.filter(F.sequence(F.lit(0), F.lit(SHARES - 1)), lambda n: F.getbit("_shares", n) == 1)
+    return values.join(parents, "_ref", "left_anti").select("_ref", F.explode(held).alias("_share"))
+
+
 def broken_references(child: DataFrame, parents: DataFrame, fk: ForeignKey) -> DataFrame:
     """Rows of ``child`` whose non-null ``fk.column`` matches no value of ``parents._ref``.
 
-    The anti join runs on the distinct reference values (a partial aggregate
-    collapses a hot value, such as a best-selling book, inside each task); the
-    child rows are then picked by a semi join with the missing values, which
+    The child rows are picked by a semi join with the missing values, which
     are few, so Spark broadcasts them after its runtime size check.
     """
     col = F.col(fk.column)
     ref = fold(col) if fk.folded else col
-    values = child.select(ref.alias("_ref")).filter(F.col("_ref").isNotNull()).distinct()
-    missing = values.join(parents, "_ref", "left_anti")
-    return child.filter(col.isNotNull()).join(missing, ref == missing["_ref"], "left_semi")
+    share = row_share(fk.child, child.columns)
+    missing = missing_references(child, parents, ref, share)
+    same = (ref == missing["_ref"]) & (share == missing["_share"])
+    return child.filter(col.isNotNull()).join(missing, same, "left_semi")
 
 
 def check_foreign_keys(t: Tables, references: tuple[ForeignKey, ...] = FOREIGN_KEYS) -> DataFrame:

@@ -19,7 +19,7 @@ from quire.operators.numbering import number_rows, verify_dense_key
 from quire.plans import analytics as A
 from quire.plans import queries as Q
 from quire.plans import reports as R
-from quire.sources.schema import TABLE_NAMES
+from quire.sources.schema import FOREIGN_KEYS, TABLE_NAMES
 from quire.sources.tables import open_tables, table_path
 from tests.conftest import assert_same_rows, data_dir
 
@@ -110,3 +110,35 @@ def test_numbering_a_hot_repeated_row(skewed):
     numbered = number_rows(promotions, [F.col(c) for c in promotions.columns], "promotion_id")
     verify_dense_key(numbered, "promotion_id")
     assert numbered.count() == promotions.count()
+
+
+@pytest.fixture
+def shuffled_joins(spark):
+    """No join is broadcast and no shuffle partition merged or split."""
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+def default_book_payments(spark):
+    """400 made-up payments that all name book 3, one per order."""
+    return spark.range(1, 401).selectExpr(
+        "id", "id AS order_id", "id % 1 + 3 AS book_id", "'Card' AS payment_method",
+        "timestamp_ntz'2024-01-01 00:00:00' AS payment_date", "5 AS payment_amount",
+    )
+
+
+def largest_partition(rows) -> int:
+    return max(rows.rdd.glom().map(len).collect())
+
+
+def test_rows_of_one_missing_book_are_found_by_many_tasks(spark, shuffled_joins):
+    fk = next(f for f in FOREIGN_KEYS if (f.child, f.column) == ("payments", "book_id"))
+    others = I.parent_keys({"books": spark.range(4, 9)}, fk)
+    broken = I.broken_references(default_book_payments(spark), others, fk)
+    assert broken.count() == 400
+    assert largest_partition(broken) < 200
