@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.text import fold, text_length
-from quire.operators.integrity import rating_out_of_range, row_key
+from quire.operators.integrity import missing_references, rating_out_of_range, row_key, row_share
 from quire.operators.numbering import number_rows, verify_dense_key
 from quire.sources.schema import (
     DEFAULT_BOOK_ID,
@@ -128,16 +128,15 @@ def _flag_repeated(df: DataFrame, key: Column, rule: str, column: str) -> DataFr
 def _flag_missing_parent(df: DataFrame, fk: ForeignKey, parent: DataFrame) -> DataFrame:
     """Mark ``foreign_key`` on unmarked rows whose non-null reference has no accepted parent.
 
-    Missing parents are found among the distinct reference values (a hot value
-    collapses in the partial aggregate); the few missing values are then
-    joined back to the rows, which Spark broadcasts after its size check.
+    The missing values (see :func:`missing_references`) are joined back to the
+    rows; if they are few, Spark broadcasts them after its size check.
     """
     ref = fold(fk.column) if fk.folded else F.col(fk.column)
     pcol = F.col(fk.parent_column)
-    keys = parent.select((fold(pcol) if fk.folded else pcol).alias("_pk"))
-    values = df.select(ref.alias("_pk")).filter(F.col("_pk").isNotNull()).distinct()
-    absent = values.join(keys, "_pk", "left_anti").withColumn("_absent", F.lit(True))
-    joined = df.withColumn("_ref", ref).join(absent, F.col("_ref") == F.col("_pk"), "left")
+    keys = parent.select((fold(pcol) if fk.folded else pcol).alias("_ref"))
+    share = row_share(fk.child, SPECS[fk.child].columns)
+    absent = missing_references(df, keys, ref, share).withColumn("_absent", F.lit(True))
+    joined = df.join(absent, (ref == absent["_ref"]) & (share == absent["_share"]), "left")
     missing = F.col("_rule").isNull() & F.col("_absent").isNotNull()
     return joined.select(
         *[F.col(c) for c in df.columns if c not in ("_rule", "_column")],

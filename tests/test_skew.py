@@ -17,6 +17,7 @@ from quire.operators import changes as C
 from quire.operators import integrity as I
 from quire.operators.numbering import number_rows, verify_dense_key
 from quire.plans import analytics as A
+from quire.plans import loading as L
 from quire.plans import queries as Q
 from quire.plans import reports as R
 from quire.sources.schema import FOREIGN_KEYS, TABLE_NAMES
@@ -136,6 +137,14 @@ def largest_partition(rows) -> int:
     return max(rows.rdd.glom().map(len).collect())
 
 
+def test_payments_of_one_book_are_loaded_by_many_tasks(spark, shuffled_joins):
+    payments = default_book_payments(spark)
+    parents = {"book_orders": payments.select(F.col("order_id").alias("id")), "books": spark.range(3, 4)}
+    classified = L.classify("payments", payments, parents)
+    assert classified.filter(F.col("_rule").isNull()).count() == 400
+    assert largest_partition(classified) < 200
+
+
 def test_rows_of_one_missing_book_are_found_by_many_tasks(spark, shuffled_joins):
     fk = next(f for f in FOREIGN_KEYS if (f.child, f.column) == ("payments", "book_id"))
     others = I.parent_keys({"books": spark.range(4, 9)}, fk)
