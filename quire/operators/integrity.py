@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.text import fold, text_length
+from quire.plans.common import dealt_by
 from quire.sources.schema import (
     FOREIGN_KEYS,
     PRICE_LIMIT,
@@ -114,6 +115,25 @@ def check_not_null(t: Tables, tables: tuple[str, ...] = NOT_NULL_TABLES) -> Data
     return union_all([_exploded(t[name], name, null_required(name), {}) for name in tables])
 
 
+def repeated_keys(rows: DataFrame) -> DataFrame:
+    """The distinct rows of ``rows`` that occur twice or more or hold a null, with their number ``held``.
+
+    Nearly every row has a key of its own, so counting them where they are read
+    would hold all keys of a file split in memory. The keys are dealt to the
+    session's shuffle partitions first; rows with a null by where they were read.
+    """
+    names = rows.columns
+    incomplete = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in names])
+    dealt = dealt_by(rows.withColumn("read_by", F.when(incomplete, F.spark_partition_id())), *names, "read_by")
+    return (
+        dealt.groupBy(*names, "read_by")
+        .agg(F.count(F.lit(1)).alias("held"))
+        .filter((F.col("held") > 1) | incomplete)
+        .groupBy(*names)
+        .agg(F.sum("held").alias("held"))
+    )
+
+
 def check_primary_keys(t: Tables, tables: tuple[str, ...] = KEYED_TABLES) -> DataFrame:
     """Key values held by two or more rows, and null keys: ``table_name, row_key, row_count``."""
     frames = []
@@ -122,13 +142,9 @@ def check_primary_keys(t: Tables, tables: tuple[str, ...] = KEYED_TABLES) -> Dat
         keys = [fold(c) if spec.key_folded else F.col(c) for c in spec.key]
         names = [f"key_{i}" for i in range(len(keys))]
         # keys are counted as they are stored; only those in violation become text
-        null_key = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in names])
         text = F.concat(*[part for c in names for part in (F.lit("|"), F.col(c).cast("string"))][1:])
         frames.append(
-            t[name]
-            .groupBy(*[key.alias(c) for key, c in zip(keys, names, strict=True)])
-            .agg(F.count(F.lit(1)).alias("held"))
-            .filter((F.col("held") > 1) | null_key)
+            repeated_keys(t[name].select(*[key.alias(c) for key, c in zip(keys, names, strict=True)]))
             .groupBy(text.alias("row_key"))
             .agg(F.sum("held").alias("row_count"))
             .select(F.lit(name).alias("table_name"), "row_key", "row_count")
@@ -205,6 +221,16 @@ def row_share(table: str, columns: list[str]) -> Column:
     return F.pmod(F.xxhash64(*(SPECS[table].key or columns)), F.lit(SHARES)).cast("int")
 
 
+def share_bits(share: str) -> Column:
+    """The numbers of column ``share`` in a group, one bit each."""
+    return F.bit_or(F.expr(f"shiftleft(1L, {share})"))
+
+
+def shares_in(bits: str) -> Column:
+    """The numbers whose bits :func:`share_bits` has set."""
+    return F.filter(F.sequence(F.lit(0), F.lit(SHARES - 1)), lambda n: F.getbit(bits, n) == 1)
+
+
 def missing_references(child: DataFrame, parents: DataFrame, ref: Column, share: Column) -> DataFrame:
     """``_ref, _share``: the values of ``ref`` that ``parents._ref`` lacks, once per share of rows naming them.
 
@@ -218,10 +244,10 @@ def missing_references(child: DataFrame, parents: DataFrame, ref: Column, share:
         child.select(ref.alias("_ref"), share.alias("_share"))
         .filter(F.col("_ref").isNotNull())
         .groupBy("_ref")
-        .agg(F.bit_or(F.expr("shiftleft(1L, _share)")).alias("_shares"))
+        .agg(share_bits("_share").alias("_shares"))
     )
-    held = F.filter(F.sequence(F.lit(0), F.lit(SHARES - 1)), lambda n: F.getbit("_shares", n) == 1)
-    return values.join(parents, "_ref", "left_anti").select("_ref", F.explode(held).alias("_share"))
+    missing = values.join(parents, "_ref", "left_anti")
+    return missing.select("_ref", F.explode(shares_in("_shares")).alias("_share"))
 
 
 def broken_references(child: DataFrame, parents: DataFrame, fk: ForeignKey) -> DataFrame:

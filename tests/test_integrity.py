@@ -66,3 +66,15 @@ def test_null_foreign_key_passes_and_folded_match(spark):
     fks = tuple(fk for fk in I.FOREIGN_KEYS if fk.child == "books" and fk.parent == "publishers")
     got = I.check_foreign_keys(t, references=fks).collect()
     assert [(r.row_key, r.missing_value) for r in got] == [("2", " acme")]
+
+
+def test_keys_are_counted_in_the_sessions_shuffle_partitions(tables):
+    """Merged partitions, or whole file splits, would hold very many keys in one task."""
+    plan = I.check_primary_keys(tables)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == len(I.KEYED_TABLES)
+
+
+def test_missing_keys_read_by_several_tasks_are_one_violation(spark):
+    rows = spark.range(0, 8, 1, 4).selectExpr("if(id < 6, null, 6L) AS id", "1L AS part")
+    got = {(r.id, r.part, r.held) for r in I.repeated_keys(rows).collect()}
+    assert got == {(None, 1, 6), (6, 1, 2)}
