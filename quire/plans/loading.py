@@ -6,18 +6,20 @@ Every table goes through the same plan:
 2. row rules (required columns, widths, price range, rating check) mark a
    rejection rule per raw row in one projection;
 3. exact repeated rows collapse into one (except promotions, where each row
-   is a separate promotion);
+   is a separate promotion); only rows whose key is repeated are compared;
 4. rows sharing a key (or a unique value) with a different row are all
-   rejected: the repeated keys are found with a partially aggregated
-   ``groupBy`` and flagged by a join, which Spark broadcasts at run time when,
-   as usual, the repeated keys are few;
+   rejected;
 5. references are checked against the parents' *accepted* keys (the
-   written parent tables in a full build, checkpointed key columns when one
-   table is loaded alone), by left joins on the key;
+   written parent tables in a full build, stored key columns when one table is
+   loaded alone);
 6. reviews keep the lowest id per (buyer, book); promotions are numbered.
 
-The classified rows are checkpointed once, then split into the accepted table
-and the quarantine (table, rule, row key, column), so the plan runs once.
+Steps 3 to 6 first find the repeated or missing values, from the columns
+concerned alone, and store them. As a rule they are few: Spark then broadcasts
+them to the rows, and whole rows are shuffled only where they are many.
+
+The classified rows are stored once, then split into the accepted table and
+the quarantine (table, rule, row key, column), so the plan runs once.
 """
 
 from __future__ import annotations
@@ -31,7 +33,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.text import fold, text_length
-from quire.operators.integrity import missing_references, rating_out_of_range, row_key, row_share
+from quire.operators.integrity import (
+    missing_references,
+    rating_out_of_range,
+    repeated_keys,
+    row_key,
+    row_share,
+    share_bits,
+    shares_in,
+)
 from quire.operators.numbering import number_rows, verify_dense_key
 from quire.sources.schema import (
     DEFAULT_BOOK_ID,
@@ -43,7 +53,7 @@ from quire.sources.schema import (
     TableSpec,
     references_from,
 )
-from quire.sources.tables import read_table, work_root
+from quire.sources.tables import read_table, set_aside
 
 QUARANTINE_DDL = (
     "table_name string, rule string, row_key string, column_name string, row_values string"
@@ -103,21 +113,26 @@ def first_failure(rules: list[tuple[str, str, Column]]) -> tuple[Column, Column]
     return rule, column
 
 
+def _repeated_values(df: DataFrame, key: Column) -> DataFrame:
+    """``_rk``, stored: the values of ``key`` held by two or more rows; null counts as one value."""
+    held = repeated_keys(df.select(key.alias("_rk")))
+    return set_aside(held.filter(F.col("held") > 1).select("_rk"), "repeated")
+
+
 def _flag_repeated(df: DataFrame, key: Column, rule: str, column: str) -> DataFrame:
     """Mark with ``rule`` the unmarked rows whose ``key`` value is held by two or more rows.
 
     Every row of ``df`` counts, including rows already marked by another key,
     and a null key value counts as one value, so two rows with a null key clash.
     """
-    keyed = df.withColumn("_k", key)
-    repeated = (
-        keyed.groupBy("_k")
-        .agg(F.count(F.lit(1)).alias("_c"))
-        .filter(F.col("_c") > 1)
-        .select(F.col("_k").alias("_rk"), F.lit(True).alias("_hit"))
-    )
-    joined = keyed.join(repeated, keyed["_k"].eqNullSafe(repeated["_rk"]), "left")
-    hit = F.col("_rule").isNull() & F.col("_hit").isNotNull()
+    repeated = _repeated_values(df, key).withColumn("_hit", F.lit(True))
+    joined = df.join(repeated, key.eqNullSafe(repeated["_rk"]), "left")
+    return _marked(df, joined, F.col("_hit").isNotNull(), rule, column)
+
+
+def _marked(df: DataFrame, joined: DataFrame, failing: Column, rule: str, column: str) -> DataFrame:
+    """The columns of ``df`` from ``joined``, with ``rule`` on unmarked rows that are ``failing``."""
+    hit = F.col("_rule").isNull() & failing
     return joined.select(
         *[F.col(c) for c in df.columns if c not in ("_rule", "_column")],
         F.when(hit, F.lit(rule)).otherwise(F.col("_rule")).alias("_rule"),
@@ -125,63 +140,66 @@ def _flag_repeated(df: DataFrame, key: Column, rule: str, column: str) -> DataFr
     )
 
 
-def _flag_missing_parent(df: DataFrame, fk: ForeignKey, parent: DataFrame) -> DataFrame:
+def _distinct_by_key(df: DataFrame, key: Column, column: str) -> DataFrame:
+    """``df`` with exact copies collapsed, and rows marked that share their ``key`` with a different row.
+
+    A row whose key no other row has is distinct already and stays where it is.
+    """
+    repeated = _repeated_values(df, key)
+    same = key.eqNullSafe(repeated["_rk"])
+    alone = df.join(repeated, same, "left_anti")
+    together = set_aside(df.join(repeated, same, "left_semi").distinct(), "together")
+    return alone.unionByName(_flag_repeated(together, key, "primary_key", column))
+
+
+def _flag_missing_parent(df: DataFrame, fk: ForeignKey, parent: DataFrame, rows: DataFrame) -> DataFrame:
     """Mark ``foreign_key`` on unmarked rows whose non-null reference has no accepted parent.
 
-    The missing values (see :func:`missing_references`) are joined back to the
-    rows; if they are few, Spark broadcasts them after its size check.
+    The missing values (see :func:`missing_references`) are looked for in
+    ``rows``, from which ``df`` was made, and joined back to ``df``.
     """
     ref = fold(fk.column) if fk.folded else F.col(fk.column)
     pcol = F.col(fk.parent_column)
     keys = parent.select((fold(pcol) if fk.folded else pcol).alias("_ref"))
     share = row_share(fk.child, SPECS[fk.child].columns)
-    absent = missing_references(df, keys, ref, share).withColumn("_absent", F.lit(True))
+    absent = set_aside(missing_references(rows, keys, ref, share), "missing").withColumn("_absent", F.lit(True))
     joined = df.join(absent, (ref == absent["_ref"]) & (share == absent["_share"]), "left")
-    missing = F.col("_rule").isNull() & F.col("_absent").isNotNull()
-    return joined.select(
-        *[F.col(c) for c in df.columns if c not in ("_rule", "_column")],
-        F.when(missing, F.lit("foreign_key")).otherwise(F.col("_rule")).alias("_rule"),
-        F.when(missing, F.lit(fk.column)).otherwise(F.col("_column")).alias("_column"),
-    )
+    return _marked(df, joined, F.col("_absent").isNotNull(), "foreign_key", fk.column)
 
 
 def _flag_duplicate_reviews(df: DataFrame) -> DataFrame:
     """Of the unmarked reviews of one (buyer, book), all but the lowest id are duplicates.
 
-    The lowest id per pair is a partially aggregated ``min``; the winners are
-    joined back on the review id, which is evenly spread even when one pair
-    holds many reviews.
+    Pairs with several reviews are joined back by pair and share of their
+    reviews, which spreads the reviews of one pair over many tasks.
     """
-    ok = F.col("_rule").isNull()
-    winners = (
-        df.filter(ok)
-        .groupBy("buyer_id", "book_id")
-        .agg(F.min("id").alias("_win"))
-        .select("_win", F.lit(True).alias("_winner"))
-    )
-    marked = df.join(winners, df["id"] == winners["_win"], "left")
-    dup = ok & F.col("_winner").isNull()
-    return marked.select(
-        *[F.col(c) for c in df.columns if c not in ("_rule", "_column")],
-        F.when(dup, F.lit("duplicate_review")).otherwise(F.col("_rule")).alias("_rule"),
-        F.when(dup, F.lit("buyer_id|book_id")).otherwise(F.col("_column")).alias("_column"),
+    share = row_share("reviews", df.columns)
+    pairs = set_aside(
+        df.filter(F.col("_rule").isNull())
+        .select("buyer_id", "book_id", "id", share.alias("_share"))
+        .groupBy(F.col("buyer_id").alias("_buyer"), F.col("book_id").alias("_book"))
+        .agg(F.min("id").alias("_first"), F.count(F.lit(1)).alias("_c"), share_bits("_share").alias("_shares"))
+        .filter(F.col("_c") > 1)
+        .select("_buyer", "_book", "_first", F.explode(shares_in("_shares")).alias("_share")),
+        "reviewed",
     )
+    same = (df["buyer_id"] == pairs["_buyer"]) & (df["book_id"] == pairs["_book"]) & (share == pairs["_share"])
+    later = F.coalesce(F.col("id") > F.col("_first"), F.lit(False))
+    return _marked(df, df.join(pairs, same, "left"), later, "duplicate_review", "buyer_id|book_id")
 
 
 def classify(name: str, raw: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Every candidate row of table ``name`` with ``_rule`` (null when accepted) and ``_column``.
 
     Row-rule failures keep every raw row; the rest is collapsed to distinct rows
-    first (all rows for promotions).
+    first (promotions, which have no key, keep all rows).
     """
     spec = SPECS[name]
     df = apply_load_defaults(raw, name)
     rule, column = first_failure(row_rules(name))
     df = df.select(*spec.columns, rule.alias("_rule"), column.alias("_column"))
     failed = df.filter(F.col("_rule").isNotNull())
-    passed = df.filter(F.col("_rule").isNull())
-    if name != "promotions":
-        passed = passed.distinct()
+    passed = rows = df.filter(F.col("_rule").isNull())
     if spec.key:
         if spec.key_folded:
             key = fold(spec.key[0])
@@ -189,12 +207,12 @@ def classify(name: str, raw: DataFrame, parents: Mapping[str, DataFrame]) -> Dat
             key = F.col(spec.key[0])
         else:
             key = F.struct(*[F.col(c) for c in spec.key])
-        passed = _flag_repeated(passed, key, "primary_key", ",".join(spec.key))
+        passed = _distinct_by_key(passed, key, ",".join(spec.key))
     if name == "books":
         passed = _flag_repeated(passed, fold("title"), "unique_title", "title")
         passed = _flag_repeated(passed, fold("isbn"), "unique_isbn", "isbn")
     for fk in references_from(name):
-        passed = _flag_missing_parent(passed, fk, parents[fk.parent])
+        passed = _flag_missing_parent(passed, fk, parents[fk.parent], rows)
     if name == "reviews":
         passed = _flag_duplicate_reviews(passed)
     return failed.unionByName(passed)
@@ -235,8 +253,7 @@ def load_table(
     table's part of the quarantine (tables can be loaded concurrently).
     Returns the written tables, read back.
     """
-    work_root(spark)
-    classified = classify(name, raw, parents).checkpoint(eager=True)
+    classified = set_aside(classify(name, raw, parents), name)
     accepted = accepted_rows(name, classified)
     if name == "promotions":
         accepted = number_rows(
@@ -358,17 +375,15 @@ def accepted_keys(
     """The accepted key column of each of ``tables``, classified in dependency order.
 
     A table's references are checked against its parents' keys from earlier
-    levels. Only the referenced key column of each table is kept, checkpointed
-    to the shared checkpoint folder, so ancestors of a single loaded table are
-    validated without writing their whole rows.
+    levels. Only the referenced key column of each table is stored, so ancestors
+    of a single loaded table are validated without writing their whole rows.
     """
-    work_root(spark)
     keys: dict[str, DataFrame] = {}
     for level in dependency_levels(tables):
 
         def classify_keys(name: str) -> DataFrame:
             classified = classify(name, read_table(spark, input_folder, name), keys)
-            return accepted_rows(name, classified).select(referenced_column(name)).checkpoint()
+            return set_aside(accepted_rows(name, classified).select(referenced_column(name)), name)
 
         with ThreadPoolExecutor(max_workers=len(level)) as pool:
             keys.update(zip(level, pool.map(classify_keys, level)))

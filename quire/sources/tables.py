@@ -12,6 +12,7 @@ import hashlib
 import os
 import tempfile
 from collections.abc import Iterator, Mapping
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -123,6 +124,15 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def set_aside(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new folder of the shared work folder, and read back.
+
+    Spark then knows its true size before it plans a join: a table of few rows
+    is broadcast, and the rows it is joined with are not shuffled.
+    """
+    return write_table(df, f"{job_folder(df.sparkSession, 'set_aside')}/{name}-{uuid4().hex}")
+
+
 def read_layouts(spark: SparkSession, paths: list[str], name: str) -> DataFrame:
     """Read files of table ``name`` written in older and newer layouts as one table.
 

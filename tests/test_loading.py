@@ -77,3 +77,21 @@ def test_rejected_promotions_can_be_found_again(spark):
     kept = [json.loads(r.row_values) for r in result.rejected.collect()]
     assert sorted((v["book_id"] or 0, v["buyer_id"] or 0) for v in kept) == [(0, 7), (99, 0)]
     assert result.accepted.count() == 1
+
+
+def made_up_payments(spark):
+    """Payments invented for the tests: 2 twice, 3 with two amounts, 4 of an unknown order."""
+    rows = [(1, 1, 5), (2, 1, 5), (2, 1, 5), (3, 1, 5), (3, 1, 6), (4, 9, 5)]
+    return spark.createDataFrame(rows, "id bigint, order_id bigint, payment_amount int").selectExpr(
+        "id", "order_id", "3L AS book_id", "'Card' AS payment_method",
+        "timestamp_ntz'2024-01-01 00:00:00' AS payment_date", "payment_amount",
+    )
+
+
+def test_whole_rows_stay_where_few_are_in_doubt(spark):
+    parents = {"book_orders": spark.range(1, 3), "books": spark.range(3, 4)}
+    classified = L.classify("payments", made_up_payments(spark), parents)
+    assert sorted((r.id, r.payment_amount, r._rule or "") for r in classified.collect()) == [
+        (1, 5, ""), (2, 5, ""), (3, 5, "primary_key"), (3, 6, "primary_key"), (4, 5, "foreign_key"),
+    ]
+    assert "hashpartitioning" not in classified._jdf.queryExecution().executedPlan().toString()
